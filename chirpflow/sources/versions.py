@@ -1,0 +1,55 @@
+"""Table snapshots written as new versions, never over the input.
+
+A versioned table is a folder of ``v=<sequence>`` sub-folders, each a
+complete Parquet snapshot. Jobs that change a table read the current
+version and write the next one, so a failed or concurrent write never
+damages the data being read; readers take the highest complete version
+(Spark's ``_SUCCESS`` marker shows completeness).
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_versions(spark: SparkSession, root: str) -> list[str]:
+    """Complete version folders under ``root``, oldest first."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(name)
+    return [f"{root.rstrip('/')}/{n}" for n in sorted(out)]
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table at ``root``."""
+    spark = df.sparkSession
+    existing = list_versions(spark, root)
+    seq = int(time.time() * 1000)
+    if existing:
+        last = int(existing[-1].rsplit("v=", 1)[1])
+        seq = max(seq, last + 1)
+    path = f"{root.rstrip('/')}/v={seq:015d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    versions = list_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return spark.read.parquet(versions[-1])
