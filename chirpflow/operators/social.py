@@ -14,7 +14,11 @@ from pyspark.sql.window import Window
 from chirpflow.operators.common import broadcast_if_small, row_number_in_groups
 
 PAGE_SIZE = 25
-NEWEST_FIRST = [F.desc("timestamp"), F.desc("id")]
+
+
+def newest_first() -> list:
+    """Timeline order: newest first, higher id first among equal times."""
+    return [F.desc("timestamp"), F.desc("id")]
 
 
 def follow_edges(followers: DataFrame, self_edges: bool = True) -> DataFrame:
@@ -104,7 +108,7 @@ def newest_per_author(posts: DataFrame, k: int) -> DataFrame:
     even an author with a third of all posts sends at most ``k`` rows per
     input partition.
     """
-    w = Window.partitionBy("user_id").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("user_id").orderBy(*newest_first())
     return (_dated_posts(posts).withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k))
 
@@ -117,8 +121,8 @@ def author_feed(posts: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 def global_feed(posts: DataFrame, members: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` newest posts overall, with their authors."""
     top = (posts.where(F.col("timestamp").isNotNull())
-           .orderBy(*NEWEST_FIRST).limit(k)
-           .withColumn("rank", F.row_number().over(Window.orderBy(*NEWEST_FIRST))))
+           .orderBy(*newest_first()).limit(k)
+           .withColumn("rank", F.row_number().over(Window.orderBy(*newest_first()))))
     names = members.select(F.col("id").alias("user_id"), "username")
     return (top.join(F.broadcast(names.join(top.select("user_id"), "user_id", "left_semi")),
                      "user_id", "left")
