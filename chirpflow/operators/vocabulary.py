@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import PLACEHOLDERS
 from chirpflow.operators.common import collect_bounded, dense_index
 
+# Spark ML's default English stop words (StopWordsRemover's "english" list),
+# in its own order, so reference SQL can use them without a JVM.
+SPARK_ENGLISH_STOP_WORDS = tuple("""
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
+her hers herself it its itself they them their theirs themselves what which who whom this that
+these those am is are was were be been being have has had having do does did doing a an the and
+but if or because as until while of at by for with about against between into through during
+before after above below to from up down in out on off over under again further then once here
+there when where why how all any both each few more most other some such no nor not only own same
+so than too very s t can will just don should now i'll you'll he'll she'll we'll they'll i'd
+you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've you've they've
+isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't
+shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's what's
+when's where's who's why's would
+""".split())
+
 # Negations and direction words that carry sentiment, kept out of the stop list.
 KEPT_STOP_WORDS = ("no", "not", "up", "off", "down", "yes")
 
 
 def stop_words() -> list[str]:
     """Spark's standard English stop words minus the kept sentiment words."""
-    return sorted(set(StopWordsRemover.loadDefaultStopWords("english")) - set(KEPT_STOP_WORDS))
+    return sorted(set(SPARK_ENGLISH_STOP_WORDS) - set(KEPT_STOP_WORDS))
 
 
 def stop_words_frame(spark: SparkSession) -> DataFrame:
