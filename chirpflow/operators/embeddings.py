@@ -32,34 +32,51 @@ def corpus_stats(files: DataFrame) -> DataFrame:
                         F.size(sentence_pieces("value")).cast("long").alias("sentences"))
 
 
+def _positions(arr: str, lo, hi):
+    """0-based positions lo..hi of an array (empty when hi < lo; Spark's
+    ``sequence`` would count down)."""
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+
 def skipgram_pairs(sents: DataFrame, window: int = 2) -> DataFrame:
     """(file_id, sentence_no, pos, centre, context) for full windows.
 
     A word's window is the words up to ``window`` places before and after
     it within the sentence, minus every word equal to it; only windows
-    left with exactly 2 * ``window`` words emit pairs.
+    left with exactly 2 * ``window`` words emit pairs. Windows are built
+    inside one array transform per sentence and only the kept ones are
+    exploded, so work stays linear in the sentence length.
     """
     n = F.size("tokens")
-    start = F.greatest(F.col("pos") - window, F.lit(0))
-    end = F.least(F.col("pos") + window, n - 1)
-    ctx = F.filter(F.slice("tokens", start + 1, end - start + 1), lambda x: x != F.col("centre"))
-    return (sents.select("file_id", "sentence_no", "tokens",
-                         F.posexplode("tokens").alias("pos", "centre"))
-            .withColumn("ctx", ctx)
-            .where(F.size("ctx") == 2 * window)
-            .select("file_id", "sentence_no", F.col("pos").cast("int"), "centre",
-                    F.explode("ctx").alias("context")))
+
+    def window_of(p):
+        start = F.greatest(p - window, F.lit(0))
+        end = F.least(p + window, n - 1)
+        centre = F.get(F.col("tokens"), p)
+        ctx = F.filter(F.slice("tokens", start + 1, end - start + 1), lambda x: x != centre)
+        return F.struct(p.alias("pos"), centre.alias("centre"), ctx.alias("ctx"))
+
+    windows = F.filter(F.transform(_positions("tokens", F.lit(0), n - 1), window_of),
+                       lambda s: F.size(s["ctx"]) == 2 * window)
+    return (sents.select("file_id", "sentence_no", F.explode(windows).alias("w"))
+            .select("file_id", "sentence_no", F.col("w.pos").cast("int").alias("pos"),
+                    F.col("w.centre").alias("centre"), F.explode("w.ctx").alias("context")))
 
 
 def positional_context(files: DataFrame, first: int = 3) -> DataFrame:
-    """Long words with their two neighbours on each side, from ``first``."""
+    """Long words with their two neighbours on each side, from ``first``.
+
+    The rows are built by one transform over each file's word array and
+    then exploded, so a long file costs linear, not quadratic, work."""
     lw = files.select("file_id", long_words("value").alias("w"))
     n = F.size("w")
-    return (lw.select("file_id", "w", F.posexplode("w").alias("pos", "centre"))
-            .where((F.col("pos") >= first) & (F.col("pos") <= n - 3))
-            .select("file_id", F.col("pos").cast("int"), "centre",
-                    F.get("w", F.col("pos") - 2).alias("m2"), F.get("w", F.col("pos") - 1).alias("m1"),
-                    F.get("w", F.col("pos") + 1).alias("p1"), F.get("w", F.col("pos") + 2).alias("p2")))
+    w = F.col("w")
+    rows = F.transform(_positions("w", F.lit(first), n - 3), lambda i: F.struct(
+        i.alias("pos"), F.get(w, i).alias("centre"), F.get(w, i - 2).alias("m2"),
+        F.get(w, i - 1).alias("m1"), F.get(w, i + 1).alias("p1"), F.get(w, i + 2).alias("p2")))
+    return (lw.select("file_id", F.explode(rows).alias("r"))
+            .select("file_id", F.col("r.pos").cast("int").alias("pos"), "r.centre", "r.m2", "r.m1",
+                    "r.p1", "r.p2"))
 
 
 def one_hot_context(files: DataFrame) -> DataFrame:

@@ -335,3 +335,20 @@ SELECT m.id,
        CASE WHEN l.user_id IS NULL THEN m.last_seen ELSE greatest(m.last_seen, l.e[3]) END AS last_seen
 FROM members m LEFT JOIN l ON l.user_id = m.id
 """
+
+
+def tag_post_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Guess languages of posts stored without one; the tags are written
+    back as a new posts version."""
+    from chirpflow.operators import language
+
+    posts = _t(spark, base, "posts")
+    body_ok = F.col("body").isNotNull() & (F.trim(F.col("body")) != "")
+    known = posts.where(F.col("language").isin(*language.LANGUAGES) & body_ok)
+    unknown = posts.where((F.col("language").isNull() | (F.col("language") == "")) & body_ok)
+    profile, per_lang = language.train_profiles(known)
+    tags = language.tag(unknown, profile, per_lang).checkpoint()
+    tagged = (posts.join(tags.withColumnRenamed("language", "_tag"), "id", "left")
+              .withColumn("language", F.coalesce("_tag", "language")).drop("_tag"))
+    write_version(tagged, new_run_dir(spark, "posts"))
+    return tags

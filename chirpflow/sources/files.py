@@ -10,23 +10,30 @@ from chirpflow.sources.tables import LABELLED_SCHEMA, MESSAGE_SCHEMA
 # Java charset name of the Windows Latin-1 code page (needs
 # spark.sql.legacy.javaCharsets=true in Spark 4).
 WINDOWS_1252 = "windows-1252"
+# Never present in text; makes only unquoted empty fields read as null.
+NULL_MARKER = "\u0000"
 
 
 def read_labelled_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_1252) -> DataFrame:
     """Headerless six-column labelled CSV under its declared schema.
 
-    Quoted fields may hold commas, doubled quotes and line breaks.
+    Quoted fields may hold commas, doubled quotes and line breaks. An
+    unquoted empty field is null and a quoted one (``""``) the empty string.
     """
     return (spark.read.schema(LABELLED_SCHEMA)
             .option("header", "false").option("encoding", encoding)
             .option("quote", '"').option("escape", '"').option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", NULL_MARKER).option("emptyValue", "")
             .csv(path))
 
 
 def write_labelled_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Headerless CSV with doubled inner quotes, in ``encoding``."""
     (df.write.option("header", "false").option("encoding", encoding)
-     .option("quote", '"').option("escape", '"').csv(path))
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def transcode_labelled_csv(spark: SparkSession, src: str, dest: str,
@@ -49,7 +56,9 @@ def write_json_archive(df: DataFrame, path: str) -> None:
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
     """UTF-8 delimited lines, no header, standard CSV quoting."""
-    df.write.option("sep", sep).option("header", "false").option("encoding", "UTF-8").csv(path)
+    (df.write.option("sep", sep).option("header", "false").option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def write_lines(df: DataFrame, path: str) -> None:
