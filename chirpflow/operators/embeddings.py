@@ -93,7 +93,7 @@ def one_hot_context(files: DataFrame) -> DataFrame:
 
 
 def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_count: int = 1,
-                       max_iter: int = 10, partitions: int = 1, seed: int = 42) -> DataFrame:
+                       max_iter: int = 25, partitions: int = 1, seed: int = 42) -> DataFrame:
     """(word, vector array<float>) from skip-gram Word2Vec on sentences.
 
     ``partitions`` > 1 trains shards in parallel and averages them, trading

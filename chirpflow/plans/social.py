@@ -352,3 +352,24 @@ def tag_post_languages(spark: SparkSession, base: str) -> DataFrame:
               .withColumn("language", F.coalesce("_tag", "language")).drop("_tag"))
     write_version(tagged, new_run_dir(spark, "posts"))
     return tags
+
+REGISTER_MEMBERS_SQL = r"""
+WITH f AS (SELECT DISTINCT ON (request_id) * FROM registrations WHERE form = 'register' ORDER BY request_id),
+c AS (SELECT f.*,
+        coalesce(username IS NOT NULL AND NOT regexp_full_match(username, '\s*')
+          AND email IS NOT NULL AND NOT regexp_full_match(email, '\s*')
+          AND length(username) <= 64 AND length(email) <= 120
+          AND regexp_full_match(email, '[^@\s]+@[^@\s]+\.[^@\s]+')
+          AND password IS NOT NULL AND password <> '' AND password_repeat IS NOT NULL
+          AND password = password_repeat, false) AS field_ok,
+        coalesce(username IN (SELECT username FROM members WHERE username IS NOT NULL), false) AS name_taken,
+        coalesce(email IN (SELECT email FROM members WHERE email IS NOT NULL), false) AS mail_taken
+      FROM f),
+k AS (SELECT * FROM c WHERE field_ok AND NOT name_taken AND NOT mail_taken),
+a AS (SELECT k.* FROM k WHERE NOT EXISTS (
+        SELECT 1 FROM k k2 WHERE (k2.username = k.username OR k2.email = k.email)
+          AND (k2.submitted_at, k2.request_id) < (k.submitted_at, k.request_id)))
+SELECT request_id, (SELECT max(id) FROM members) + row_number() OVER (ORDER BY submitted_at, request_id) AS id,
+       username, email, submitted_at AS last_seen
+FROM a
+"""

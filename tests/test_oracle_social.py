@@ -26,6 +26,7 @@ CASES = [
     (s.validate_registrations, s.VALIDATE_REGISTRATIONS_SQL),
     (s.apply_follow_actions, s.APPLY_FOLLOW_ACTIONS_SQL),
     (s.edit_profiles, s.EDIT_PROFILES_SQL),
+    (s.register_members, s.REGISTER_MEMBERS_SQL),
 ]
 
 
