@@ -209,8 +209,9 @@ def test_page_extraction_on_made_up_pages(spark):
     pg = spark.createDataFrame(df)
     rows = sorted((r.page_id, r.row_no, r.cells) for r in pages.html_table_rows(pg, 1).collect())
     assert rows == [(1, 0, ["1", "re n."]), (1, 1, ["2", " café "])]
-    assert [(r.page_id, r.row_no, r.cells) for r in pages.html_table_rows(pg, -2).collect()] == [
-        (1, 0, ["1", "re n."]), (1, 1, ["2", " café "])]
+    last = sorted((r.page_id, r.row_no, r.cells) for r in pages.html_table_rows(pg, -1).collect())
+    assert last[:2] == rows and len(last) == 6
+    assert pages.html_table_rows(pg, 5).count() == 0
     codes = sorted((r.page_id, r.row_no, r.code) for r in pages.html_symbol_codes(pg).collect())
     assert codes == [(2, 0, "U+1F600"), (2, 3, "U+1F601")]
     vals = [(r.page_id, r.value) for r in pages.element_values(pg).collect()]
