@@ -139,6 +139,11 @@ def mention_graph(spark: SparkSession, base: str) -> DataFrame:
     return graph.mention_adjacency(read_messages(spark, base))
 
 
+def mention_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One row per mention: author, mentioned id, message id, position."""
+    return graph.mention_edges(read_messages(spark, base)).where(F.col("dst").isNotNull())
+
+
 def mention_nodes(spark: SparkSession, base: str) -> DataFrame:
     return graph.mention_nodes(read_messages(spark, base))
 
@@ -243,6 +248,13 @@ WITH rows AS (SELECT "user".id AS author_id, id,
 SELECT author_id, flatten(list(ids ORDER BY id)) AS mentioned FROM rows GROUP BY author_id
 """
 
+MENTION_EDGES_SQL = """
+WITH r AS (SELECT "user".id AS src, id AS message_id, list_transform(entities.user_mentions, lambda x: x.id) AS ids
+           FROM tweets WHERE "user".id IS NOT NULL),
+u AS (SELECT src, message_id, unnest(ids) AS dst, generate_subscripts(ids, 1) - 1 AS pos FROM r)
+SELECT src, message_id, pos::INTEGER AS pos, dst FROM u WHERE dst IS NOT NULL
+"""
+
 MENTION_NODES_SQL = """
 WITH ids AS (SELECT "user".id AS node_id, true AS a FROM tweets
              UNION ALL

@@ -55,6 +55,13 @@ def dedupe_payloads(spark: SparkSession, base: str) -> DataFrame:
     return first.select("id", "f.partition", "f.offset", "f.sent_at", "copies")
 
 
+def stream_dedupe_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Each message id once, at its first delivery, by a streaming
+    de-duplication whose state is bounded by a watermark."""
+    out = _run(jobs.start_dedupe, spark, "stream_dedupe_payloads", _stream(spark, base))
+    return spark.read.parquet(out)
+
+
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     out = _run(jobs.start_word_count, spark, "stream_word_count", _stream(spark, base))
     return jobs.read_word_count(spark, out)

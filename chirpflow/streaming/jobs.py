@@ -223,3 +223,17 @@ def read_capture(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(
         "partition int, offset long, sent_at timestamp, id long, screen_name string, text string, "
         "created_at string, batch_id int").json(out)
+
+
+# ------------------------------------------------------------------ dedupe
+def start_dedupe(payloads: DataFrame, out: str, checkpoint: str, watermark: str = "3 hours",
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Each decodable message id once, at its first delivery, appended to a
+    file sink. The watermark bounds the remembered ids to redeliveries
+    arriving within that delay of the first copy."""
+    rows = decoded(payloads).where(F.col("ok") & F.col("msg.id").isNotNull()).select(
+        F.col("msg.id").alias("id"), "partition", "offset", "sent_at")
+    firsts = rows.withWatermark("sent_at", watermark).dropDuplicatesWithinWatermark(["id"])
+    return (firsts.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

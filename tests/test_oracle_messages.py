@@ -22,6 +22,7 @@ EXACT = [
     (m.daily_sentiment_counts, m.DAILY_SENTIMENT_COUNTS_SQL),
     (m.mention_graph, m.MENTION_GRAPH_SQL),
     (m.mention_nodes, m.MENTION_NODES_SQL),
+    (m.mention_edges, m.MENTION_EDGES_SQL),
     (m.mention_graph_size, m.MENTION_GRAPH_SIZE_SQL),
 ]
 
