@@ -33,6 +33,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
 
 
+def collect_if_small(df: DataFrame, max_rows: int) -> list | None:
+    """The rows of ``df`` if there are at most ``max_rows``, else None;
+    one job either way."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def collect_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list:
     """Collect a lookup table to the driver only if it is small enough."""
     rows = df.limit(max_rows + 1).collect()

@@ -2,9 +2,9 @@
 
 Two execution shapes, chosen by checking the lookup table's size:
 
-* small word lists and models (the usual case: a few thousand terms) are
-  inlined into the expression, as a hash-set test per token and a map
-  lookup per kept token, so scoring needs no shuffle at all;
+* small word lists and models with few distinct weight values (the usual
+  case for shipped, quantized models) are inlined into the expression as
+  hash-set tests per token, so scoring needs no shuffle at all;
 * larger ones take the exact join path: explode tokens, join the table,
   regroup by the message key (map-side partial aggregation keeps the
   shuffle to one row per message and partition).
@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import keep_terms, message_tokens
-from chirpflow.operators.common import broadcast_if_small, row_count_at_most
+from chirpflow.operators.common import broadcast_if_small, collect_if_small
 
 # Largest word list tested per token as an inline hash set.
 INLINE_TERMS_MAX = 100_000
-# Largest model whose weights are inlined as a literal map (map lookups are
-# linear in the map size, so big models use the join path instead).
-INLINE_WEIGHTS_MAX = 4_096
+# Most distinct weight values for which a model is scored by hash-set tests
+# (one set per value); models with more take the exact join path.
+INLINE_WEIGHT_VALUES_MAX = 64
 
 
 def with_known_tokens(df: DataFrame, tokens: Column | str, vocabulary: DataFrame,
@@ -33,9 +33,9 @@ def with_known_tokens(df: DataFrame, tokens: Column | str, vocabulary: DataFrame
     and with repeats. ``keys`` must identify a row of ``df``."""
     tok = F.col(tokens) if isinstance(tokens, str) else tokens
     terms = vocabulary.select("term").distinct()
-    if row_count_at_most(terms, INLINE_TERMS_MAX) is not None:
-        term_list = [r.term for r in terms.collect()]
-        return df.withColumn(out, keep_terms(tok, term_list))
+    small = collect_if_small(terms, INLINE_TERMS_MAX)
+    if small is not None:
+        return df.withColumn(out, keep_terms(tok, [r.term for r in small]))
     exploded = (df.select(*keys, F.posexplode(tok).alias("_pos", "term"))
                 .join(terms, "term", "left_semi"))
     regrouped = exploded.groupBy(*keys).agg(
@@ -52,21 +52,42 @@ def with_message_tokens(df: DataFrame, text: str, vocabulary: DataFrame,
     return with_known_tokens(df, message_tokens(text), vocabulary, keys, out)
 
 
+def _weight_lookup(groups: list):
+    """t -> weight of token t, as a CASE over one hash set per weight value
+    (largest sets first), 0 for terms outside the model."""
+    def weight_of(t):
+        expr = None
+        for r in groups:
+            cond = t.isin(sorted(r.terms))
+            expr = F.when(cond, F.lit(float(r.weight))) if expr is None else \
+                expr.when(cond, F.lit(float(r.weight)))
+        return expr.otherwise(F.lit(0.0))
+    return weight_of
+
+
 def with_margin(df: DataFrame, tokens: str, weights: DataFrame, keys: Sequence[str],
                 intercept: float = 0.0, out: str = "margin") -> DataFrame:
     """Add ``out`` = intercept + sum of term weights over ``tokens``
-    (absent terms weigh 0) and ``prediction`` = 1 if it is > 0, else 0."""
+    (absent terms weigh 0) and ``prediction`` = 1 if it is > 0, else 0.
+
+    Spark looks keys up in a literal map by linear scan, so the model is
+    not inlined as a map. When the model has few distinct weight values
+    (quantized or shipped models), its terms are grouped by value and each
+    token's weight is a CASE over one hash set (``INSET``) per value, summed
+    in one pass over the tokens: no shuffle, no Python. Models with many
+    distinct weights take the exact join path.
+    """
     w = weights.select("term", F.col("weight").cast("double").alias("weight"))
-    if row_count_at_most(w, INLINE_WEIGHTS_MAX) is not None:
-        rows = w.collect()
-        wmap = F.map_from_arrays(F.array(*[F.lit(r.term) for r in rows]),
-                                 F.array(*[F.lit(float(r.weight)) for r in rows]))
-        if not rows:
-            margin = F.lit(float(intercept))
+    by_value = collect_if_small(
+        w.groupBy("weight").agg(F.collect_set("term").alias("terms")), INLINE_WEIGHT_VALUES_MAX)
+    if by_value is not None:
+        groups = [r for r in sorted(by_value, key=lambda r: -len(r.terms)) if r.weight != 0.0]
+        if groups:
+            weight_of = _weight_lookup(groups)
+            margin = F.aggregate(F.col(tokens), F.lit(float(intercept)),
+                                 lambda acc, t: acc + weight_of(t))
         else:
-            margin = F.aggregate(
-                F.col(tokens), F.lit(float(intercept)),
-                lambda acc, t: acc + F.coalesce(F.try_element_at(wmap, t), F.lit(0.0)))
+            margin = F.lit(float(intercept))
         scored = df.withColumn(out, margin)
     else:
         contrib = (df.select(*keys, F.explode(tokens).alias("term"))

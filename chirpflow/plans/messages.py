@@ -54,33 +54,42 @@ def approx_distinct_mentioned(spark: SparkSession, base: str, rsd: float = 0.01)
 
 def message_flags(spark: SparkSession, base: str) -> DataFrame:
     """0/1 flags for ``RT``, ``@`` and ``http`` in each message's raw text."""
-    msgs = _distinct_messages(read_messages(spark, base).select("id", "text"))
-    return msgs.select("id", tx.contains_flag("text", "RT").alias("has_rt"),
-                       tx.contains_flag("text", "@").alias("has_at"),
-                       tx.contains_flag("text", "http").alias("has_http"))
+    flags = read_messages(spark, base).select(
+        "id", tx.contains_flag("text", "RT").alias("has_rt"),
+        tx.contains_flag("text", "@").alias("has_at"),
+        tx.contains_flag("text", "http").alias("has_http"))
+    # Flags are computed per row first, so the de-duplicating shuffle moves
+    # four narrow columns instead of whole messages.
+    return _distinct_messages(flags)
 
 
 def strip_entities(spark: SparkSession, base: str) -> DataFrame:
     """Delete mentions and links, then tokenize keeping case."""
-    msgs = _distinct_messages(read_messages(spark, base).select("id", "text"))
-    return msgs.select("id", tx.strip_entities("text").alias("tokens"))
+    toks = read_messages(spark, base).select("id", tx.strip_entities("text").alias("tokens"))
+    return _distinct_messages(toks)
 
 
 def _tokenized(spark: SparkSession, base: str, english_only: bool) -> DataFrame:
+    """(id, tokens) per distinct message: tokens are computed row by row,
+    then rows are de-duplicated by id."""
     msgs = read_messages(spark, base)
     if english_only:
         msgs = _english(msgs)
-    msgs = _distinct_messages(msgs)
-    return with_message_tokens(msgs, "text", read_table(spark, base, "word_list"), ["id"])
+    msgs = msgs.select("id", "text").withColumn("_row", F.monotonically_increasing_id())
+    toks = with_message_tokens(msgs, "text", read_table(spark, base, "word_list"), ["_row"])
+    return _distinct_messages(toks.select("id", "tokens"))
 
 
 def tokenize_messages(spark: SparkSession, base: str) -> DataFrame:
     """Masked tokens of every message that are known words, in order."""
-    return _tokenized(spark, base, english_only=False).select("id", "tokens")
+    return _tokenized(spark, base, english_only=False)
 
 
 def term_frequency(spark: SparkSession, base: str) -> DataFrame:
-    """Long-form (id, term, tf) counts of known words per English message."""
+    """Long-form (id, term, tf) counts of known words per English message.
+
+    The count by (id, term) reuses the hash partitioning by id left by the
+    de-duplication, so it adds no second shuffle."""
     toks = _tokenized(spark, base, english_only=True)
     return (toks.select("id", F.explode("tokens").alias("term"))
             .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
@@ -88,7 +97,7 @@ def term_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, base: str, min_doc_freq: int = 100) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)), zero where df < ``min_doc_freq``."""
-    toks = _tokenized(spark, base, english_only=True)
+    toks = _tokenized(spark, base, english_only=True).checkpoint()
     n_docs = toks.count()
     tf = (toks.select("id", F.explode("tokens").alias("term"))
           .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
@@ -101,36 +110,37 @@ def tfidf_features(spark: SparkSession, base: str, min_doc_freq: int = 100) -> D
                     .otherwise(F.col("tf") * idf).alias("weight")))
 
 
-def _scored(spark: SparkSession, base: str, distinct: bool) -> DataFrame:
-    msgs = _english(read_messages(spark, base))
-    if distinct:
-        msgs = _distinct_messages(msgs)
-        keys = ["id"]
-    else:
-        # Every row counts: give each archive row its own key.
-        msgs = msgs.withColumn("_row", F.monotonically_increasing_id())
-        keys = ["_row"]
-    toks = with_message_tokens(msgs, "text", read_table(spark, base, "word_list"), keys)
-    return with_margin(toks, "tokens", read_table(spark, base, "term_weights"), keys)
+def _scored(spark: SparkSession, base: str, columns: list) -> DataFrame:
+    """Every English archive row scored by the shipped model, keeping
+    ``columns``; each row gets its own key for the exact join path."""
+    msgs = (_english(read_messages(spark, base)).select("text", *columns)
+            .withColumn("_row", F.monotonically_increasing_id()))
+    toks = with_message_tokens(msgs, "text", read_table(spark, base, "word_list"), ["_row"])
+    return with_margin(toks, "tokens", read_table(spark, base, "term_weights"), ["_row"])
 
 
 def score_tweets(spark: SparkSession, base: str) -> DataFrame:
-    """Margin and class of every English message under the shipped model."""
-    return _scored(spark, base, distinct=True).select("id", "margin", "prediction")
+    """Margin and class of every English message under the shipped model.
+
+    Rows are scored where they are read; only (id, margin, prediction)
+    crosses the de-duplicating shuffle."""
+    scored = _scored(spark, base, ["id"]).select("id", "margin", "prediction")
+    return _distinct_messages(scored)
 
 
 def sentiment_by_author(spark: SparkSession, base: str) -> DataFrame:
     """Per author: English messages, positive ones and their share."""
-    scored = _scored(spark, base, distinct=True)
-    return (scored.groupBy(F.col("user.id").alias("author_id"))
+    scored = _scored(spark, base, ["id", F.col("user.id").alias("author_id")])
+    distinct = _distinct_messages(scored.select("id", "author_id", "prediction"))
+    return (distinct.groupBy("author_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("prediction").cast("long").alias("positive"))
             .withColumn("share", F.col("positive") / F.col("messages")))
 
 
 def daily_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Negative and positive English messages per UTC day."""
-    scored = _scored(spark, base, distinct=False)
-    return (scored.groupBy(message_day("created_at").alias("day"))
+    """Negative and positive English messages per UTC day (every row)."""
+    scored = _scored(spark, base, [message_day("created_at").alias("day")])
+    return (scored.groupBy("day")
             .agg(F.count_if(F.col("prediction") == 0).alias("neg"),
                  F.count_if(F.col("prediction") == 1).alias("pos")))
 
