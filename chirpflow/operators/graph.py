@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.operators.common import broadcast_if_small
+from chirpflow.operators.common import MAX_BROADCAST_ROWS, row_count_at_most
 
 
 def mention_edges(messages: DataFrame) -> DataFrame:
@@ -86,9 +86,11 @@ def connected_components(messages: DataFrame, max_rounds: int = 100) -> DataFram
                   .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
                   .distinct().checkpoint())
     labels = nodes.select("node_id", F.col("node_id").alias("label")).checkpoint()
+    # The node set is fixed, so the broadcast decision is made once.
+    small = row_count_at_most(labels, MAX_BROADCAST_ROWS) is not None
     for _ in range(max_rounds):
-        lookup = broadcast_if_small(labels.select(F.col("node_id").alias("b"),
-                                                  F.col("label").alias("nl")))
+        lookup = labels.select(F.col("node_id").alias("b"), F.col("label").alias("nl"))
+        lookup = F.broadcast(lookup) if small else lookup
         offers = undirected.join(lookup, "b").groupBy("a").agg(F.min("nl").alias("offer"))
         updated = (labels.join(offers, labels.node_id == offers.a, "left")
                    .select("node_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
@@ -126,8 +128,10 @@ def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .checkpoint())
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
+    small = n <= MAX_BROADCAST_ROWS
     for _ in range(max_rounds):
-        contrib = (edges.join(broadcast_if_small(ranks.select(F.col("node_id").alias("src"), "rank")), "src")
+        current = ranks.select(F.col("node_id").alias("src"), "rank")
+        contrib = (edges.join(F.broadcast(current) if small else current, "src")
                    .groupBy(F.col("dst").alias("node_id"))
                    .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
         new = (ranks.join(contrib, "node_id", "left")

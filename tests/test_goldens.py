@@ -128,3 +128,21 @@ def test_mention_adjacency_keeps_order_and_empties(spark):
     assert adj == {1: [2, 3, 2], 4: []}
     size = graph.mention_graph_size(msgs).first()
     assert (size.emitters, size.nodes) == (2, 4)
+
+
+def test_large_lookup_tables_take_the_join_path(spark, monkeypatch):
+    from chirpflow.operators import sentiment
+    monkeypatch.setattr(sentiment, "INLINE_TERMS_MAX", 0)
+    monkeypatch.setattr(sentiment, "INLINE_WEIGHT_VALUES_MAX", 0)
+    vocab = spark.createDataFrame([("a",), ("b",), ("c",)], "term string")
+    df = spark.createDataFrame([(1, ["b", "z", "a", "b"]), (2, []), (3, None)],
+                               "id long, raw array<string>")
+    kept = {r.id: r.tokens for r in with_known_tokens(df, "raw", vocab, ["id"]).collect()}
+    assert kept == {1: ["b", "a", "b"], 2: [], 3: []}
+    weights = spark.createDataFrame([("a", 0.5), ("b", -0.25), ("q", 3.0)], "term string, weight double")
+    toks = with_known_tokens(df, "raw", vocab, ["id"])
+    got = {r.id: (r.margin, r.prediction) for r in with_margin(toks, "tokens", weights, ["id"]).collect()}
+    assert got == {1: (0.0, 0), 2: (0.0, 0), 3: (0.0, 0)}
+    weights = spark.createDataFrame([("a", 0.5), ("b", 0.25)], "term string, weight double")
+    got = {r.id: (r.margin, r.prediction) for r in with_margin(toks, "tokens", weights, ["id"]).collect()}
+    assert got == {1: (1.0, 1), 2: (0.0, 0), 3: (0.0, 0)}
