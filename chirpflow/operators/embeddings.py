@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import long_words, sentence_pieces, words
-from chirpflow.operators.common import broadcast_if_small, dense_index
+from chirpflow.operators.common import MAX_BROADCAST_ROWS, dense_index
 
 
 def sentences(files: DataFrame, id_col: str = "file_id", text_col: str = "value") -> DataFrame:
@@ -80,25 +80,48 @@ def positional_context(files: DataFrame, first: int = 3) -> DataFrame:
 
 
 def one_hot_context(files: DataFrame) -> DataFrame:
-    """Positional contexts as vocabulary indices (one-hot positions)."""
+    """Positional contexts as vocabulary indices (one-hot positions).
+
+    With a vocabulary small enough to broadcast (checked), the five slots
+    are looked up by broadcast joins without any shuffle. A larger one is
+    joined once in long form (one row per slot) and the slots regrouped,
+    so the context table is shuffled once rather than five times.
+    """
+    slots = ("centre", "m2", "m1", "p1", "p2")
     ctx = positional_context(files)
     vocab = dense_index(files.select(F.explode(long_words("value")).alias("term")), "term").checkpoint()
     size = vocab.count()
-    lookup = broadcast_if_small(vocab)
-    out = ctx
-    for c in ("centre", "m2", "m1", "p1", "p2"):
-        out = (out.join(lookup.select(F.col("term").alias(c), F.col("idx").alias(f"{c}_idx")), c, "left"))
+    if size <= MAX_BROADCAST_ROWS:
+        out = ctx
+        for c in slots:
+            out = out.join(F.broadcast(vocab.select(F.col("term").alias(c), F.col("idx").alias(f"{c}_idx"))),
+                           c, "left")
+    else:
+        long = ctx.select("file_id", "pos", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("slot"), F.col(c).alias("term")) for c in slots])).alias("s"))
+        looked = long.select("file_id", "pos", "s.slot", "s.term").join(vocab, "term", "left")
+        out = looked.groupBy("file_id", "pos").pivot("slot", list(slots)).agg(F.first("idx")) \
+            .select("file_id", "pos", *[F.col(c).alias(f"{c}_idx") for c in slots])
     return out.select("file_id", "pos", "centre_idx", "m2_idx", "m1_idx", "p1_idx", "p2_idx",
                       F.lit(size).cast("int").alias("vocab_size"))
 
 
+# Training tokens per Word2Vec partition: shards train in parallel and are
+# averaged, so fewer, larger shards give better vectors.
+TOKENS_PER_PARTITION = 20_000_000
+
+
 def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_count: int = 1,
-                       max_iter: int = 25, partitions: int = 1, seed: int = 42) -> DataFrame:
+                       max_iter: int = 25, partitions: int | None = None, seed: int = 42) -> DataFrame:
     """(word, vector array<float>) from skip-gram Word2Vec on sentences.
 
-    ``partitions`` > 1 trains shards in parallel and averages them, trading
-    some quality for speed on large corpora.
+    Unless given, the number of training partitions grows with the corpus
+    (one per ``TOKENS_PER_PARTITION`` tokens), so a large corpus trains in
+    parallel shards while a small one keeps a single, exact pass.
     """
+    if partitions is None:
+        tokens = sents.agg(F.sum(F.size("tokens"))).first()[0] or 0
+        partitions = max(1, -(-tokens // TOKENS_PER_PARTITION))
     model = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=max_iter,
                      numPartitions=partitions, seed=seed, inputCol="tokens",
                      outputCol="_v").fit(sents.select("tokens"))

@@ -1,24 +1,25 @@
-"""Model quality: accuracy and exact ROC area from scores and labels."""
+"""Model quality: exact ROC area from scores and labels."""
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
-def roc_auc(scored: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:
-    """Exact area under the ROC curve, ties counting half, per ``by`` group.
+def roc_auc(scored: DataFrame, score: str, label: str) -> float | None:
+    """Exact area under the ROC curve, ties counting half.
 
-    Rows are first reduced to (score, positives, negatives) per distinct
-    score (a partial-then-final aggregate); the area then needs only a
-    running sum over distinct scores, which is a far smaller table.
+    Spark ML's evaluator with ``numBins=0`` groups rows by distinct score,
+    sorts the groups with a range-partitioned sort and integrates the curve
+    over every threshold, so no single task holds all scores. None when
+    one class is missing.
     """
-    by = by or []
-    grouped = (scored.groupBy(*by, score)
-               .agg(F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) != 1).alias("_n")))
-    w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    cum = grouped.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (cum.groupBy(*by)
-            .agg((F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0))
-                  / (F.sum("_p") * F.sum("_n"))).alias("auc")))
+    rows = scored.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("y"))
+    counts = rows.agg(F.count_if(F.col("y") == 1).alias("p"), F.count_if(F.col("y") != 1).alias("n")).first()
+    if not counts["p"] or not counts["n"]:
+        return None
+    labelled = rows.withColumn("y", (F.col("y") == 1).cast("double"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y",
+                                              metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(labelled))

@@ -76,13 +76,14 @@ def split_quality(scored: DataFrame, part: str = "part") -> DataFrame:
     The area uses the probability of label index 1 against the index
     being 1."""
     s = scored.select(part, "label", "prediction",
-                      vector_to_array("probability")[1].alias("p1"))
+                      vector_to_array("probability")[1].alias("p1")).persist()
     acc = s.groupBy(F.col(part).alias("split")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    auc = roc_auc(s.withColumn("_pos", (F.col("label") == 1).cast("int")), "p1", "_pos",
-                  by=[part]).withColumnRenamed(part, "split")
-    return acc.join(auc, "split", "left").select("split", "rows", "accuracy", "auc")
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).collect()
+    rows = [(r.split, r.rows, r.accuracy, roc_auc(s.where(F.col(part) == r.split), "p1", "label"))
+            for r in acc]
+    s.unpersist()
+    return scored.sparkSession.createDataFrame(rows, "split string, rows long, accuracy double, auc double")
 
 
 def fit_and_report(rows: DataFrame, classifier: str, model_path: str,

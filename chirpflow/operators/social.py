@@ -124,8 +124,9 @@ def global_feed(posts: DataFrame, members: DataFrame, k: int = 100) -> DataFrame
            .orderBy(*newest_first()).limit(k)
            .withColumn("rank", F.row_number().over(Window.orderBy(*newest_first()))))
     names = members.select(F.col("id").alias("user_id"), "username")
-    return (top.join(F.broadcast(names.join(top.select("user_id"), "user_id", "left_semi")),
-                     "user_id", "left")
+    # The k top posts are broadcast and members streamed past them, so the
+    # members table is read once and never shuffled.
+    return (names.join(F.broadcast(top), "user_id", "right")
             .select(F.col("rank").cast("int"), F.col("id").alias("post_id"), "user_id",
                     "username", "body", "timestamp"))
 

@@ -10,7 +10,7 @@ from chirpflow.functions.hashing import with_row_key
 from chirpflow.operators import models, sampling
 from chirpflow.operators.cleaner import TextCleaner
 from chirpflow.operators.common import ordered_index
-from pyspark.sql.window import Window
+from chirpflow.operators.evaluation import roc_auc
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
 from chirpflow.operators.vocabulary import feature_vocabulary as build_vocabulary
 from chirpflow.session import new_run_dir
@@ -73,18 +73,14 @@ def shipped_model_quality(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("_row", F.monotonically_increasing_id()))
     toks = with_message_tokens(rows, "text", read_table(spark, base, "word_list"), ["_row"])
     scored = with_margin(toks, "tokens", read_table(spark, base, "term_weights"), ["_row"])
-    # One pass to (margin, positives, negatives); accuracy and the exact
-    # area (ties counting half) both follow from that small table.
-    grouped = scored.groupBy("margin").agg(F.count_if(F.col("label") == 1).alias("p"),
-                                           F.count_if(F.col("label") == 0).alias("n"))
-    below = Window.orderBy("margin").rowsBetween(Window.unboundedPreceding, -1)
-    cum = grouped.withColumn("below", F.coalesce(F.sum("n").over(below), F.lit(0)))
-    return cum.agg(
-        F.sum(F.col("p") + F.col("n")).alias("rows"),
-        (F.sum(F.when(F.col("margin") > 0, F.col("p")).otherwise(F.col("n")))
-         / F.sum(F.col("p") + F.col("n"))).alias("accuracy"),
-        (F.sum(F.col("p") * (F.col("below") + F.col("n") / 2.0))
-         / (F.sum("p") * F.sum("n"))).alias("auc"))
+    # Accuracy from one aggregate; the exact area from the distributed
+    # evaluator (one row of scalars results).
+    stats = scored.agg(F.count(F.lit(1)).alias("rows"),
+                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+                       ).first()
+    auc = roc_auc(scored, "margin", "label")
+    return spark.createDataFrame([(stats["rows"], stats["accuracy"], auc)],
+                                 "rows long, accuracy double, auc double")
 
 
 def _training_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -146,3 +146,13 @@ def test_large_lookup_tables_take_the_join_path(spark, monkeypatch):
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.25)], "term string, weight double")
     got = {r.id: (r.margin, r.prediction) for r in with_margin(toks, "tokens", weights, ["id"]).collect()}
     assert got == {1: (1.0, 1), 2: (0.0, 0), 3: (0.0, 0)}
+
+
+def test_one_hot_long_form_path_matches(spark, monkeypatch):
+    files = spark.createDataFrame([(1, "aaaa bbbb cccc dddd eeee ffff gggg aaaa"), (2, "zzzz yyyy")],
+                                  "file_id long, value string")
+    small = sorted(embeddings.one_hot_context(files).collect())
+    monkeypatch.setattr(embeddings, "MAX_BROADCAST_ROWS", 0)
+    large = sorted(embeddings.one_hot_context(files).collect())
+    assert small == large and len(small) == 3
+    assert small[0].centre_idx == 3 and small[0].vocab_size == 9
