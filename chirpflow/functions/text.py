@@ -97,3 +97,11 @@ def long_words(text: Column | str) -> Column:
 def sentence_pieces(text: Column | str) -> Column:
     """Split at every full stop, keeping empty pieces (n dots, n+1 pieces)."""
     return F.split(_col(text), r"\.", -1)
+
+
+def keyed_word_columns(key: Column | str, text: Column | str, prefix: str, n: int = 2) -> list[Column]:
+    """Row key ``prefix + key`` and the first ``n`` space-separated words of
+    ``text`` as columns ``word0`` .. (null where the text is shorter)."""
+    pieces = F.split(_col(text), " ", -1)
+    return [F.concat(F.lit(prefix), _col(key).cast("string")).alias("row_key"),
+            *[F.get(pieces, i).alias(f"word{i}") for i in range(n)]]

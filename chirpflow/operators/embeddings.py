@@ -8,7 +8,7 @@ a word's neighbours.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +106,23 @@ def one_hot_context(files: DataFrame) -> DataFrame:
                       F.lit(size).cast("int").alias("vocab_size"))
 
 
+def context_vectors(one_hot: DataFrame) -> DataFrame:
+    """One-hot vectors of the centre and of the four neighbours joined into
+    one vector (sparse, 4 x vocab_size wide), from ``one_hot_context`` rows."""
+    size = one_hot.select("vocab_size").first()
+    size = size[0] if size else 0
+    names = ["centre_idx", "m2_idx", "m1_idx", "p1_idx", "p2_idx"]
+    enc = OneHotEncoder(inputCols=names, outputCols=[f"{c}_vec" for c in names], dropLast=False)
+    # Fit on a frame that holds every index so each vector has full width.
+    spark = one_hot.sparkSession
+    full = spark.range(size).select(*[F.col("id").cast("double").alias(c) for c in names])
+    model = enc.fit(full)
+    vecs = model.transform(one_hot.select("file_id", "pos", *[F.col(c).cast("double") for c in names]))
+    assembled = VectorAssembler(inputCols=[f"{c}_vec" for c in names[1:]], outputCol="context")
+    return assembled.transform(vecs).select("file_id", "pos", F.col("centre_idx_vec").alias("centre"),
+                                            "context")
+
+
 # Training tokens per Word2Vec partition: shards train in parallel and are
 # averaged, so fewer, larger shards give better vectors.
 TOKENS_PER_PARTITION = 20_000_000

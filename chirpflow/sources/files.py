@@ -4,6 +4,7 @@ text and one-value-per-line outputs, and schema-evolved Parquet reads."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpflow.sources.tables import LABELLED_SCHEMA, MESSAGE_SCHEMA
 
@@ -44,9 +45,24 @@ def transcode_labelled_csv(spark: SparkSession, src: str, dest: str,
     return read_labelled_csv(spark, dest, "UTF-8")
 
 
-def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Messages stored as JSON Lines, read under the declared nested schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).json(path)
+def read_json_archive(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
+    """Messages read under the declared nested schema: JSON Lines by
+    default (splittable), or files each holding one JSON array of messages
+    (``json_array``; each file is then read by one task, files in parallel)."""
+    return spark.read.schema(MESSAGE_SCHEMA).option("multiLine", json_array).json(path)
+
+
+def read_header_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """CSV with a header row. Pass ``schema`` for production reads; without
+    it the types are inferred, which costs an extra pass over the data."""
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+    return reader.schema(schema).csv(path) if schema else reader.option("inferSchema", "true").csv(path)
+
+
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """A word file, one term per line, kept exactly (untrimmed; empty lines
+    stay), repeats once."""
+    return spark.read.text(path).select(F.col("value").alias("term")).distinct()
 
 
 def write_json_archive(df: DataFrame, path: str) -> None:
@@ -76,3 +92,11 @@ def read_evolved(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files written under older and newer schemas, read as one
     table: columns missing from older files come back null."""
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
+                    partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """A database table read in ``partitions`` parallel key ranges (needs
+    the database's JDBC driver on the classpath)."""
+    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})

@@ -53,3 +53,22 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no complete version under {root}")
     return spark.read.parquet(versions[-1])
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
+                  order: list[str] | None = None) -> DataFrame:
+    """New snapshot after keyed changes: per key the last change (by
+    ``order``) wins; ``op`` = 'delete' removes the key (a missing key is a
+    no-op), anything else inserts or replaces the row with the change's
+    columns. The result has ``table``'s columns."""
+    from pyspark.sql import functions as F
+
+    cols = table.columns
+    order = order or []
+    latest = (changes.groupBy(*keys)
+              .agg(F.max_by(F.struct(*[c for c in changes.columns if c not in keys]),
+                            F.struct(*order) if order else F.lit(0)).alias("_c"))
+              .select(*keys, "_c.*"))
+    kept = table.join(latest.select(*keys), keys, "left_anti")
+    upserts = latest.where(F.coalesce(F.col(op), F.lit("")) != "delete")
+    return kept.unionByName(upserts.select(*cols))

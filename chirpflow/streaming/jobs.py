@@ -166,17 +166,21 @@ def start_ingest(payloads: DataFrame, out: str, checkpoint: str,
 
 # -------------------------------------------------------------- republish
 def start_republish(payloads: DataFrame, out: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, kafka: dict[str, str] | None = None) -> StreamingQuery:
     """English messages as keyless JSON values (id, text, lang, user_id),
-    appended to a file stream with Spark's exactly-once file sink. Swap the
-    sink for ``format('kafka')`` to publish to a topic."""
+    appended to a file stream with Spark's exactly-once file sink, or
+    published to a Kafka topic when ``kafka`` gives its options
+    (``kafka.bootstrap.servers``, ``topic``)."""
     values = english(decoded(payloads)).select(
         "partition", "offset",
         F.to_json(F.struct(F.col("msg.id").alias("id"), F.col("msg.text").alias("text"),
                            F.col("msg.lang").alias("lang"),
                            F.col("msg.user.id").alias("user_id"))).alias("value"))
-    return (values.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint)
+    if kafka:
+        writer = values.select("value").writeStream.format("kafka").options(**kafka)
+    else:
+        writer = values.writeStream.format("parquet").option("path", out)
+    return (writer.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
