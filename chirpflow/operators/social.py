@@ -141,10 +141,12 @@ def home_feeds(members: DataFrame, followers: DataFrame, posts: DataFrame,
     then costs at most ``k`` rows per follower.
     """
     readers = members.select(F.col("id").alias("reader_id")).distinct()
-    follows = (follow_edges(followers)
+    # Self-edges add nothing to a feed that already holds the reader's own
+    # posts; without them the union below is disjoint and needs no distinct.
+    follows = (follow_edges(followers, self_edges=False)
                .select(F.col("follower_id").alias("reader_id"), F.col("followed_id").alias("author_id"))
                .join(readers, "reader_id", "left_semi"))
-    sources = follows.unionByName(readers.select("reader_id", F.col("reader_id").alias("author_id"))).distinct()
+    sources = follows.unionByName(readers.select("reader_id", F.col("reader_id").alias("author_id")))
     recent = newest_per_author(posts, k).select(
         F.col("user_id").alias("author_id"), F.col("id").alias("post_id"), "body", "timestamp")
     fanout = sources.join(broadcast_if_small(recent), "author_id")
