@@ -79,8 +79,10 @@ def split_quality(scored: DataFrame, part: str = "part") -> DataFrame:
                       vector_to_array("probability")[1].alias("p1")).persist()
     acc = s.groupBy(F.col(part).alias("split")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).collect()
-    rows = [(r.split, r.rows, r.accuracy, roc_auc(s.where(F.col(part) == r.split), "p1", "label"))
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.count_if(F.col("label") == 1).alias("pos")).collect()
+    rows = [(r.split, r.rows, r.accuracy,
+             roc_auc(s.where(F.col(part) == r.split), "p1", "label", (r.pos, r.rows - r.pos)))
             for r in acc]
     s.unpersist()
     return scored.sparkSession.createDataFrame(rows, "split string, rows long, accuracy double, auc double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions import text as tx
 from chirpflow.functions.dates import message_day
 from chirpflow.operators import graph
+from chirpflow.operators.common import broadcast_if_small
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
 from chirpflow.sources.tables import read_messages, read_table
 
@@ -101,10 +102,10 @@ def tfidf_features(spark: SparkSession, base: str, min_doc_freq: int = 100) -> D
     n_docs = toks.count()
     tf = (toks.select("id", F.explode("tokens").alias("term"))
           .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    # One row per vocabulary term: bounded by the word list, so broadcast.
+    # One row per vocabulary term: broadcast after a size check.
     doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1.0)))
-    return (tf.join(F.broadcast(doc_freq), "term")
+    return (tf.join(broadcast_if_small(doc_freq), "term")
             .select("id", "term", "tf",
                     F.when(F.col("df") < min_doc_freq, F.lit(0.0))
                     .otherwise(F.col("tf") * idf).alias("weight")))
