@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chirpflow.functions import text as tx
 from chirpflow.functions.dates import message_day
@@ -20,9 +21,20 @@ def _english(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("lang") == ENGLISH)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    # Repeated archive rows are identical, so one row per id is enough.
-    return messages.dropDuplicates(["id"])
+def _distinct_messages(rows: DataFrame) -> DataFrame:
+    """One row per message id. Repeated archive rows are copies; should
+    copies ever differ, minima are kept, so the choice does not depend on
+    partitioning or on which task attempt ran. All-numeric rows take
+    per-column minima, which keeps the map-side hash aggregate; other
+    rows keep their smallest whole row (a sort-based aggregate)."""
+    others = [c for c in rows.columns if c != "id"]
+    if not others:
+        return rows.distinct()
+    fixed = all(isinstance(rows.schema[c].dataType, T.NumericType | T.BooleanType) for c in others)
+    if fixed:
+        return rows.groupBy("id").agg(*[F.min(c).alias(c) for c in others])
+    return (rows.groupBy("id").agg(F.min(F.struct(*others)).alias("_r"))
+            .select("id", *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 
 def english_word_count(spark: SparkSession, base: str) -> DataFrame:
