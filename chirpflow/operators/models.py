@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import (IDF, CountVectorizerModel, HashingTF, StopWordsRemover,
-                                StringIndexer, Tokenizer)
+                                StringIndexer, Tokenizer, VarianceThresholdSelector)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +61,12 @@ def tfidf_pipeline(classifier: str = "logistic", min_doc_freq: int = MIN_DOC_FRE
     if classifier == "logistic":
         clf = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
     elif classifier == "forest":
-        clf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50,
+        # Buckets zeroed by the IDF's minimum document frequency are constant;
+        # a tree never splits on them, so they are dropped before the forest
+        # bins its features (65,536 otherwise).
+        stages.append(VarianceThresholdSelector(featuresCol="features", outputCol="_selected",
+                                                varianceThreshold=0.0))
+        clf = RandomForestClassifier(featuresCol="_selected", labelCol="label", numTrees=50,
                                      maxDepth=8, seed=seed)
     elif classifier == "bayes":
         clf = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial")
