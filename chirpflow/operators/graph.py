@@ -73,15 +73,19 @@ def simple_edges(messages: DataFrame) -> DataFrame:
 
 
 def connected_components(messages: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node_id, component_id, size): weakly connected components, labelled
-    by their smallest node id.
+    """Weakly connected components of the mention graph."""
+    return components(mention_nodes(messages).select("node_id"), simple_edges(messages), max_rounds)
+
+
+def components(nodes: DataFrame, e: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(node_id, component_id, size): connected components of ``nodes``
+    (node_id) under undirected edges ``e`` (src, dst), each labelled by its
+    smallest node id.
 
     Min-label propagation over the undirected edge list: each round every
     node takes the smallest label among itself and its neighbours, until no
     label changes. Rounds are bounded by the graph's diameter.
     """
-    nodes = mention_nodes(messages).select("node_id")
-    e = simple_edges(messages)
     undirected = (e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                   .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
                   .distinct().checkpoint())

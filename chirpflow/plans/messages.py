@@ -184,7 +184,7 @@ def mention_pagerank(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL
-# DuckDB fragments composed into the reference queries below.
+# DuckDB fragments composed into the SQL statements below.
 _WORDS = r"regexp_extract_all(lower({t}), '[\p{{L}}\p{{N}}_]+')"
 _MASKED = ("replace(regexp_replace(regexp_replace({t}, '@[a-zA-Z0-9_]*', "
            "'pseudotwitterreplacement', 'g'), 'http(s)?://[a-zA-Z0-9./\\-]*', "

@@ -337,6 +337,33 @@ FROM members m LEFT JOIN l ON l.user_id = m.id
 """
 
 
+def follow_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected components of the follow graph, direction ignored: every
+    member and every account named in a follow edge, labelled by the
+    smallest id of its component, with the component's size."""
+    from chirpflow.operators.graph import components
+
+    edges = social.follow_edges(_t(spark, base, "followers"), self_edges=False).select(
+        F.col("follower_id").alias("src"), F.col("followed_id").alias("dst"))
+    nodes = (_t(spark, base, "members").select(F.col("id").alias("node_id"))
+             .unionByName(edges.select(F.col("src").alias("node_id")))
+             .unionByName(edges.select(F.col("dst").alias("node_id")))
+             .where(F.col("node_id").isNotNull()).distinct())
+    return components(nodes, edges)
+
+
+def hourly_active_members(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct members who posted or asked to follow or unfollow someone,
+    per UTC hour."""
+    acts = (_t(spark, base, "posts").select(F.col("user_id").alias("id"), F.col("timestamp").alias("ts"))
+            .unionByName(_t(spark, base, "follow_actions").select(
+                F.col("follower_id").alias("id"), F.col("acted_at").alias("ts")))
+            .where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+            .join(_t(spark, base, "members").select("id"), "id", "left_semi"))
+    per_hour = acts.select(F.date_trunc("hour", "ts").alias("hour"), "id").distinct()
+    return per_hour.groupBy("hour").agg(F.count(F.lit(1)).alias("active"))
+
+
 def tag_post_languages(spark: SparkSession, base: str) -> DataFrame:
     """Guess languages of posts stored without one; the tags are written
     back as a new posts version."""
@@ -373,3 +400,11 @@ SELECT request_id, (SELECT max(id) FROM members) + row_number() OVER (ORDER BY s
        username, email, submitted_at AS last_seen
 FROM a
 """
+
+HOURLY_ACTIVE_MEMBERS_SQL = """
+WITH a AS (SELECT user_id AS id, timestamp AS ts FROM posts
+           UNION ALL SELECT follower_id, acted_at FROM follow_actions)
+SELECT date_trunc('hour', ts) AS hour, count(DISTINCT id)::BIGINT AS active
+FROM a WHERE id IS NOT NULL AND ts IS NOT NULL AND id IN (SELECT id FROM members)
+GROUP BY 1
+"""

@@ -61,7 +61,7 @@ def assert_same(df, base: str, sql: str, digits: int = 9, allow_empty: bool = Fa
     got = rows_of_spark(df, digits)
     want = rows_of_sql(base, sql, digits)
     if not allow_empty:
-        assert sum(want.values()) > 0, "reference result is empty"
+        assert sum(want.values()) > 0, "SQL result is empty"
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

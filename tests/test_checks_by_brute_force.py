@@ -13,7 +13,7 @@ from chirpflow.operators import language, models, pages
 from chirpflow.plans import corpus, labelled, messages, social
 from chirpflow.session import new_run_dir
 from chirpflow.sources.tables import read_messages, read_table
-from tests.oracle import duck
+from tests.sqlcheck import duck
 
 
 def _mention_graph(base):
@@ -216,3 +216,29 @@ def test_page_extraction_on_made_up_pages(spark):
     assert codes == [(2, 0, "U+1F600"), (2, 3, "U+1F601")]
     vals = [(r.page_id, r.value) for r in pages.element_values(pg).collect()]
     assert vals == [(3, "2,813.18")]
+
+
+def test_follow_components_match_union_find(spark, mid_dir):
+    con = duck(mid_dir)
+    edges = con.execute("""SELECT DISTINCT follower_id, followed_id FROM followers
+                           WHERE follower_id IS NOT NULL AND followed_id IS NOT NULL
+                             AND follower_id <> followed_id""").fetchall()
+    nodes = {r[0] for r in con.execute("SELECT id FROM members WHERE id IS NOT NULL").fetchall()}
+    nodes |= {a for a, _ in edges} | {b for _, b in edges}
+    parent = {v: v for v in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = defaultdict(list)
+    for v in nodes:
+        groups[find(v)].append(v)
+    want = {v: (min(groups[find(v)]), len(groups[find(v)])) for v in nodes}
+    got = {r.node_id: (r.component_id, r.size) for r in social.follow_graph_components(spark, mid_dir).collect()}
+    assert got == want

@@ -4,7 +4,7 @@ import pytest
 
 from chirpflow.plans import corpus as c
 from chirpflow.plans import relational as r
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (c.split_sentences, c.SPLIT_SENTENCES_SQL),

@@ -3,7 +3,7 @@
 import pytest
 
 from chirpflow.plans import labelled as L
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (L.class_balance, L.CLASS_BALANCE_SQL),

@@ -3,7 +3,7 @@
 import pytest
 
 from chirpflow.plans import messages as m
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 # Jobs keyed by message id keep one row per id. In the odd tables some ids
 # repeat with different content, so there only key uniqueness and the id

@@ -3,7 +3,7 @@
 import pytest
 
 from chirpflow.plans import social as s
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (s.follow_counts, s.FOLLOW_COUNTS_SQL),
@@ -27,6 +27,7 @@ CASES = [
     (s.apply_follow_actions, s.APPLY_FOLLOW_ACTIONS_SQL),
     (s.edit_profiles, s.EDIT_PROFILES_SQL),
     (s.register_members, s.REGISTER_MEMBERS_SQL),
+    (s.hourly_active_members, s.HOURLY_ACTIVE_MEMBERS_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from chirpflow.plans import streams as S
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (S.decode_payloads, S.DECODE_PAYLOADS_SQL),

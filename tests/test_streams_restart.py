@@ -18,7 +18,7 @@ from chirpflow.plans import streams as S
 from chirpflow.sources.tables import read_payloads, read_table
 from chirpflow.streaming import jobs
 from chirpflow.streaming.sources import payload_files
-from tests.oracle import rows_of_spark, rows_of_sql
+from tests.sqlcheck import rows_of_spark, rows_of_sql
 
 PARTS = 6
 
