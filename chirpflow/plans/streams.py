@@ -105,8 +105,12 @@ def stream_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_capture(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(jobs.start_capture, spark, "stream_capture", _stream(spark, base),
-               list(CAPTURE_SUBJECTS), CAPTURE_LIMIT)
+    """The first messages mentioning a tracked subject, archived as JSON
+    Lines; the stream stops once the limit is reached."""
+    run = new_run_dir(spark, "stream_capture")
+    out = f"{run}/out"
+    jobs.capture_until_full(_stream(spark, base), list(CAPTURE_SUBJECTS), CAPTURE_LIMIT, out,
+                            f"{run}/checkpoint")
     return jobs.read_capture(spark, out).select("partition", "offset", "id", "screen_name", "text",
                                                 "created_at")
 

@@ -186,9 +186,14 @@ def start_republish(payloads: DataFrame, out: str, checkpoint: str,
 
 # ----------------------------------------------------------------- preview
 def start_preview(payloads: DataFrame, out: str, checkpoint: str, rows: int = 10,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, console: bool = False) -> StreamingQuery:
     """The first ``rows`` raw payloads of each micro-batch, kept per batch
-    for inspection (``format('console')`` prints them instead)."""
+    for inspection, or printed on the console when ``console`` is set."""
+    if console:
+        return (payloads.writeStream.format("console").option("numRows", rows)
+                .option("truncate", "false").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.write_batch(df.orderBy("partition", "offset").limit(rows), out, batch_id)
     return _start(payloads, checkpoint, batch, trigger)
@@ -204,13 +209,7 @@ def start_capture(payloads: DataFrame, subjects: list[str], limit: int, out: str
     wanted = sorted({s.lower() for s in subjects})
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        done = 0
-        try:
-            done = (spark.read.json(out).where(F.col("batch_id") < batch_id).count())
-        except Exception:
-            done = 0
-        remaining = limit - done
+        remaining = limit - archived_before(df.sparkSession, out, batch_id)
         if remaining <= 0:
             return
         rows = decoded(df).where("ok")
@@ -223,6 +222,30 @@ def start_capture(payloads: DataFrame, subjects: list[str], limit: int, out: str
     return _start(payloads, checkpoint, batch, trigger)
 
 
+def archived_before(spark: SparkSession, out: str, batch_id: int) -> int:
+    """Captures written by batches before ``batch_id`` (a replayed batch
+    does not count its own earlier attempt)."""
+    if not sinks.exists(spark, out):
+        return 0
+    return read_capture(spark, out).where(F.col("batch_id") < batch_id).count()
+
+
+def capture_until_full(payloads: DataFrame, subjects: list[str], limit: int, out: str,
+                       checkpoint: str, trigger: dict | None = None, poll_seconds: float = 1.0) -> None:
+    """Run the capture until ``limit`` messages are archived, then stop the
+    stream (or until the source is exhausted under an availableNow
+    trigger)."""
+    query = start_capture(payloads, subjects, limit, out, checkpoint, trigger)
+    spark = payloads.sparkSession
+    while query.isActive:
+        if archived_before(spark, out, 1 << 62) >= limit:
+            query.stop()
+            break
+        query.awaitTermination(poll_seconds)
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def read_capture(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(
         "partition int, offset long, sent_at timestamp, id long, screen_name string, text string, "

@@ -120,3 +120,14 @@ def test_dedupe_stream_emits_each_id_once(spark, mid_dir, chunks):
     ids = [r.id for r in got.select("id").collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.id for r in S.dedupe_payloads(spark, mid_dir).select("id").collect()}
+
+
+def test_capture_stops_a_running_stream_at_the_limit(spark, mid_dir, chunks):
+    run = tempfile.mkdtemp(prefix="capture-")
+    src = f"{run}/src"
+    os.makedirs(src)
+    _arrive(src, chunks, 0)
+    jobs.capture_until_full(payload_files(spark, src, max_files_per_trigger=1), ["love"], 5,
+                            f"{run}/out", f"{run}/ckpt", trigger={"processingTime": "1 second"},
+                            poll_seconds=0.5)
+    assert jobs.read_capture(spark, f"{run}/out").count() == 5
