@@ -81,12 +81,12 @@ def stream_score_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
     out = _run(jobs.start_mention_counts, spark, "stream_mention_counts", _stream(spark, base))
-    return jobs.read_snapshot(spark, out)
+    return jobs.read_mention_counts(spark, out)
 
 
 def stream_active_authors(spark: SparkSession, base: str) -> DataFrame:
     out = _run(jobs.start_active_authors, spark, "stream_active_authors", _stream(spark, base))
-    return jobs.read_snapshot(spark, out)
+    return jobs.read_active_authors(spark, out)
 
 
 def ingest_payload_stream(spark: SparkSession, base: str) -> DataFrame:

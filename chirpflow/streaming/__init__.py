@@ -7,7 +7,8 @@ that a restart after a failure neither loses nor repeats rows:
 
 * per-batch outputs go to ``batch_id=<n>`` folders written with overwrite,
   so a replayed batch replaces its own earlier attempt;
-* keyed results are upserted into a versioned snapshot: version ``n`` is
-  built from version ``n - 1`` and batch ``n`` only, so it is also safe to
-  replay.
+* keyed results are kept as per-batch deltas plus a version compacted
+  every few batches from the previous version and the deltas since, so
+  compaction is also safe to replay; readers merge the latest version with
+  the newer deltas.
 """

@@ -19,6 +19,7 @@ from chirpflow.operators.sentiment import with_margin, with_message_tokens
 from chirpflow.streaming import sinks
 
 ENGLISH = "en"
+MENTION_KEYS = ["window_start", "user_id"]
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------- sentiment counts
 def start_sentiment_counts(payloads: DataFrame, word_list: DataFrame, weights: DataFrame, out: str,
                            checkpoint: str, window: str = "10 seconds",
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Scored English messages counted per window, upserted by window key
-    into a versioned count table; undecodable payloads are quarantined."""
+                           trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Scored English messages counted per window and upserted by window key
+    (counts added, replay-safe); undecodable payloads are quarantined."""
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = decoded(df).persist()
         sinks.write_batch(rows.where(~F.col("ok")).select("partition", "offset", "sent_at", "value"),
@@ -74,14 +75,14 @@ def start_sentiment_counts(payloads: DataFrame, word_list: DataFrame, weights: D
         counts = (scored.groupBy(F.window("sent_at", window).start.alias("window_start"))
                   .agg(F.count_if(F.col("prediction") == 0).alias("neg"),
                        F.count_if(F.col("prediction") == 1).alias("pos")))
-        sinks.upsert_version(counts, f"{out}/counts", batch_id, ["window_start"],
-                             merge=sinks.add_counts(["window_start"], ["neg", "pos"]))
+        sinks.upsert_batch(counts, f"{out}/counts", batch_id, ["window_start"], counts=["neg", "pos"],
+                           compact_every=compact_every)
         rows.unpersist()
     return _start(payloads, checkpoint, batch, trigger)
 
 
 def read_sentiment_counts(spark: SparkSession, out: str) -> DataFrame:
-    counts = sinks.read_latest_version(spark, f"{out}/counts")
+    counts = sinks.read_keyed(spark, f"{out}/counts", ["window_start"], counts=["neg", "pos"])
     return counts.select("window_start", row_key("window_start").alias("row_key"), "neg", "pos")
 
 
@@ -108,9 +109,10 @@ def read_score_messages(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------- windowed totals
 def start_mention_counts(payloads: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                         watermark: str = "3 hours", trigger: dict | None = None) -> StreamingQuery:
+                         watermark: str = "3 hours", trigger: dict | None = None,
+                         compact_every: int = 20) -> StreamingQuery:
     """Mentions per mentioned user per window, as an update-mode streaming
-    aggregate; changed totals are upserted into a versioned table. The
+    aggregate; changed totals are upserted by key (replay-safe). The
     watermark bounds the state; it exceeds the longest expected delay."""
     rows = decoded(payloads).where("ok")
     counts = (rows.withWatermark("sent_at", watermark)
@@ -120,14 +122,14 @@ def start_mention_counts(payloads: DataFrame, out: str, checkpoint: str, window:
               .select(F.col("w.start").alias("window_start"), "user_id", "n"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.upsert_version(df, out, batch_id, ["window_start", "user_id"])
+        sinks.upsert_batch(df, out, batch_id, MENTION_KEYS, compact_every=compact_every)
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(batch).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_active_authors(payloads: DataFrame, out: str, checkpoint: str, window: str = "10 minutes",
                          watermark: str = "3 hours", rsd: float = 0.01,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Approximate distinct authors per window (HyperLogLog++ state)."""
     rows = decoded(payloads).where("ok")
     counts = (rows.withWatermark("sent_at", watermark)
@@ -136,13 +138,17 @@ def start_active_authors(payloads: DataFrame, out: str, checkpoint: str, window:
               .select(F.col("w.start").alias("window_start"), "authors"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.upsert_version(df, out, batch_id, ["window_start"])
+        sinks.upsert_batch(df, out, batch_id, ["window_start"], compact_every=compact_every)
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(batch).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_latest_version(spark, out)
+def read_mention_counts(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_keyed(spark, out, MENTION_KEYS)
+
+
+def read_active_authors(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_keyed(spark, out, ["window_start"])
 
 
 # ------------------------------------------------------------------ ingest

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,40 +54,51 @@ def latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str
     return None if best is None else _version_path(root, best)
 
 
-def upsert_version(batch: DataFrame, root: str, batch_id: int, keys: Sequence[str],
-                   merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> str:
-    """Write version ``batch_id`` of a keyed snapshot: the latest earlier
-    version with this batch's rows upserted by ``keys``.
-
-    Without ``merge``, a batch row replaces the stored row of its key
-    (update-mode totals). With ``merge``, ``merge(previous, batch)`` builds
-    the new snapshot (e.g. adding per-batch counts).
+def _merge(base: DataFrame | None, deltas: DataFrame, keys: Sequence[str],
+           counts: Sequence[str] | None) -> DataFrame:
+    """Fold ordered deltas (with batch_id) onto a base snapshot: added up
+    per key when ``counts`` names the count columns, else the row from
+    the latest batch wins per key."""
+    cols = [c for c in deltas.columns if c != "batch_id"]
+    rows = deltas if base is None else base.withColumn("batch_id", F.lit(-1)).unionByName(deltas)
+    if counts:
+        return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    others = [c for c in cols if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def read_keyed(spark: SparkSession, root: str, keys: Sequence[str],
+               counts: Sequence[str] | None = None, upto: int | None = None,
+               base_before: int | None = None) -> DataFrame:
+    """A keyed table kept as versions plus per-batch deltas: the latest
+    complete version (before batch ``base_before``, default any up to
+    ``upto``) merged with the deltas written after it, up to batch ``upto``."""
+    upto = (1 << 62) if upto is None else upto
+    base_before = upto + 1 if base_before is None else base_before
+    base_path = latest_version_before(spark, f"{root}/versions", base_before)
+    base = spark.read.parquet(base_path) if base_path else None
+    since = int(base_path.rsplit("=", 1)[1]) if base_path else -1
+    deltas = spark.read.parquet(f"{root}/deltas").where(
+        (F.col("batch_id") > since) & (F.col("batch_id") <= upto))
+    return _merge(base, deltas, keys, counts)
+
+
+def upsert_batch(batch: DataFrame, root: str, batch_id: int, keys: Sequence[str],
+                 counts: Sequence[str] | None = None, compact_every: int = 20) -> None:
+    """Upsert one micro-batch into a keyed table at ``root``.
+
+    The batch is written as its own delta (replacing any earlier attempt of
+    the same batch), so a replay never applies it twice. Every
+    ``compact_every`` batches the deltas since the last version are folded
+    into a new version; that version is built only from the previous
+    version and those deltas, so it too can be recomputed after a failure.
+    Writes per batch stay proportional to the batch, not to the table.
     """
-    spark = batch.sparkSession
-    prev_path = latest_version_before(spark, root, batch_id)
-    if prev_path is None:
-        snapshot = batch
-    else:
-        prev = spark.read.parquet(prev_path)
-        if merge is None:
-            snapshot = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        else:
-            snapshot = merge(prev, batch)
-    path = _version_path(root, batch_id)
-    snapshot.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    path = latest_version_before(spark, root, 1 << 62)
-    if path is None:
-        raise FileNotFoundError(f"no snapshot under {root}")
-    return spark.read.parquet(path)
-
-
-def add_counts(keys: Sequence[str], counts: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge that adds per-batch counts into the stored totals."""
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        return (prev.unionByName(batch).groupBy(*keys)
-                .agg(*[F.sum(c).cast("long").alias(c) for c in counts]))
-    return merge
+    write_batch(batch, f"{root}/deltas", batch_id)
+    if batch_id % compact_every == 0:
+        spark = batch.sparkSession
+        # Built from versions strictly before this batch, never from a
+        # version this batch may have written before a replay.
+        snapshot = read_keyed(spark, root, keys, counts, upto=batch_id, base_before=batch_id)
+        snapshot.write.mode("overwrite").parquet(_version_path(f"{root}/versions", batch_id))

@@ -47,17 +47,17 @@ def _arrive(src, paths, first):
         os.utime(dest, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
 
 
-def _run_in_two_steps_then_replay(spark, chunks, start, *args):
+def _run_in_two_steps_then_replay(spark, chunks, start, *args, **kwargs):
     run = tempfile.mkdtemp(prefix="stream-run-")
     src, out, ckpt = f"{run}/src", f"{run}/out", f"{run}/ckpt"
     os.makedirs(src)
     trig = {"availableNow": True}
     _arrive(src, chunks[: PARTS // 2], 0)
     start(payload_files(spark, src, max_files_per_trigger=1), *args, out=out, checkpoint=ckpt,
-          trigger=trig).awaitTermination()
+          trigger=trig, **kwargs).awaitTermination()
     _arrive(src, chunks[PARTS // 2:], PARTS // 2)
     start(payload_files(spark, src, max_files_per_trigger=1), *args, out=out, checkpoint=ckpt,
-          trigger=trig).awaitTermination()
+          trigger=trig, **kwargs).awaitTermination()
     commits = sorted(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     last = commits[-1]
     os.remove(last)
@@ -65,7 +65,7 @@ def _run_in_two_steps_then_replay(spark, chunks, start, *args):
     if os.path.exists(crc):
         os.remove(crc)
     start(payload_files(spark, src, max_files_per_trigger=1), *args, out=out, checkpoint=ckpt,
-          trigger=trig).awaitTermination()
+          trigger=trig, **kwargs).awaitTermination()
     return out
 
 
@@ -74,10 +74,12 @@ def test_word_count_restart(spark, mid_dir, chunks):
     assert rows_of_spark(jobs.read_word_count(spark, out)) == rows_of_sql(mid_dir, S.STREAM_WORD_COUNT_SQL)
 
 
-def test_sentiment_counts_restart(spark, mid_dir, chunks):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_sentiment_counts_restart(spark, mid_dir, chunks, compact_every):
     out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_sentiment_counts,
                                         read_table(spark, mid_dir, "word_list"),
-                                        read_table(spark, mid_dir, "term_weights"))
+                                        read_table(spark, mid_dir, "term_weights"),
+                                        compact_every=compact_every)
     assert rows_of_spark(jobs.read_sentiment_counts(spark, out)) == \
         rows_of_sql(mid_dir, S.STREAM_SENTIMENT_COUNTS_SQL)
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
@@ -99,9 +101,11 @@ def test_ingest_restart(spark, mid_dir, chunks):
     assert rows_of_spark(got) == rows_of_sql(mid_dir, S.INGEST_PAYLOAD_STREAM_SQL)
 
 
-def test_mention_counts_restart(spark, mid_dir, chunks):
-    out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_mention_counts)
-    assert rows_of_spark(jobs.read_snapshot(spark, out)) == \
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_mention_counts_restart(spark, mid_dir, chunks, compact_every):
+    out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_mention_counts,
+                                        compact_every=compact_every)
+    assert rows_of_spark(jobs.read_mention_counts(spark, out)) == \
         rows_of_sql(mid_dir, S.STREAM_MENTION_COUNTS_SQL)
 
 
