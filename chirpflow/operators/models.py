@@ -95,8 +95,10 @@ def split_quality(scored: DataFrame, part: str = "part") -> DataFrame:
 
 def fit_and_report(rows: DataFrame, classifier: str, model_path: str,
                    min_doc_freq: int = MIN_DOC_FREQ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the train part, save the model, report every part."""
+    """Fit on the train part, save the model, reload it, and report every
+    part as scored by the reloaded model."""
     train = rows.where(F.col("part") == "train")
     model = tfidf_pipeline(classifier, min_doc_freq).fit(train)
     model.write().overwrite().save(model_path)
-    return model, split_quality(model.transform(rows))
+    reloaded = PipelineModel.load(model_path)
+    return reloaded, split_quality(reloaded.transform(rows))

@@ -14,11 +14,12 @@ from chirpflow.operators.evaluation import roc_auc
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
 from chirpflow.operators.vocabulary import feature_vocabulary as build_vocabulary
 from chirpflow.session import new_run_dir
-from chirpflow.sources.tables import table_path, read_table
+from chirpflow.sources.tables import LABELLED_SCHEMA, read_table, table_path
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, "labelled_tweets"))
+    """The labelled corpus under its declared six-column schema."""
+    return spark.read.schema(LABELLED_SCHEMA).parquet(table_path(base, "labelled_tweets"))
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +92,8 @@ def _training_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def train_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
     """Count-vector logistic model over the feature vocabulary, stored as
-    a (term, idx, weight) table and read back."""
+    a (term, idx, weight) table with intercept 0, then reloaded; the
+    reloaded table scores the training rows (see ``score_with_table``)."""
     vocab = build_vocabulary(read_table(spark, base, "word_list")).checkpoint()
     rows = (_labelled(spark, base).withColumn("label", models.binary_label())
             .withColumn("_row", F.monotonically_increasing_id()))
@@ -102,6 +104,16 @@ def train_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def score_with_table(spark: SparkSession, base: str, model: DataFrame) -> DataFrame:
+    """(label, margin, prediction) of every labelled row under a stored
+    (term, idx, weight) model with intercept 0."""
+    rows = (_labelled(spark, base).withColumn("label", models.binary_label())
+            .withColumn("_row", F.monotonically_increasing_id()))
+    toks = with_message_tokens(rows, "text", model.select("term"), ["_row"])
+    return with_margin(toks, "tokens", model.select("term", "weight"), ["_row"]).select(
+        "label", "margin", "prediction")
+
+
 def _train(spark: SparkSession, base: str, classifier: str) -> DataFrame:
     rows = _training_rows(spark, base).checkpoint()
     _, report = models.fit_and_report(rows, classifier, new_run_dir(spark, f"{classifier}_model"))

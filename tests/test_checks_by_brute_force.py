@@ -147,11 +147,16 @@ def test_word_vectors_cover_vocabulary_and_neighbours(spark, mid_dir):
 
 
 def test_count_model_scores_and_reloads(spark, mid_dir):
+    from chirpflow.operators.evaluation import roc_auc
     table = labelled.train_sentiment_counts(spark, mid_dir)
     weights = {r.term: r.weight for r in table.collect()}
     assert all(math.isfinite(w) for w in weights.values())
-    vocab = {r.term for r in labelled.feature_vocabulary(spark, mid_dir).collect()}
-    assert set(weights) == vocab
+    vocab = {r.term: r.idx for r in labelled.feature_vocabulary(spark, mid_dir).collect()}
+    assert {r.term: r.idx for r in table.collect()} == vocab
+    scored = labelled.score_with_table(spark, mid_dir, table)
+    assert roc_auc(scored, "margin", "label") >= 0.70
+    again = labelled.score_with_table(spark, mid_dir, spark.createDataFrame(table.collect(), table.schema))
+    assert scored.exceptAll(again).count() == 0
 
 
 def test_tfidf_pipeline_reload_predicts_the_same(spark, mid_dir):
