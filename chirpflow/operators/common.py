@@ -130,3 +130,37 @@ def row_number_in_groups(df: DataFrame, group: list[str], order: list,
     joined = ordered.join(per_part.select(*cols), ["_pid", *group])
     return (joined.withColumn(out, F.col("_before") + F.col("_pos") - F.col("_first") + 1)
             .drop("_pid", "_pos", "_before", "_first"))
+
+
+# Rows per bucket when a group's ordered list is built in two stages.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def ordered_lists(df: DataFrame, group: list[str], order: str, items: str, out: str,
+                  rows_per_bucket: int | None = None) -> DataFrame:
+    """Per group, the concatenation of the ``items`` arrays of its rows in
+    ``order`` (a numeric column; equal values keep a stable order by items).
+
+    A group with a third of all rows would be sorted in one task by a
+    plain ``collect_list``. Instead rows are first sorted within (group,
+    bucket), where buckets are equal-width ranges of ``order`` sized to
+    about ``rows_per_bucket`` rows each, so a hot group is spread over many
+    tasks; the second stage only concatenates each group's already-sorted
+    pieces in bucket order.
+    """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    buckets = max(1, min(MAX_BUCKETS, -(-(stats["n"] or 0) // rows_per_bucket)))
+    entry = F.struct(F.col(order).alias("o"), F.col(items).alias("v"))
+    if buckets == 1 or stats["lo"] is None or stats["lo"] == stats["hi"]:
+        return df.groupBy(*group).agg(
+            F.flatten(F.transform(F.array_sort(F.collect_list(entry)), lambda s: s["v"])).alias(out))
+    bucket = F.width_bucket(F.col(order), F.lit(stats["lo"]), F.lit(stats["hi"] + 1), F.lit(buckets))
+    pieces = (df.withColumn("_bucket", bucket).groupBy(*group, "_bucket")
+              .agg(F.flatten(F.transform(F.array_sort(F.collect_list(entry)), lambda s: s["v"]))
+                   .alias("_piece")))
+    return pieces.groupBy(*group).agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_bucket", "_piece"))),
+                              lambda s: s["_piece"])).alias(out))

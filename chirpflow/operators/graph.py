@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.operators.common import MAX_BROADCAST_ROWS, row_count_at_most
+from chirpflow.operators.common import MAX_BROADCAST_ROWS, ordered_lists, row_count_at_most
 
 
 def mention_edges(messages: DataFrame) -> DataFrame:
@@ -27,20 +27,16 @@ def mention_adjacency(messages: DataFrame) -> DataFrame:
     """(author_id, mentioned): every author's mentioned ids concatenated in
     message-id order, each message's list in its own order; [] if none.
 
-    The per-message lists are gathered per author, then sorted by message
-    id. This yields one array per author by definition, so an author's
-    whole list lands in one task; for very active authors use
-    ``mention_edges``, which stays a distributed edge table.
+    The lists are gathered with ``ordered_lists``, which sorts a prolific
+    author's messages in many tasks before joining the sorted pieces; the
+    result is still one array per author by definition, so for very active
+    authors ``mention_edges`` is the fully distributed form.
     """
-    per_message = messages.select(
-        F.col("user.id").alias("author_id"),
-        F.struct(F.col("id").alias("mid"),
-                 F.coalesce(F.col("entities.user_mentions.id"),
-                            F.array().cast("array<bigint>")).alias("ids")).alias("m"))
-    return (per_message.where(F.col("author_id").isNotNull())
-            .groupBy("author_id")
-            .agg(F.flatten(F.transform(F.array_sort(F.collect_list("m")),
-                                       lambda s: s["ids"])).alias("mentioned")))
+    per_message = (messages.select(
+        F.col("user.id").alias("author_id"), F.col("id").alias("mid"),
+        F.coalesce(F.col("entities.user_mentions.id"), F.array().cast("array<bigint>")).alias("ids"))
+        .where(F.col("author_id").isNotNull()))
+    return ordered_lists(per_message, ["author_id"], "mid", "ids", "mentioned")
 
 
 def _authors(messages: DataFrame) -> DataFrame:

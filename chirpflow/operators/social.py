@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chirpflow.operators.common import broadcast_if_small, row_number_in_groups
+from chirpflow.operators.common import broadcast_if_small, ordered_lists, row_number_in_groups
 
 PAGE_SIZE = 25
 
@@ -184,14 +184,20 @@ def last_activity(members: DataFrame, posts: DataFrame, follow_actions: DataFram
 
 
 def concat_daily_posts(posts: DataFrame) -> DataFrame:
-    """Per author and UTC day, bodies joined by spaces in time order."""
-    dated = _dated_posts(posts).withColumn("day", F.to_date("timestamp"))
-    return (dated.groupBy("user_id", "day")
-            .agg(F.array_sort(F.collect_list(F.struct("timestamp", "id", "body"))).alias("_p"),
-                 F.count(F.lit(1)).alias("n_posts"))
-            .select("user_id", "day",
-                    F.array_join(F.transform("_p", lambda s: s["body"]), " ").alias("text"),
-                    "n_posts"))
+    """Per author and UTC day, bodies joined by spaces in time order (then
+    id); null bodies are skipped, empty ones kept.
+
+    Bodies are gathered with ``ordered_lists`` on a numeric time-then-id
+    key, so a prolific author's day is sorted in many tasks first."""
+    dated = (_dated_posts(posts).withColumn("day", F.to_date("timestamp"))
+             .withColumn("_o", F.unix_micros("timestamp").cast("decimal(38,0)") * F.lit(1 << 62)
+                         + F.col("id").cast("decimal(38,0)"))
+             .withColumn("_b", F.when(F.col("body").isNotNull(), F.array("body"))
+                         .otherwise(F.array().cast("array<string>"))))
+    counts = dated.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n_posts"))
+    lists = ordered_lists(dated, ["user_id", "day"], "_o", "_b", "_bodies")
+    return (lists.join(counts, ["user_id", "day"])
+            .select("user_id", "day", F.array_join("_bodies", " ").alias("text"), "n_posts"))
 
 
 def post_word_cells(posts: DataFrame, family: str = "words") -> DataFrame:

@@ -156,3 +156,22 @@ def test_one_hot_long_form_path_matches(spark, monkeypatch):
     large = sorted(embeddings.one_hot_context(files).collect())
     assert small == large and len(small) == 3
     assert small[0].centre_idx == 3 and small[0].vocab_size == 9
+
+
+def test_two_stage_ordered_lists_match_one_stage(spark, mid_dir, monkeypatch):
+    from chirpflow.operators import common
+    from chirpflow.plans import social as social_plans
+    from chirpflow.sources.tables import read_messages
+
+    rows = spark.createDataFrame(
+        [(1, 5, ["e"]), (1, 1, ["a", "b"]), (1, 3, []), (1, 3, ["c"]), (2, 9, ["z"]), (1, 4, ["d"])],
+        "g long, o long, v array<string>")
+    one = {r.g: r.out for r in common.ordered_lists(rows, ["g"], "o", "v", "out").collect()}
+    two = {r.g: r.out for r in common.ordered_lists(rows, ["g"], "o", "v", "out", 1).collect()}
+    assert one == two == {1: ["a", "b", "c", "d", "e"], 2: ["z"]}
+    msgs = read_messages(spark, mid_dir)
+    single = sorted(tuple(r) for r in graph.mention_adjacency(msgs).collect())
+    daily = sorted(tuple(r) for r in social_plans.concat_daily_posts(spark, mid_dir).collect())
+    monkeypatch.setattr(common, "ROWS_PER_BUCKET", 50)
+    assert sorted(tuple(r) for r in graph.mention_adjacency(msgs).collect()) == single
+    assert sorted(tuple(r) for r in social_plans.concat_daily_posts(spark, mid_dir).collect()) == daily
