@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import pages
 from chirpflow.session import new_run_dir
-from chirpflow.sources.files import write_delimited, write_lines
+from chirpflow.sources.files import csv_line, write_lines
 from chirpflow.sources.tables import read_table
 
 
@@ -18,9 +18,7 @@ def html_word_tables(spark: SparkSession, base: str, table_index: int = 1) -> Da
     path = new_run_dir(spark, "word_tables")
     rows.write.parquet(path)
     out = spark.read.parquet(path)
-    width = out.agg(F.max(F.size("cells"))).first()[0] or 0
-    write_delimited(out.select(*[F.get("cells", i).alias(f"c{i}") for i in range(width)]),
-                    f"{path}-delimited")
+    write_lines(out.select(csv_line(F.col("cells")).alias("line")), f"{path}-delimited")
     return out
 
 

@@ -77,6 +77,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
      .csv(path))
 
 
+def csv_line(cells, sep: str = ";"):
+    """One delimited line from an array of cells with standard CSV quoting:
+    a cell holding the separator, a quote or a line break is quoted, inner
+    quotes doubled; a null cell is empty. Rows keep their own length."""
+    def quote(c):
+        return (F.when(c.isNull(), F.lit(""))
+                .when(c.rlike('[' + sep + '"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')),
+                                                               F.lit('"')))
+                .otherwise(c))
+    return F.array_join(F.transform(cells, quote), sep)
+
+
 def write_lines(df: DataFrame, path: str) -> None:
     """One value per line (``df`` must have a single string column)."""
     df.write.text(path)

@@ -20,6 +20,7 @@ from chirpflow.streaming import sinks
 
 ENGLISH = "en"
 MENTION_KEYS = ["window_start", "user_id"]
+WORD_KEYS = ["window_start", "word"]
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
@@ -39,24 +40,26 @@ def _start(stream: DataFrame, checkpoint: str, fn, trigger: dict | None) -> Stre
 
 # ------------------------------------------------------------- word count
 def start_word_count(payloads: DataFrame, out: str, checkpoint: str, window: str = "1 second",
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Per-trigger word counts by window, each trigger in its own folder.
+                     trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Per-trigger word counts by window, each trigger in its own folder
+    (``out/deltas/batch_id=<n>``).
 
     Each trigger counts only its own rows, so no state is kept and no late
-    row is dropped; ``read_word_count`` adds the triggers' counts up.
+    row is dropped; every ``compact_every`` triggers the counts so far are
+    added up into a version, and ``read_word_count`` adds the newer
+    triggers' counts to it.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = english(decoded(df))
         counts = (rows.select(F.window("sent_at", window).start.alias("window_start"),
                               F.explode(words("msg.text")).alias("word"))
                   .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n")))
-        sinks.write_batch(counts, out, batch_id)
+        sinks.upsert_batch(counts, out, batch_id, WORD_KEYS, counts=["n"], compact_every=compact_every)
     return _start(payloads, checkpoint, batch, trigger)
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
-    return (sinks.read_batches(spark, out, "window_start timestamp, word string, n long")
-            .groupBy("window_start", "word").agg(F.sum("n").cast("long").alias("n")))
+    return sinks.read_keyed(spark, out, WORD_KEYS, counts=["n"])
 
 
 # ------------------------------------------------------- sentiment counts

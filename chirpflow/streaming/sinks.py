@@ -96,7 +96,7 @@ def upsert_batch(batch: DataFrame, root: str, batch_id: int, keys: Sequence[str]
     Writes per batch stay proportional to the batch, not to the table.
     """
     write_batch(batch, f"{root}/deltas", batch_id)
-    if batch_id % compact_every == 0:
+    if batch_id > 0 and batch_id % compact_every == 0:
         spark = batch.sparkSession
         # Built from versions strictly before this batch, never from a
         # version this batch may have written before a replay.

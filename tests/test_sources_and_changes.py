@@ -64,3 +64,14 @@ def test_context_vectors(spark):
     v = embeddings.context_vectors(embeddings.one_hot_context(f)).first()
     assert v.centre.size == 6 and v.centre[3] == 1.0
     assert v.context.size == 24 and v.context.numNonzeros() == 4
+
+
+def test_csv_lines_quote_like_a_csv_writer(spark):
+    import csv
+    import io
+    # Made-up cells exercising separators, quotes, line breaks and nulls.
+    cells = [["a", "b;c", 'say "hi"', None, "line\nbreak", " pad "]]
+    df = spark.createDataFrame([(cells[0],)], "cells array<string>")
+    line = df.select(files.csv_line(F.col("cells"))).first()[0]
+    parsed = next(csv.reader(io.StringIO(line), delimiter=";"))
+    assert parsed == ["a", "b;c", 'say "hi"', "", "line\nbreak", " pad "]
