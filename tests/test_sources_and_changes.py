@@ -75,3 +75,10 @@ def test_csv_lines_quote_like_a_csv_writer(spark):
     line = df.select(files.csv_line(F.col("cells"))).first()[0]
     parsed = next(csv.reader(io.StringIO(line), delimiter=";"))
     assert parsed == ["a", "b;c", 'say "hi"', "", "line\nbreak", " pad "]
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from chirpflow.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/counts"
+    assert main(["messages.english_word_count", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() > 0
