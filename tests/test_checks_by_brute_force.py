@@ -247,3 +247,53 @@ def test_follow_components_match_union_find(spark, mid_dir):
     want = {v: (min(groups[find(v)]), len(groups[find(v)])) for v in nodes}
     got = {r.node_id: (r.component_id, r.size) for r in social.follow_graph_components(spark, mid_dir).collect()}
     assert got == want
+
+
+def _regex_codes(html):
+    """Independent extraction for chart pages: first table, rows after the
+    first, text of the first child of the eighth cell."""
+    import html as htmllib
+    import re
+    m = re.search(r"<table.*?>(.*?)(</table>|$)", html or "", re.S | re.I)
+    if not m:
+        return []
+    rows = re.split(r"<tr[^>]*>", m.group(1), flags=re.I)[1:]
+    out = []
+    for i, row in enumerate(rows[1:]):
+        cells = re.findall(r"<td[^>]*>(.*?)</td>", row, re.S | re.I)
+        if len(cells) < 8 or cells[7] == "":
+            continue
+        cell = cells[7]
+        if cell.startswith("<"):
+            inner = re.match(r"<(\w+)[^>]*>(.*?)</\1>", cell, re.S)
+            text = re.sub(r"<[^>]+>", "", inner.group(2)) if inner else ""
+        else:
+            text = cell.split("<", 1)[0]
+        out.append((i, htmllib.unescape(text)))
+    return out
+
+
+def test_symbol_codes_match_independent_extraction(spark, mid_dir):
+    con = duck(mid_dir)
+    pages_rows = con.execute("SELECT page_id, html FROM web_pages WHERE url LIKE '%/chart/%'").fetchall()
+    want = {(pid, i, c) for pid, h in pages_rows for i, c in _regex_codes(h)}
+    chart_ids = {pid for pid, _ in pages_rows}
+    got = {(r.page_id, r.row_no, r.code) for r in pages.html_symbol_codes(
+        read_table(spark, mid_dir, "web_pages")).collect() if r.page_id in chart_ids}
+    assert want and got == want
+
+
+def test_quote_values_match_independent_extraction(spark, mid_dir):
+    import html as htmllib
+    import re
+    con = duck(mid_dir)
+    want = set()
+    for pid, h in con.execute("SELECT page_id, html FROM web_pages").fetchall():
+        m = re.search(r'<span\b[^>]*\bdata-field="last"[^>]*>(.*?)</span>', h or "", re.S)
+        if m and m.group(1) != "":
+            inner = m.group(1)
+            child = re.match(r"<(\w+)[^>]*>(.*?)</\1>", inner, re.S) if inner.startswith("<") else None
+            text = re.sub(r"<[^>]+>", "", child.group(2)) if child else inner.split("<", 1)[0]
+            want.add((pid, htmllib.unescape(text)))
+    got = {(r.page_id, r.value) for r in pages.element_values(read_table(spark, mid_dir, "web_pages")).collect()}
+    assert want and got == want
