@@ -97,3 +97,39 @@ def with_margin(df: DataFrame, tokens: str, weights: DataFrame, keys: Sequence[s
                   .withColumn(out, F.lit(float(intercept)) + F.coalesce("_sum", F.lit(0.0)))
                   .drop("_sum"))
     return scored.withColumn("prediction", (F.col(out) > 0).cast("int"))
+
+
+class MessageScorer:
+    """Token filter and linear model resolved once, applied to many frames.
+
+    Streaming jobs score every micro-batch; building the scorer when the
+    stream starts keeps the word list and weights from being re-read and
+    re-collected on each trigger. Large tables keep the exact join path.
+    """
+
+    def __init__(self, vocabulary: DataFrame, weights: DataFrame, intercept: float = 0.0):
+        terms = collect_if_small(vocabulary.select("term").distinct(), INLINE_TERMS_MAX)
+        self._terms = None if terms is None else [r.term for r in terms]
+        self._vocabulary = vocabulary
+        w = weights.select("term", F.col("weight").cast("double").alias("weight"))
+        groups = collect_if_small(w.groupBy("weight").agg(F.collect_set("term").alias("terms")),
+                                  INLINE_WEIGHT_VALUES_MAX)
+        self._groups = None if groups is None else [
+            r for r in sorted(groups, key=lambda r: -len(r.terms)) if r.weight != 0.0]
+        self._weights = w
+        self._intercept = float(intercept)
+
+    def tokens(self, df: DataFrame, text: str, keys: Sequence[str], out: str = "tokens") -> DataFrame:
+        if self._terms is not None:
+            return df.withColumn(out, keep_terms(message_tokens(text), self._terms))
+        return with_message_tokens(df, text, self._vocabulary, keys, out)
+
+    def score(self, df: DataFrame, tokens: str, keys: Sequence[str], out: str = "margin") -> DataFrame:
+        if self._groups is not None:
+            margin = F.lit(self._intercept)
+            if self._groups:
+                weight_of = _weight_lookup(self._groups)
+                margin = F.aggregate(F.col(tokens), F.lit(self._intercept),
+                                     lambda acc, t: acc + weight_of(t))
+            return df.withColumn(out, margin).withColumn("prediction", (F.col(out) > 0).cast("int"))
+        return with_margin(df, tokens, self._weights, keys, self._intercept, out)

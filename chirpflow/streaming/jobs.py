@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpflow.functions.dates import row_key
 from chirpflow.functions.payloads import mention_ids, with_decoded
 from chirpflow.functions.text import words
-from chirpflow.operators.sentiment import with_margin, with_message_tokens
+from chirpflow.operators.sentiment import MessageScorer
 from chirpflow.streaming import sinks
 
 ENGLISH = "en"
@@ -68,13 +68,15 @@ def start_sentiment_counts(payloads: DataFrame, word_list: DataFrame, weights: D
                            trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Scored English messages counted per window and upserted by window key
     (counts added, replay-safe); undecodable payloads are quarantined."""
+    scorer = MessageScorer(word_list, weights)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = decoded(df).persist()
         sinks.write_batch(rows.where(~F.col("ok")).select("partition", "offset", "sent_at", "value"),
                           f"{out}/quarantine", batch_id)
         msgs = english(rows).select("partition", "offset", "sent_at", F.col("msg.text").alias("text"))
-        toks = with_message_tokens(msgs, "text", word_list, ["partition", "offset"])
-        scored = with_margin(toks, "tokens", weights, ["partition", "offset"])
+        toks = scorer.tokens(msgs, "text", ["partition", "offset"])
+        scored = scorer.score(toks, "tokens", ["partition", "offset"])
         counts = (scored.groupBy(F.window("sent_at", window).start.alias("window_start"))
                   .agg(F.count_if(F.col("prediction") == 0).alias("neg"),
                        F.count_if(F.col("prediction") == 1).alias("pos")))
@@ -94,11 +96,13 @@ def start_score_messages(payloads: DataFrame, word_list: DataFrame, weights: Dat
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Every English message with its class and a '<class> - <text>' line,
     appended per batch."""
+    scorer = MessageScorer(word_list, weights)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         msgs = english(decoded(df)).select("partition", "offset", F.col("msg.id").alias("id"),
                                            F.col("msg.text").alias("text"))
-        toks = with_message_tokens(msgs, "text", word_list, ["partition", "offset"])
-        scored = with_margin(toks, "tokens", weights, ["partition", "offset"])
+        toks = scorer.tokens(msgs, "text", ["partition", "offset"])
+        scored = scorer.score(toks, "tokens", ["partition", "offset"])
         sinks.write_batch(scored.select(
             "partition", "offset", "id", "prediction",
             F.concat_ws(" - ", F.col("prediction").cast("string"), F.col("text")).alias("line")),

@@ -175,3 +175,20 @@ def test_two_stage_ordered_lists_match_one_stage(spark, mid_dir, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_BUCKET", 50)
     assert sorted(tuple(r) for r in graph.mention_adjacency(msgs).collect()) == single
     assert sorted(tuple(r) for r in social_plans.concat_daily_posts(spark, mid_dir).collect()) == daily
+
+
+def test_message_scorer_paths_agree(spark, mid_dir, monkeypatch):
+    from chirpflow.operators import sentiment
+    from chirpflow.sources.tables import read_table
+    msgs = spark.read.parquet(f"{mid_dir}/tweets.parquet").select("id", "text") \
+        .dropDuplicates(["id"])
+    words, weights = read_table(spark, mid_dir, "word_list"), read_table(spark, mid_dir, "term_weights")
+
+    def run():
+        scorer = sentiment.MessageScorer(words, weights)
+        return sorted(tuple(r) for r in scorer.score(scorer.tokens(msgs, "text", ["id"]), "tokens", ["id"])
+                      .select("id", "tokens", "margin", "prediction").collect())
+    inline = run()
+    monkeypatch.setattr(sentiment, "INLINE_TERMS_MAX", 0)
+    monkeypatch.setattr(sentiment, "INLINE_WEIGHT_VALUES_MAX", 0)
+    assert run() == inline
