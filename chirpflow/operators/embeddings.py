@@ -38,15 +38,12 @@ def _positions(arr: str, lo, hi):
     return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
-def skipgram_pairs(sents: DataFrame, window: int = 2) -> DataFrame:
-    """(file_id, sentence_no, pos, centre, context) for full windows.
-
-    A word's window is the words up to ``window`` places before and after
-    it within the sentence, minus every word equal to it; only windows
-    left with exactly 2 * ``window`` words emit pairs. Windows are built
-    inside one array transform per sentence and only the kept ones are
-    exploded, so work stays linear in the sentence length.
-    """
+def context_windows(sents: DataFrame, window: int = 2) -> DataFrame:
+    """(file_id, sentence_no, pos, centre, context): every word with the
+    words up to ``window`` places before and after it inside its sentence,
+    minus every word equal to it (near sentence ends the window is
+    shorter). Windows are built by one array transform per sentence, so
+    work stays linear in the sentence length."""
     n = F.size("tokens")
 
     def window_of(p):
@@ -54,13 +51,21 @@ def skipgram_pairs(sents: DataFrame, window: int = 2) -> DataFrame:
         end = F.least(p + window, n - 1)
         centre = F.get(F.col("tokens"), p)
         ctx = F.filter(F.slice("tokens", start + 1, end - start + 1), lambda x: x != centre)
-        return F.struct(p.alias("pos"), centre.alias("centre"), ctx.alias("ctx"))
+        return F.struct(p.alias("pos"), centre.alias("centre"), ctx.alias("context"))
 
-    windows = F.filter(F.transform(_positions("tokens", F.lit(0), n - 1), window_of),
-                       lambda s: F.size(s["ctx"]) == 2 * window)
+    windows = F.transform(_positions("tokens", F.lit(0), n - 1), window_of)
     return (sents.select("file_id", "sentence_no", F.explode(windows).alias("w"))
             .select("file_id", "sentence_no", F.col("w.pos").cast("int").alias("pos"),
-                    F.col("w.centre").alias("centre"), F.explode("w.ctx").alias("context")))
+                    F.col("w.centre").alias("centre"), F.col("w.context").alias("context")))
+
+
+def skipgram_pairs(sents: DataFrame, window: int = 2) -> DataFrame:
+    """(file_id, sentence_no, pos, centre, context) for full windows: only
+    words whose context window keeps exactly 2 * ``window`` words emit
+    pairs, one per context word (repeats kept)."""
+    full = context_windows(sents, window).where(F.size("context") == 2 * window)
+    return full.select("file_id", "sentence_no", "pos", "centre",
+                       F.explode("context").alias("context"))
 
 
 def positional_context(files: DataFrame, first: int = 3) -> DataFrame:

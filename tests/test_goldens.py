@@ -192,3 +192,10 @@ def test_message_scorer_paths_agree(spark, mid_dir, monkeypatch):
     monkeypatch.setattr(sentiment, "INLINE_TERMS_MAX", 0)
     monkeypatch.setattr(sentiment, "INLINE_WEIGHT_VALUES_MAX", 0)
     assert run() == inline
+
+
+def test_context_windows_drop_words_equal_to_the_centre(spark):
+    sents = spark.createDataFrame([(1, 0, ["a", "c", "c", "d", "e"])],
+                                  "file_id long, sentence_no int, tokens array<string>")
+    got = {r.pos: r.context for r in embeddings.context_windows(sents).collect()}
+    assert got == {0: ["c", "c"], 1: ["a", "d"], 2: ["a", "d", "e"], 3: ["c", "c", "e"], 4: ["c", "d"]}
