@@ -63,6 +63,17 @@ def clean_text_column(spark: SparkSession, base: str) -> DataFrame:
     return reloaded.transform(_labelled(spark, base)).select("id", "polarity", "cleaned")
 
 
+def label_noise_report(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned texts that occur with more than one polarity in the corpus:
+    cleaned, rows, and the distinct polarities (ascending). Such rows pull
+    a classifier both ways and are candidates for relabelling."""
+    cleaned = TextCleaner(inputCol="text", outputCol="cleaned").transform(_labelled(spark, base))
+    groups = (cleaned.where(F.col("cleaned").isNotNull() & F.col("polarity").isNotNull())
+              .groupBy("cleaned").agg(F.count(F.lit(1)).alias("rows"),
+                                      F.array_sort(F.collect_set("polarity")).alias("polarities")))
+    return groups.where(F.size("polarities") > 1)
+
+
 def feature_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     return build_vocabulary(read_table(spark, base, "word_list"))
 
@@ -195,3 +206,10 @@ SELECT sum(p + n)::BIGINT AS rows,
        sum(p * (below + n / 2.0)) / (sum(p) * sum(n)) AS auc
 FROM c
 """
+
+LABEL_NOISE_REPORT_SQL = f"""
+WITH c AS ({CLEAN_TEXT_COLUMN_SQL})
+SELECT cleaned, count(*)::BIGINT AS rows, list_sort(list(DISTINCT polarity)) AS polarities
+FROM c WHERE cleaned IS NOT NULL AND polarity IS NOT NULL
+GROUP BY cleaned HAVING count(DISTINCT polarity) > 1
+"""

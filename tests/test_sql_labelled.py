@@ -9,6 +9,7 @@ CASES = [
     (L.class_balance, L.CLASS_BALANCE_SQL),
     (L.label_index, L.LABEL_INDEX_SQL),
     (L.clean_text_column, L.CLEAN_TEXT_COLUMN_SQL),
+    (L.label_noise_report, L.LABEL_NOISE_REPORT_SQL),
     (L.feature_vocabulary, L.FEATURE_VOCABULARY_SQL),
     (L.shipped_model_quality, L.SHIPPED_MODEL_QUALITY_SQL),
 ]
