@@ -14,6 +14,7 @@ from chirpflow.operators.evaluation import roc_auc
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
 from chirpflow.operators.vocabulary import feature_vocabulary as build_vocabulary
 from chirpflow.session import new_run_dir
+from chirpflow.sources.files import read_labelled_csv, write_labelled_csv
 from chirpflow.sources.tables import LABELLED_SCHEMA, read_table, table_path
 
 
@@ -48,8 +49,7 @@ def sample_labelled_rows(spark: SparkSession, base: str, p: float = 0.4) -> Data
     keyed = with_row_key(_labelled(spark, base))
     sample = sampling.bernoulli_sample(keyed, "_row_key", p).drop("_row_key")
     path = new_run_dir(spark, "labelled_sample")
-    sample.write.option("encoding", "UTF-8").option("escape", '"').csv(path)
-    from chirpflow.sources.files import read_labelled_csv
+    write_labelled_csv(sample, path, "UTF-8")
     back = read_labelled_csv(spark, path, encoding="UTF-8")
     return back.groupBy("polarity").agg(F.count(F.lit(1)).alias("n"))
 
@@ -84,13 +84,15 @@ def shipped_model_quality(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("label", F.when(F.col("polarity") == 0, 0).otherwise(1))
             .withColumn("_row", F.monotonically_increasing_id()))
     toks = with_message_tokens(rows, "text", read_table(spark, base, "word_list"), ["_row"])
-    scored = with_margin(toks, "tokens", read_table(spark, base, "term_weights"), ["_row"])
-    # Accuracy from one aggregate; the exact area from the distributed
-    # evaluator (one row of scalars results).
+    scored = with_margin(toks, "tokens", read_table(spark, base, "term_weights"), ["_row"]).select(
+        "label", "margin", "prediction").persist()
+    # Accuracy and class counts from one aggregate; the exact area from the
+    # distributed evaluator. The result is one row of scalars.
     stats = scored.agg(F.count(F.lit(1)).alias("rows"),
-                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
-                       ).first()
-    auc = roc_auc(scored, "margin", "label")
+                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                       F.count_if(F.col("label") == 1).alias("pos")).first()
+    auc = roc_auc(scored, "margin", "label", (stats["pos"], stats["rows"] - stats["pos"]))
+    scored.unpersist()
     return spark.createDataFrame([(stats["rows"], stats["accuracy"], auc)],
                                  "rows long, accuracy double, auc double")
 
