@@ -13,7 +13,7 @@ Layout:
   archives, payload topics and versioned table snapshots.
 * ``operators``  DataFrame -> DataFrame jobs grouped by domain.
 * ``plans``      named jobs of the form ``job(spark, base_dir)`` that read the
-  tables under ``base_dir`` and run the operators, plus reference SQL for
+  tables under ``base_dir`` and run the operators, plus expected-result SQL for
   the ones whose result can be stated exactly.
 * ``streaming``  Structured Streaming versions of the message-topic jobs.
 """

@@ -9,7 +9,7 @@ from chirpflow.functions.text import PLACEHOLDERS
 from chirpflow.operators.common import collect_bounded, dense_index
 
 # Spark ML's default English stop words (StopWordsRemover's "english" list),
-# in its own order, so reference SQL can use them without a JVM.
+# in its own order, so expected-result SQL can use them without a JVM.
 SPARK_ENGLISH_STOP_WORDS = tuple("""
 i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
 her hers herself it its itself they them their theirs themselves what which who whom this that

@@ -42,7 +42,7 @@ def word_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 _WORDS = r"coalesce(regexp_extract_all(lower({t}), '[\p{{L}}\p{{N}}_]+'), [])"
 _SENTS = f"""
 s AS (SELECT file_id, unnest(string_split(value, '.')) AS piece,

@@ -145,7 +145,7 @@ def train_sentiment_bayes(spark: SparkSession, base: str) -> DataFrame:
     return _train(spark, base, "bayes")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 def _sql_list(values) -> str:
     return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
 

@@ -183,7 +183,7 @@ def mention_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return graph.pagerank(read_messages(spark, base))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB fragments composed into the SQL statements below.
 _WORDS = r"regexp_extract_all(lower({t}), '[\p{{L}}\p{{N}}_]+')"
 _MASKED = ("replace(regexp_replace(regexp_replace({t}, '@[a-zA-Z0-9_]*', "

@@ -142,7 +142,7 @@ def edit_profiles(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 _EDGES = ("SELECT DISTINCT follower_id, followed_id FROM followers "
           "WHERE follower_id IS NOT NULL AND followed_id IS NOT NULL")
 

@@ -115,7 +115,7 @@ def stream_capture(spark: SparkSession, base: str) -> DataFrame:
                                                 "created_at")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 _OK = ("coalesce(CASE WHEN json_valid(value) THEN json_type(TRY_CAST(value AS JSON)) = 'OBJECT' "
        "ELSE false END, false)")
 _DECODED = f"""

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB on the same
+"""Compare a Spark result with expected-result SQL run by DuckDB on the same
 Parquet tables (registered as views under their table names)."""
 
 from __future__ import annotations

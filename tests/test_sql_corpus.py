@@ -1,4 +1,4 @@
-"""Corpus and join jobs agree with their reference SQL."""
+"""Corpus and join jobs agree with their expected-result SQL."""
 
 import pytest
 

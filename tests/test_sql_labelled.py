@@ -1,4 +1,4 @@
-"""Labelled-corpus jobs agree with their reference SQL."""
+"""Labelled-corpus jobs agree with their expected-result SQL."""
 
 import pytest
 

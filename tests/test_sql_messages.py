@@ -1,4 +1,4 @@
-"""Message-archive jobs agree with their reference SQL."""
+"""Message-archive jobs agree with their expected-result SQL."""
 
 import pytest
 

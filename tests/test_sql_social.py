@@ -1,4 +1,4 @@
-"""App-table jobs agree with their reference SQL, on regular and odd rows."""
+"""App-table jobs agree with their expected-result SQL, on regular and odd rows."""
 
 import pytest
 

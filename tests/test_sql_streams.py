@@ -1,4 +1,4 @@
-"""Topic jobs (batch and streaming) agree with their reference SQL."""
+"""Topic jobs (batch and streaming) agree with their expected-result SQL."""
 
 import json
 
