@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from chirpflow.operators.common import MAX_BROADCAST_ROWS, ordered_lists, row_count_at_most
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def mention_edges(messages: DataFrame) -> DataFrame:
     """Edge table (src, dst, message_id, pos): one row per mention, in
     message order; repeats and self-mentions kept."""
@@ -82,9 +86,13 @@ def components(nodes: DataFrame, e: DataFrame, max_rounds: int = 100) -> DataFra
     node takes the smallest label among itself and its neighbours, until no
     label changes. Rounds are bounded by the graph's diameter.
     """
+    # Edges are hash-partitioned by the join key once and checkpointed with
+    # that partitioning, so a round that cannot broadcast the labels
+    # shuffles only the labels, never the edge list again.
+    parts = _partitions(nodes)
     undirected = (e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                   .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .distinct().checkpoint())
+                  .distinct().repartition(parts, "b").checkpoint())
     labels = nodes.select("node_id", F.col("node_id").alias("label")).checkpoint()
     # The node set is fixed, so the broadcast decision is made once.
     small = row_count_at_most(labels, MAX_BROADCAST_ROWS) is not None
@@ -121,7 +129,9 @@ def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return nodes.withColumn("rank", F.lit(0.0))
     e = simple_edges(messages)
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    edges = e.join(outdeg, "src").checkpoint()
+    # Partitioned by source once (kept by the checkpoint): rounds that cannot
+    # broadcast the ranks shuffle only the ranks.
+    edges = e.join(outdeg, "src").repartition(_partitions(nodes), "src").checkpoint()
     ranks = (nodes.join(outdeg.withColumnRenamed("src", "node_id"), "node_id", "left")
              .select("node_id", F.lit(1.0 / n).alias("rank"),
                      F.col("deg").isNull().alias("dangling"))
