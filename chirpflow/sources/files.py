@@ -15,12 +15,21 @@ WINDOWS_1252 = "windows-1252"
 NULL_MARKER = "\u0000"
 
 
+def _allow_charset(spark: SparkSession, encoding: str) -> None:
+    """Spark 4 refuses charsets such as windows-1252 unless the legacy
+    charset flag is on; turn it on when such an encoding is asked for."""
+    if encoding.lower().replace("-", "") not in ("utf8", "utf16", "usascii", "iso88591"):
+        if spark.conf.get("spark.sql.legacy.javaCharsets", "false") != "true":
+            spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def read_labelled_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_1252) -> DataFrame:
     """Headerless six-column labelled CSV under its declared schema.
 
     Quoted fields may hold commas, doubled quotes and line breaks. An
     unquoted empty field is null and a quoted one (``""``) the empty string.
     """
+    _allow_charset(spark, encoding)
     return (spark.read.schema(LABELLED_SCHEMA)
             .option("header", "false").option("encoding", encoding)
             .option("quote", '"').option("escape", '"').option("multiLine", "true")
@@ -31,6 +40,7 @@ def read_labelled_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_12
 
 def write_labelled_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Headerless CSV with doubled inner quotes, in ``encoding``."""
+    _allow_charset(df.sparkSession, encoding)
     (df.write.option("header", "false").option("encoding", encoding)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
