@@ -15,6 +15,35 @@ MESSAGE_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 LONG_DATE_FORMAT = "MMMM d, yyyy h:mm a"
 # Row key of a count time series: the time cut to the second.
 ROW_KEY_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# English month names for long-form dates.
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September",
+          "October", "November", "December")
+
+
+def _c(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The instant truncated to its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_c(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def _utc_parts(ts: Column | str) -> tuple[Column, Column, Column, Column]:
+    """(UTC date, hour, minute, second) of an instant from its epoch seconds."""
+    secs = F.unix_seconds(_c(ts))
+    sod = secs - F.floor(secs / F.lit(86400)) * F.lit(86400)
+    return (utc_date(ts), (sod / F.lit(3600)).cast("int"), ((sod / F.lit(60)) % 60).cast("int"),
+            (sod % 60).cast("int"))
+
+
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
 
 
 def message_time(created_at: Column | str) -> Column:
@@ -23,11 +52,19 @@ def message_time(created_at: Column | str) -> Column:
 
 
 def message_day(created_at: Column | str) -> Column:
-    return F.to_date(message_time(created_at))
+    return utc_date(message_time(created_at))
 
 
 def long_date(ts: Column | str) -> Column:
-    return F.date_format(ts, LONG_DATE_FORMAT)
+    """``March 4, 2026 3:07 PM`` in UTC (pattern ``LONG_DATE_FORMAT``),
+    assembled from UTC parts so no session zone or daylight-saving gap
+    can shift it."""
+    day, hour, minute, _ = _utc_parts(ts)
+    month = F.get(F.array(*[F.lit(m) for m in MONTHS]), F.month(day) - 1)
+    hour12 = ((hour + 11) % 12) + 1
+    return F.concat(month, F.lit(" "), F.dayofmonth(day).cast("string"), F.lit(", "),
+                    F.year(day).cast("string"), F.lit(" "), hour12.cast("string"), F.lit(":"),
+                    _two(minute), F.lit(" "), F.when(hour < 12, F.lit("AM")).otherwise(F.lit("PM")))
 
 
 def age_seconds(ts: Column | str, as_of: dt.datetime) -> Column:
@@ -38,4 +75,7 @@ def age_seconds(ts: Column | str, as_of: dt.datetime) -> Column:
 
 
 def row_key(ts: Column | str) -> Column:
-    return F.date_format(ts, ROW_KEY_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` in UTC (pattern ``ROW_KEY_FORMAT``)."""
+    day, hour, minute, second = _utc_parts(ts)
+    return F.concat(day.cast("string"), F.lit(" "), _two(hour), F.lit(":"), _two(minute), F.lit(":"),
+                    _two(second))

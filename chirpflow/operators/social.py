@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chirpflow.functions.dates import utc_date
 from chirpflow.operators.common import broadcast_if_small, ordered_lists, row_number_in_groups
 
 PAGE_SIZE = 25
@@ -189,7 +190,7 @@ def concat_daily_posts(posts: DataFrame) -> DataFrame:
 
     Bodies are gathered with ``ordered_lists`` on a numeric time-then-id
     key, so a prolific author's day is sorted in many tasks first."""
-    dated = (_dated_posts(posts).withColumn("day", F.to_date("timestamp"))
+    dated = (_dated_posts(posts).withColumn("day", utc_date("timestamp"))
              .withColumn("_o", F.unix_micros("timestamp").cast("decimal(38,0)") * F.lit(1 << 62)
                          + F.col("id").cast("decimal(38,0)"))
              .withColumn("_b", F.when(F.col("body").isNotNull(), F.array("body"))

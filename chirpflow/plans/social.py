@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.functions.dates import age_seconds, long_date
+from chirpflow.functions.dates import age_seconds, long_date, utc_hour
 from chirpflow.functions.hashing import avatar_url
 from chirpflow.operators import forms, social
 from chirpflow.session import new_run_dir
@@ -360,7 +360,7 @@ def hourly_active_members(spark: SparkSession, base: str) -> DataFrame:
                 F.col("follower_id").alias("id"), F.col("acted_at").alias("ts")))
             .where(F.col("id").isNotNull() & F.col("ts").isNotNull())
             .join(_t(spark, base, "members").select("id"), "id", "left_semi"))
-    per_hour = acts.select(F.date_trunc("hour", "ts").alias("hour"), "id").distinct()
+    per_hour = acts.select(utc_hour("ts").alias("hour"), "id").distinct()
     return per_hour.groupBy("hour").agg(F.count(F.lit(1)).alias("active"))
 
 

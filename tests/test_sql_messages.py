@@ -46,3 +46,11 @@ def test_one_row_per_message_on_odd_rows(spark, odd_dir, job):
     lang = " WHERE lang = 'en'" if job is m.score_tweets else ""
     want = {r[0] for r in con.execute(f"SELECT DISTINCT id FROM tweets{lang}").fetchall()}
     assert set(ids) == want
+
+
+def test_daily_counts_do_not_depend_on_session_zone(spark, mid_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(m.daily_sentiment_counts(spark, mid_dir), mid_dir, m.DAILY_SENTIMENT_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -36,3 +36,14 @@ CASES = [
 def test_matches_sql(spark, request, job, sql, which):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("job,sql", [(s.post_age, s.POST_AGE_SQL), (s.concat_daily_posts, s.CONCAT_DAILY_POSTS_SQL),
+                                     (s.hourly_active_members, s.HOURLY_ACTIVE_MEMBERS_SQL)],
+                         ids=lambda x: getattr(x, "__name__", "sql"))
+def test_utc_results_do_not_depend_on_session_zone(spark, mid_dir, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        assert_same(job(spark, mid_dir), mid_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
