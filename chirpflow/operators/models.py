@@ -59,7 +59,12 @@ def tfidf_pipeline(classifier: str = "logistic", min_doc_freq: int = MIN_DOC_FRE
         StringIndexer(inputCol="polarity", outputCol="label", stringOrderType="frequencyDesc"),
     ]
     if classifier == "logistic":
-        clf = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
+        # Constant buckets (zeroed by the IDF's minimum document frequency)
+        # get weight 0 in an unregularized fit anyway; dropping them first
+        # shrinks every gradient from 65,536 entries to the informative ones.
+        stages.append(VarianceThresholdSelector(featuresCol="features", outputCol="_selected",
+                                                varianceThreshold=0.0))
+        clf = LogisticRegression(featuresCol="_selected", labelCol="label", maxIter=100)
     elif classifier == "forest":
         # Buckets zeroed by the IDF's minimum document frequency are constant;
         # a tree never splits on them, so they are dropped before the forest
