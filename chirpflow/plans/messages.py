@@ -110,8 +110,9 @@ def term_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, base: str, min_doc_freq: int = 100) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)), zero where df < ``min_doc_freq``."""
-    toks = _tokenized(spark, base, english_only=True).checkpoint()
-    n_docs = toks.count()
+    # N from a narrow scan (id, lang) instead of materializing the tokens.
+    n_docs = _english(read_messages(spark, base)).select("id").distinct().count()
+    toks = _tokenized(spark, base, english_only=True)
     tf = (toks.select("id", F.explode("tokens").alias("term"))
           .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
     # One row per vocabulary term: broadcast after a size check.
