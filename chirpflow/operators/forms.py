@@ -12,13 +12,15 @@ USERNAME_MAX = 64
 EMAIL_MAX = 120
 ABOUT_MAX = 140
 # One '@' with a non-empty part before it, a dot inside the part after it,
-# and no white space anywhere.
-EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# and no white space anywhere ((?U): Unicode white space, e.g. no-break space).
+EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# Null-safe "only white space" test (Unicode white space included).
+BLANK = r"(?U)^\s*$"
 
 
 def blank(c: Column) -> Column:
     """Null, empty or only white space."""
-    return c.isNull() | F.regexp_like(c, F.lit(r"^\s*$"))
+    return c.isNull() | F.regexp_like(c, F.lit(BLANK))
 
 
 def _reason(cond: Column, code: str) -> Column:

@@ -199,3 +199,15 @@ def test_context_windows_drop_words_equal_to_the_centre(spark):
                                   "file_id long, sentence_no int, tokens array<string>")
     got = {r.pos: r.context for r in embeddings.context_windows(sents).collect()}
     assert got == {0: ["c", "c"], 1: ["a", "d"], 2: ["a", "d", "e"], 3: ["c", "c", "e"], 4: ["c", "d"]}
+
+
+def test_form_rules_treat_unicode_spaces_as_white_space(spark):
+    # Made-up forms: a no-break-space username, a good sign-up, a bad email.
+    forms_df = spark.createDataFrame([
+        (1, "register", None, "\u00a0\u2003", "a@b.co", None, "pw", "pw"),
+        (2, "register", None, "ann", "ann@example.org", None, "pw", "pw"),
+        (3, "register", None, "bob", "bob@ x.org", None, "pw", "px")],
+        "request_id long, form string, user_id long, username string, email string, about_me string, "
+        "password string, password_repeat string").withColumn("submitted_at", F.current_timestamp())
+    got = {r.request_id: r.reasons for r in forms.validate_forms(forms_df).collect()}
+    assert got == {1: ["username_missing"], 2: [], 3: ["email_shape", "password_mismatch"]}
