@@ -7,6 +7,8 @@ plan instead of one request at a time.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -191,8 +193,10 @@ def concat_daily_posts(posts: DataFrame) -> DataFrame:
     Bodies are gathered with ``ordered_lists`` on a numeric time-then-id
     key, so a prolific author's day is sorted in many tasks first."""
     dated = (_dated_posts(posts).withColumn("day", utc_date("timestamp"))
-             .withColumn("_o", F.unix_micros("timestamp").cast("decimal(38,0)") * F.lit(1 << 62)
-                         + F.col("id").cast("decimal(38,0)"))
+             # (time, id) as one exact number: any bigint id fits below 2^64.
+             .withColumn("_o", F.unix_micros("timestamp").cast("decimal(38,0)")
+                         * F.lit(Decimal(1 << 64))
+                         + F.col("id").cast("decimal(38,0)") + F.lit(Decimal(1 << 63)))
              .withColumn("_b", F.when(F.col("body").isNotNull(), F.array("body"))
                          .otherwise(F.array().cast("array<string>"))))
     counts = dated.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n_posts"))

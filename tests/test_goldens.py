@@ -211,3 +211,11 @@ def test_form_rules_treat_unicode_spaces_as_white_space(spark):
         "password string, password_repeat string").withColumn("submitted_at", F.current_timestamp())
     got = {r.request_id: r.reasons for r in forms.validate_forms(forms_df).collect()}
     assert got == {1: ["username_missing"], 2: [], 3: ["email_shape", "password_mismatch"]}
+
+
+def test_daily_text_orders_by_time_then_id_for_any_ids(spark):
+    posts = spark.createDataFrame([
+        (9_000_000_000_000_000_000, "late", T0 + dt.timedelta(microseconds=1), 1, "en"),
+        (-5, "first", T0, 1, "en"), (7, "second", T0, 1, "en")], POST_SCHEMA)
+    row = social.concat_daily_posts(posts).first()
+    assert (row.text, row.n_posts) == ("first second late", 3)
