@@ -157,7 +157,11 @@ def ordered_lists(df: DataFrame, group: list[str], order: str, items: str, out:
     if buckets == 1 or stats["lo"] is None or stats["lo"] == stats["hi"]:
         return df.groupBy(*group).agg(
             F.flatten(F.transform(F.array_sort(F.collect_list(entry)), lambda s: s["v"])).alias(out))
-    bucket = F.width_bucket(F.col(order), F.lit(stats["lo"]), F.lit(stats["hi"] + 1), F.lit(buckets))
+    # Bounds as doubles: bucket numbers only need to grow with the order
+    # value, and a double never overflows at the edge of the key range.
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    bucket = F.width_bucket(F.col(order).cast("double"), F.lit(lo), F.lit(hi + max(1.0, abs(hi) * 1e-9)),
+                            F.lit(buckets))
     pieces = (df.withColumn("_bucket", bucket).groupBy(*group, "_bucket")
               .agg(F.flatten(F.transform(F.array_sort(F.collect_list(entry)), lambda s: s["v"]))
                    .alias("_piece")))
