@@ -12,6 +12,7 @@ from chirpflow.operators.sentiment import with_margin, with_known_tokens
 from chirpflow.sources.tables import MESSAGE_SCHEMA
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+# Made-up members, posts and follows for the test.
 MEMBERS = [(1, "john", "john@example.com", None, None), (2, "susan", "susan@example.com", None, None),
            (3, "mary", "mary@example.com", None, None), (4, "david", "david@example.com", None, None)]
 MEMBER_SCHEMA = "id long, username string, email string, about_me string, last_seen timestamp"
