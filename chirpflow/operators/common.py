@@ -101,7 +101,8 @@ def ordered_index(df: DataFrame, order: list, index_col: str = "idx", start: int
 
 
 def row_number_in_groups(df: DataFrame, group: list[str], order: list,
-                         out: str = "n", total: str | None = None) -> DataFrame:
+                         out: str = "n", total: str | None = None,
+                         single_task_max: int | None = None) -> DataFrame:
     """1-based position of each row within its group by ``order`` (unique
     within a group), without putting a whole group into one task.
 
@@ -111,8 +112,17 @@ def row_number_in_groups(df: DataFrame, group: list[str], order: list,
     splits a hot group across many partitions; each partition reports,
     per group, its row count and first position (a small table), and a
     row's number is the rows of its group in earlier partitions plus its
-    place in its own. ``total`` optionally adds the group's size.
+    place in its own. ``total`` optionally adds the group's size. Inputs
+    of at most ``single_task_max`` rows (checked) use a plain window.
     """
+    small = MAX_SINGLE_TASK_INDEX_ROWS if single_task_max is None else single_task_max
+    if row_count_at_most(df, small) is not None:
+        # A checked small input cannot hold a group too big for one task.
+        w = Window.partitionBy(*group).orderBy(*order)
+        numbered = df.withColumn(out, F.row_number().over(w).cast("long"))
+        if total:
+            numbered = numbered.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*group)))
+        return numbered
     keys = [*group, *order]
     ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                .withColumn("_pid", F.spark_partition_id())

@@ -220,3 +220,14 @@ def test_daily_text_orders_by_time_then_id_for_any_ids(spark):
         (-5, "first", T0, 1, "en"), (7, "second", T0, 1, "en")], POST_SCHEMA)
     row = social.concat_daily_posts(posts).first()
     assert (row.text, row.n_posts) == ("first second late", 3)
+
+
+def test_row_numbers_same_on_both_paths(spark, mid_dir):
+    from chirpflow.operators.common import row_number_in_groups
+    posts = spark.read.parquet(f"{mid_dir}/posts.parquet").where("user_id IS NOT NULL AND timestamp IS NOT NULL")
+    order = [F.desc("timestamp"), F.desc("id")]
+    a = row_number_in_groups(posts.select("id", "user_id", "timestamp"), ["user_id"], order, total="t")
+    b = row_number_in_groups(posts.select("id", "user_id", "timestamp"), ["user_id"], order, total="t",
+                             single_task_max=0)
+    cols = ["id", "user_id", "n", "t"]
+    assert sorted(tuple(r) for r in a.select(*cols).collect()) == sorted(tuple(r) for r in b.select(*cols).collect())
