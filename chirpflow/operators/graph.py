@@ -72,46 +72,64 @@ def simple_edges(messages: DataFrame) -> DataFrame:
     return e.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(messages: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(messages: DataFrame) -> DataFrame:
     """Weakly connected components of the mention graph."""
-    return components(mention_nodes(messages).select("node_id"), simple_edges(messages), max_rounds)
+    return components(mention_nodes(messages).select("node_id"), simple_edges(messages))
 
 
-def components(nodes: DataFrame, e: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(nodes: DataFrame, e: DataFrame) -> DataFrame:
     """(node_id, component_id, size): connected components of ``nodes``
     (node_id) under undirected edges ``e`` (src, dst), each labelled by its
-    smallest node id.
-
-    Min-label propagation over the undirected edge list: each round every
-    node takes the smallest label among itself and its neighbours, until no
-    label changes. Rounds are bounded by the graph's diameter.
+    smallest node id."""
+    labels = component_labels(e)
+    named = (nodes.join(labels, "node_id", "left")
+             .select("node_id", F.coalesce("component_id", "node_id").alias("component_id")))
+    sizes = named.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
+    return named.join(sizes, "component_id").select("node_id", "component_id", "size")
+
+
+def component_labels(e: DataFrame) -> DataFrame:
+    """(node_id, component_id) for every node with an edge in ``e``
+    (src, dst), component_id being the smallest node id of its component.
+
+    Alternating stars: the large star links every neighbour above a node to
+    the smallest node it sees, the small star does so for those below, and
+    the edge list turns into one star per component in a number of rounds
+    that grows with the logarithm of a chain's length. Rounds go on until
+    the edge list no longer changes; each is checkpointed.
     """
-    # Edges are hash-partitioned by the join key once and checkpointed with
-    # that partitioning, so a round that cannot broadcast the labels
-    # shuffles only the labels, never the edge list again.
-    parts = _partitions(nodes)
-    undirected = (e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                  .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .distinct().repartition(parts, "b").checkpoint())
-    labels = nodes.select("node_id", F.col("node_id").alias("label")).checkpoint()
-    # The node set is fixed, so the broadcast decision is made once.
-    small = row_count_at_most(labels, MAX_BROADCAST_ROWS) is not None
-    for _ in range(max_rounds):
-        lookup = labels.select(F.col("node_id").alias("b"), F.col("label").alias("nl"))
-        lookup = F.broadcast(lookup) if small else lookup
-        offers = undirected.join(lookup, "b").groupBy("a").agg(F.min("nl").alias("offer"))
-        updated = (labels.join(offers, labels.node_id == offers.a, "left")
-                   .select("node_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy(F.col("label").alias("component_id")).agg(
-        F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, labels.label == sizes.component_id).select(
-        "node_id", "component_id", "size")
+    edges = (e.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        mark = edges.agg(F.count(F.lit(1)).alias("n"),
+                         F.bit_xor(F.xxhash64("hi", "lo")).alias("x")).first()
+        if mark["n"] == 0 or mark == before:
+            return edges.select(F.col("hi").alias("node_id"), F.col("lo").alias("component_id")).unionByName(
+                edges.select(F.col("lo").alias("node_id"), F.col("lo").alias("component_id")).distinct())
+        before = mark
+        both = edges.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
+            edges.select(F.col("lo").alias("a"), F.col("hi").alias("b")))
+        large = (_with_smallest(both).where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "smallest").alias("b")).distinct())
+        joined = _with_smallest(large)
+        edges = (joined.select(F.explode(F.array(
+            F.struct(F.col("a").alias("hi"), F.col("smallest").alias("lo")),
+            F.struct(F.col("b").alias("hi"), F.col("smallest").alias("lo")))).alias("x"))
+            .select("x.*").where("hi != lo").distinct().checkpoint())
+
+
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the smallest b of each a.
+
+    The second join key makes Spark shuffle both sides for the join itself
+    instead of reusing the aggregate's partitioning, so that adaptive
+    execution can split the rows of a node with very many edges.
+    """
+    smallest = pairs.groupBy("a").agg(F.min("b").alias("smallest"))
+    return (pairs.withColumn("h", F.xxhash64("a"))
+            .join(smallest.withColumn("h", F.xxhash64("a")), ["a", "h"]).drop("h"))
 
 
 def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-10,
