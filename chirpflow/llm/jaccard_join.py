@@ -193,8 +193,7 @@ def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, pe
                     [part.column("node"), pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))],
                     ["node", "tokens"])
 
-    tokens = (texts.select("node", "text").mapInArrow(sets, "node bigint, tokens array<bigint>")
-              .dropDuplicates(["node"]))  # a document id may occur twice
+    tokens = texts.select("node", "text").mapInArrow(sets, "node bigint, tokens array<bigint>")
     shared = F.size(F.array_intersect("x", "y"))
     return (pairs.join(tokens.select(F.col("node").alias("src"), F.col("tokens").alias("x")), "src")
             .join(tokens.select(F.col("node").alias("dst"), F.col("tokens").alias("y")), "dst")
@@ -202,6 +201,19 @@ def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, pe
             .select("src", "dst"))
 
 
+def _maybe_in(keys: DataFrame, shared: DataFrame) -> DataFrame:
+    """Drop most rows of ``keys`` whose key is not in ``shared``.
+
+    The keys of ``shared`` are marked in a bit table of 2 ** 24 bits, at most
+    2 ** 18 rows whatever the input, which every task gets. Most keys occur in
+    one text only, so this spares shuffling them again.
+    """
+    place, bit = F.pmod(F.shiftright("key", 6), F.lit(1 << 18)), F.expr("shiftleft(1L, int(key & 63))")
+    table = shared.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    return (keys.withColumn("place", place).join(F.broadcast(table), "place")
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(*keys.columns))
+
+
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -223,9 +235,12 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                                         *[F.first(s).alias(s) for s in _SKETCH]))
     keys = filled.select(F.explode("keys").alias("key"), "node")
     shared = (keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-              .where("leader < last").select("key", "leader", F.xxhash64("key").alias("h")))
+              .where("leader < last").select("key", "leader"))
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     # joined on two columns so that both sides are shuffled for the join and a hot key's rows can be split
-    members = (keys.withColumn("h", F.xxhash64("key")).join(shared, ["key", "h"])
+    members = (_maybe_in(keys, shared).withColumn("h", F.shiftright("key", 60))
+               .join(shared.withColumn("h", F.shiftright("key", 60)), ["key", "h"])
                .select("key", "node", "leader").distinct())
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
