@@ -8,7 +8,7 @@ has, and the Hamming distance never exceeds the symmetric difference.
 Similar texts have a bounded symmetric difference d (set by the sizes of
 their band), so of d + 1 slices of the sketch at least one is equal. Each
 slice travels as the XOR of its tokens' 64-bit hashes: one join key per
-slice. Texts that share a key are candidates, a fixed 512-bit sketch drops
+slice. Texts that share a key are candidates, a short sketch drops
 those too far apart, and the shingle sets decide.
 
 Groups are formed in two steps, so a large group of near copies never
@@ -38,8 +38,8 @@ from chirpflow.session import new_run_dir
 #: Largest list of ids sent to every task; longer ones are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
-SKETCH_WORDS = 8
-_SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+#: Bits of the smallest sketch.
+SKETCH_BITS = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,10 +132,14 @@ def slice_keys(tokens: np.ndarray, bands: SizeBands) -> np.ndarray:
 
 
 def parity_sketch(tokens: np.ndarray) -> np.ndarray:
-    """Parity of the tokens on each of 512 bits, as eight words."""
-    bits = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64),
-                       minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    """Parity of the tokens on each of at least twice as many bits, as words.
+
+    The number of bits is a power of two; the two halves of a sketch XORed
+    are the sketch of half the size.
+    """
+    bits = max(SKETCH_BITS, 1 << (2 * len(tokens) - 1).bit_length() if len(tokens) else 0)
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -155,22 +159,25 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     keys.append(slice_keys(tokens, bands) if len(tokens) else tokens)
                 offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 flat = np.concatenate(keys).view(np.int64)
-                sketch = np.stack(sketches)
+                sketch_offsets = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)),
-                     pa.array(sizes, pa.int64()), *[pa.array(sketch[:, i]) for i in range(SKETCH_WORDS)],
+                     pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(sketch_offsets, np.concatenate(sketches)),
                      pa.ListArray.from_arrays(offsets, flat)],
-                    ["doc_id", "node", "n_shingles", *_SKETCH, "keys"])
+                    ["doc_id", "node", "n_shingles", "sketch", "keys"])
 
-    schema = (f"doc_id bigint, node bigint, n_shingles bigint, "
-              f"{', '.join(f'{s} bigint' for s in _SKETCH)}, keys array<bigint>")
+    schema = "doc_id bigint, node bigint, n_shingles bigint, sketch array<bigint>, keys array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, schema)
 
 
 def _close(percent: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` allow a similar pair."""
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
-    hamming = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in _SKETCH), F.lit(0))
+    # the longer of two sketches is folded onto the shorter
+    hamming = F.expr("""
+      aggregate(sequence(0, least(size(a.sketch), size(b.sketch)) - 1), 0, (sum, i) -> sum + bit_count(
+        a.sketch[i] ^ if(size(a.sketch) > size(b.sketch), a.sketch[i + size(b.sketch)], 0L)
+        ^ b.sketch[i] ^ if(size(b.sketch) > size(a.sketch), b.sketch[i + size(a.sketch)], 0L)))""")
     return ((100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
             & ((100 + percent) * hamming <= (100 - percent) * total))
 
@@ -231,8 +238,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     described = spark.read.parquet(f"{folder}/described")
 
     filled = described.where("n_shingles > 0")
-    nodes = (filled.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-                                        *[F.first(s).alias(s) for s in _SKETCH]))
+    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     keys = filled.select(F.explode("keys").alias("key"), "node")
     shared = (keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
               .where("leader < last").select("key", "leader"))
@@ -244,7 +250,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                .select("key", "node", "leader").distinct())
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    sketched = members.select("node").distinct().join(nodes, "node").drop("first_id")
+    sketched = (members.select("node").distinct().join(nodes, "node").withColumnRenamed("first_id", "doc_id")
+                .join(filled.select("node", "doc_id", "n_shingles", "sketch"), ["node", "doc_id"]).drop("doc_id"))
     sketched.write.parquet(f"{folder}/sketched")
     sketched = spark.read.parquet(f"{folder}/sketched")
 
