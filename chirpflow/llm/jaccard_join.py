@@ -38,8 +38,9 @@ from chirpflow.session import new_run_dir
 #: Largest list of ids sent to every task; longer ones are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
-#: Bits of the smallest sketch.
+#: Bits of the smallest sketch, and the columns that hold one folded to that size.
 SKETCH_BITS = 512
+_FOLDED = [f"fold{i}" for i in range(SKETCH_BITS // 64)]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,16 +171,30 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, schema)
 
 
+def _may_be_close(percent: int) -> Column:
+    """A quick version of ``_close`` on folded sketches, which are never
+    further apart than the sketches themselves."""
+    hamming = sum((F.bit_count(F.col(f"a.{f}").bitwiseXOR(F.col(f"b.{f}"))) for f in _FOLDED), F.lit(0))
+    return _sizes_fit(percent) & _few_enough(hamming, percent)
+
+
+def _sizes_fit(percent: int) -> Column:
+    return (100 * F.least("a.n_shingles", "b.n_shingles")
+            >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+
+
+def _few_enough(hamming: Column, percent: int) -> Column:
+    return (100 + percent) * hamming <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+
+
 def _close(percent: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` allow a similar pair."""
-    total = F.col("a.n_shingles") + F.col("b.n_shingles")
     # the longer of two sketches is folded onto the shorter
     hamming = F.expr("""
       aggregate(sequence(0, least(size(a.sketch), size(b.sketch)) - 1), 0, (sum, i) -> sum + bit_count(
         a.sketch[i] ^ if(size(a.sketch) > size(b.sketch), a.sketch[i + size(b.sketch)], 0L)
         ^ b.sketch[i] ^ if(size(b.sketch) > size(a.sketch), b.sketch[i + size(a.sketch)], 0L)))""")
-    return ((100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-            & ((100 + percent) * hamming <= (100 - percent) * total))
+    return _sizes_fit(percent) & _few_enough(hamming, percent)
 
 
 def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -251,7 +266,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     sketched = (members.select("node").distinct().join(nodes, "node").withColumnRenamed("first_id", "doc_id")
-                .join(filled.select("node", "doc_id", "n_shingles", "sketch"), ["node", "doc_id"]).drop("doc_id"))
+                .join(filled.select("node", "doc_id", "n_shingles", "sketch"), ["node", "doc_id"]).drop("doc_id")
+                .withColumns({f: F.expr(f"aggregate(filter(sketch, (x, i) -> i % {len(_FOLDED)} = {n}), 0L, (a, x) -> a ^ x)")
+                              for n, f in enumerate(_FOLDED)}))
     sketched.write.parquet(f"{folder}/sketched")
     sketched = spark.read.parquet(f"{folder}/sketched")
 
@@ -266,10 +283,13 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                .select("key", "node", F.coalesce("component_id", "node").alias("grp")))
     mixed = (grouped.groupBy("key").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"))
              .where("lo < hi").select("key"))
-    rest = grouped.join(mixed, "key").join(sketched, "node").checkpoint()
-    across = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key"))
-                                   & (F.col("a.grp") < F.col("b.grp")) & _close(percent))
-              .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct().checkpoint())
+    rest = grouped.join(mixed, "key").join(sketched.drop("sketch"), "node").checkpoint()
+    maybe = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key"))
+                                  & (F.col("a.grp") < F.col("b.grp")) & _may_be_close(percent))
+             .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct())
+    across = (maybe.join(sketched.alias("a"), F.col("src") == F.col("a.node"))
+              .join(sketched.alias("b"), F.col("dst") == F.col("b.node")).where(_close(percent))
+              .select("src", "dst").checkpoint())
     more = _similar(docs, nodes, across, width, percent)
 
     groups = component_labels(links.unionByName(more)).withColumnRenamed("node_id", "node")
