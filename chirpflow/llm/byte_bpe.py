@@ -17,7 +17,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,9 +37,9 @@ _LATIN_SPLIT = re.compile(
     r" ?[^\W\d_]+| ?\d+|'(?:s|t|re|ve|m|ll|d)| ?(?:[^\w\t-\r \x85\xa0]|_)+"
     r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+").findall
 
-CACHED_PIECES = 400_000
-CHARS_AT_ONCE = 1_000_000
-CELLS_AT_ONCE = 1 << 19
+CACHED_PIECES = 200_000
+CHARS_AT_ONCE = 500_000
+CELLS_AT_ONCE = 1 << 17
 _NONE = np.int64(2**62)
 
 
@@ -58,23 +59,32 @@ class BytePairCodec:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
-                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        pairs.sort()
-        self.pair_keys = np.array([k for k, _ in pairs] + [2**63 - 1], dtype=np.int64)
-        self.pair_ranks = np.array([r for _, r in pairs] + [-1], dtype=np.int64)
         self.cache: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    @cached_property
+    def byte_ids(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of ids that merge, and the ranks of what they become."""
+        ranks = self.ranks
+        pairs = np.array([(ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
+                          for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks] + [(2**63 - 1, -1)],
+                         dtype=np.int64)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        return np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Packed ids of each text."""
-        out, start, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
+        out, part, size = [], [], 0
+        for text in texts:
+            part.append(text)
             size += len(text)
-            if size >= CHARS_AT_ONCE or end == len(texts):
-                out += self._encode_slice(texts[start:end])
-                start, size = end, 0
-        return out
+            if size >= CHARS_AT_ONCE:
+                out += self._encode_slice(part)
+                part, size = [], 0
+        return out + self._encode_slice(part)
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
@@ -101,9 +111,10 @@ class BytePairCodec:
         return [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        known, ranks = self._pairs
         keys = left << 32 | right
-        at = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], -1)
+        at = np.searchsorted(known, keys)
+        return np.where(known[at] == keys, ranks[at], -1)
 
     def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         """Merge pieces of at most ``width`` bytes (a power of two) side by side.
@@ -190,7 +201,7 @@ class TokenColumns:
 
         @F.pandas_udf("binary")
         def encode(texts: pd.Series) -> pd.Series:
-            return pd.Series(_codec(data.value).encode(texts.tolist()), dtype=object)
+            return pd.Series(_codec(data.value).encode(texts), dtype=object)
 
         return encode(F.coalesce(text, F.lit("")))
 
