@@ -23,13 +23,14 @@ def uniform(key: Column, salt: str) -> Column:
 def with_row_key(df: DataFrame, name: str = "_row_key") -> DataFrame:
     """Add a key that tells every input row apart, repeated rows included.
 
-    The key is the source file's name and the row's index in that file, so
-    it does not change with split sizes or partitioning. Call it directly
-    on a file scan.
+    The key is a hash of the row's content and its number among identical
+    rows, so it depends neither on partitioning nor on how rows are stored.
     """
-    return df.withColumn(name, F.concat_ws(
-        "#", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1),
-        F.col("_metadata.row_index").cast("string")))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .withColumn(name, F.concat_ws("#", F.md5(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})),
+                                          F.col("_copy").cast("string")))
+            .drop("_copies", "_copy"))
 
 
 def avatar_url(email: Column | str, size: int = 128) -> Column:

@@ -47,11 +47,22 @@ def parsed(value: Column | str) -> Column:
     return F.from_json(c, PAYLOAD_MESSAGE_SCHEMA, STRICT_JSON)
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether a text is one JSON object and nothing else but white space.
+
+    The parser stops after the first value it has read, so the text is
+    parsed inside a list and inside an object: what follows a complete
+    object can't close both.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), value, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.coalesce(F.regexp_like(value, F.lit(r"^[ \t\r\n]*\{")) & inside[0].isNotNull() & inside[1].isNotNull(),
+                      F.lit(False))
+
+
 def with_decoded(df: DataFrame, value: str = "value", out: str = "msg") -> DataFrame:
     """Add ``out`` (the parsed message, null unless valid) and ``ok``."""
     p = df.withColumn("_p", parsed(value))
-    ok = (F.col(value).isNotNull() & F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
-          & F.ltrim(F.col(value)).startswith("{"))
+    ok = is_json_object(F.col(value)) & F.col("_p").isNotNull()
     return (p.withColumn("ok", F.coalesce(ok, F.lit(False)))
             .withColumn(out, F.when(F.col("ok"), F.col("_p").dropFields(CORRUPT)))
             .drop("_p"))

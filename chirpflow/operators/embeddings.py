@@ -144,7 +144,8 @@ def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_cou
     if partitions is None:
         tokens = sents.agg(F.sum(F.size("tokens"))).first()[0] or 0
         partitions = max(1, -(-tokens // TOKENS_PER_PARTITION))
+    longest = sents.agg(F.max(F.size("tokens"))).first()[0] or 0
     model = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=max_iter,
                      numPartitions=partitions, seed=seed, inputCol="tokens",
-                     outputCol="_v").fit(sents.select("tokens"))
+                     maxSentenceLength=max(1, longest), outputCol="_v").fit(sents.select("tokens"))
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))

@@ -13,7 +13,7 @@ EMAIL_MAX = 120
 ABOUT_MAX = 140
 # One '@' with a non-empty part before it, a dot inside the part after it,
 # and no white space anywhere ((?U): Unicode white space, e.g. no-break space).
-EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # Null-safe "only white space" test (Unicode white space included).
 BLANK = r"(?U)^\s*$"
 

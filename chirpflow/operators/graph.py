@@ -132,14 +132,15 @@ def _with_smallest(pairs: DataFrame) -> DataFrame:
             .join(smallest.withColumn("h", F.xxhash64("a")), ["a", "h"]).drop("h"))
 
 
-def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_rounds: int = 1000) -> DataFrame:
     """(node_id, rank): PageRank fixed point over distinct non-self edges.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u)/outdeg(u) + D/N),
     D being the rank held by nodes without out-edges. Each round is one
     join plus one aggregate; a single scalar job per round yields both the
-    next D and the largest change, which stops the loop.
+    next D and the largest change relative to a node's own rank, which stops the
+    loop; ranks shrink as a graph grows, so an absolute bound would not do.
     """
     nodes = mention_nodes(messages).select("node_id").checkpoint()
     n = nodes.count()
@@ -168,9 +169,9 @@ def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                                                        + F.lit(dangling_mass / n))).alias("rank"))
                .checkpoint())
         stats = new.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d"),
-                        F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta")).first()
+                        F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta")).first()
         ranks = new.drop("old")
         dangling_mass = stats["d"] or 0.0
         if (stats["delta"] or 0.0) < tol:
-            break
-    return ranks.select("node_id", "rank")
+            return ranks.select("node_id", "rank")
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

@@ -2,7 +2,7 @@
 
 * ``train_count_model``: logistic regression on raw counts over a fixed
   vocabulary, stored as a (term, idx, weight) table.
-* ``tfidf_pipeline``: whitespace tokens, stop-word removal, hashed counts,
+* ``fit_tfidf``: whitespace tokens, stop-word removal, hashed counts,
   IDF, label indexing and a classifier as one saveable ``Pipeline``.
 """
 
@@ -47,37 +47,38 @@ def train_count_model(rows: DataFrame, vocabulary: DataFrame, tokens: str = "tok
     return table
 
 
-def tfidf_pipeline(classifier: str = "logistic", min_doc_freq: int = MIN_DOC_FREQ,
-                   seed: int = 42) -> Pipeline:
-    """Text -> lower-cased whitespace tokens -> stop words removed ->
-    hashed counts -> IDF -> classifier, with labels indexed by frequency."""
-    stages = [
+def fit_tfidf(rows: DataFrame, classifier: str = "logistic", min_doc_freq: int = MIN_DOC_FREQ,
+              seed: int = 42) -> PipelineModel:
+    """Fit on the train part of ``rows``: text -> lower-cased whitespace
+    tokens -> stop words removed -> hashed counts -> IDF -> classifier.
+
+    Labels are indexed by frequency over all parts, so a label that the
+    train part lacks can still be scored.
+    """
+    train = rows.where(F.col("part") == "train")
+    features = Pipeline(stages=[
         Tokenizer(inputCol="text", outputCol="_words"),
         StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=stop_words()),
         HashingTF(inputCol="_kept", outputCol="_tf", numFeatures=HASH_BUCKETS),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=min_doc_freq),
-        StringIndexer(inputCol="polarity", outputCol="label", stringOrderType="frequencyDesc"),
-    ]
+        IDF(inputCol="_tf", outputCol="features", minDocFreq=min_doc_freq)]).fit(train)
+    stages = [*features.stages, StringIndexer(inputCol="polarity", outputCol="label",
+                                              stringOrderType="frequencyDesc").fit(rows)]
+    chosen = "features"
+    if classifier != "bayes" and max(features.stages[-1].docFreq) >= min_doc_freq:
+        # Buckets that the IDF's minimum document frequency sets to zero carry
+        # no weight; without them every gradient and bin table is far smaller.
+        # In a corpus where that is all of them, they stay.
+        chosen = "_selected"
+        stages.append(VarianceThresholdSelector(featuresCol="features", outputCol=chosen, varianceThreshold=0.0))
     if classifier == "logistic":
-        # Constant buckets (zeroed by the IDF's minimum document frequency)
-        # get weight 0 in an unregularized fit anyway; dropping them first
-        # shrinks every gradient from 65,536 entries to the informative ones.
-        stages.append(VarianceThresholdSelector(featuresCol="features", outputCol="_selected",
-                                                varianceThreshold=0.0))
-        clf = LogisticRegression(featuresCol="_selected", labelCol="label", maxIter=100)
+        stages.append(LogisticRegression(featuresCol=chosen, labelCol="label", maxIter=100))
     elif classifier == "forest":
-        # Buckets zeroed by the IDF's minimum document frequency are constant;
-        # a tree never splits on them, so they are dropped before the forest
-        # bins its features (65,536 otherwise).
-        stages.append(VarianceThresholdSelector(featuresCol="features", outputCol="_selected",
-                                                varianceThreshold=0.0))
-        clf = RandomForestClassifier(featuresCol="_selected", labelCol="label", numTrees=50,
-                                     maxDepth=8, seed=seed)
+        stages.append(RandomForestClassifier(featuresCol=chosen, labelCol="label", numTrees=50, maxDepth=8, seed=seed))
     elif classifier == "bayes":
-        clf = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial")
+        stages.append(NaiveBayes(featuresCol=chosen, labelCol="label", modelType="multinomial"))
     else:
         raise ValueError(f"unknown classifier {classifier!r}")
-    return Pipeline(stages=[*stages, clf])
+    return Pipeline(stages=stages).fit(train)
 
 
 def split_quality(scored: DataFrame, part: str = "part") -> DataFrame:
@@ -102,8 +103,7 @@ def fit_and_report(rows: DataFrame, classifier: str, model_path: str,
                    min_doc_freq: int = MIN_DOC_FREQ) -> tuple[PipelineModel, DataFrame]:
     """Fit on the train part, save the model, reload it, and report every
     part as scored by the reloaded model."""
-    train = rows.where(F.col("part") == "train")
-    model = tfidf_pipeline(classifier, min_doc_freq).fit(train)
+    model = fit_tfidf(rows, classifier, min_doc_freq)
     model.write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
     return reloaded, split_quality(reloaded.transform(rows))

@@ -71,8 +71,11 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data  # the parser may hand over one text in parts
+        elif data:
+            siblings.append(data)
 
 
 def parse(html: str | None) -> Node | None:
@@ -170,6 +173,6 @@ def element_values(pages: DataFrame, tag: str = "span", attr: str = "data-field"
             out = b[["page_id", "url", "fetched_at"]].assign(value=v)
             yield out[out["value"].notna()]
 
-    candidates = (pages.where(F.col("html").contains(attr) & F.col("html").contains(value))
+    candidates = (pages.where(F.lower("html").contains(attr.lower()))
                   .select("page_id", "url", "fetched_at", "html"))
     return candidates.mapInPandas(values, "page_id long, url string, fetched_at timestamp, value string")

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chirpflow.functions import text as tx
 from chirpflow.functions.dates import message_day
@@ -23,16 +22,11 @@ def _english(messages: DataFrame) -> DataFrame:
 
 def _distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per message id. Repeated archive rows are copies; should
-    copies ever differ, minima are kept, so the choice does not depend on
-    partitioning or on which task attempt ran. All-numeric rows take
-    per-column minima, which keeps the map-side hash aggregate; other
-    rows keep their smallest whole row (a sort-based aggregate)."""
+    copies ever differ, the smallest whole row is kept, so the choice does
+    not depend on partitioning or on which task attempt ran."""
     others = [c for c in rows.columns if c != "id"]
     if not others:
         return rows.distinct()
-    fixed = all(isinstance(rows.schema[c].dataType, T.NumericType | T.BooleanType) for c in others)
-    if fixed:
-        return rows.groupBy("id").agg(*[F.min(c).alias(c) for c in others])
     return (rows.groupBy("id").agg(F.min(F.struct(*others)).alias("_r"))
             .select("id", *[F.col(f"_r.{c}").alias(c) for c in others]))
 
@@ -143,9 +137,11 @@ def score_tweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sentiment_by_author(spark: SparkSession, base: str) -> DataFrame:
-    """Per author: English messages, positive ones and their share."""
-    scored = _scored(spark, base, ["id", F.col("user.id").alias("author_id")])
-    distinct = _distinct_messages(scored.select("id", "author_id", "prediction"))
+    """Per author: English messages, positive ones and their share. Rows
+    that repeat in full count once."""
+    whole = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    scored = _scored(spark, base, [whole.alias("row"), F.col("user.id").alias("author_id")])
+    distinct = scored.select("row", "author_id", "prediction").distinct()
     return (distinct.groupBy("author_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("prediction").cast("long").alias("positive"))
             .withColumn("share", F.col("positive") / F.col("messages")))
@@ -252,7 +248,8 @@ SELECT id, margin, prediction FROM scored
 """
 
 SENTIMENT_BY_AUTHOR_SQL = f"""
-WITH m AS (SELECT DISTINCT id, id AS rid, text, "user".id AS author_id FROM tweets WHERE lang = 'en'), {_SCORED}
+WITH m AS (SELECT row_number() OVER () AS rid, text, "user".id AS author_id
+           FROM (SELECT DISTINCT * FROM tweets WHERE lang = 'en')), {_SCORED}
 SELECT author_id, count(*)::BIGINT AS messages, sum(prediction)::BIGINT AS positive,
        sum(prediction) / count(*) AS share
 FROM scored GROUP BY author_id

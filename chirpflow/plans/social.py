@@ -370,7 +370,7 @@ def tag_post_languages(spark: SparkSession, base: str) -> DataFrame:
     from chirpflow.operators import language
 
     posts = _t(spark, base, "posts")
-    body_ok = F.col("body").isNotNull() & (F.trim(F.col("body")) != "")
+    body_ok = F.col("body").isNotNull() & (F.col("body") != "")
     known = posts.where(F.col("language").isin(*language.LANGUAGES) & body_ok)
     unknown = posts.where((F.col("language").isNull() | (F.col("language") == "")) & body_ok)
     profile, per_lang = language.train_profiles(known)

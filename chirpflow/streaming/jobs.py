@@ -19,6 +19,8 @@ from chirpflow.operators.sentiment import MessageScorer
 from chirpflow.streaming import sinks
 
 ENGLISH = "en"
+# Binary logarithm of a sketch's buckets: a standard error under 1%.
+SKETCH_SIZE = 14
 MENTION_KEYS = ["window_start", "user_id"]
 WORD_KEYS = ["window_start", "word"]
 
@@ -116,46 +118,37 @@ def read_score_messages(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------- windowed totals
 def start_mention_counts(payloads: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                         watermark: str = "3 hours", trigger: dict | None = None,
-                         compact_every: int = 20) -> StreamingQuery:
-    """Mentions per mentioned user per window, as an update-mode streaming
-    aggregate; changed totals are upserted by key (replay-safe). The
-    watermark bounds the state; it exceeds the longest expected delay."""
-    rows = decoded(payloads).where("ok")
-    counts = (rows.withWatermark("sent_at", watermark)
-              .select(F.window("sent_at", window).alias("w"), F.explode(mention_ids()).alias("user_id"))
-              .where(F.col("user_id").isNotNull())
-              .groupBy("w", "user_id").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), "user_id", "n"))
-
+                         trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Mentions per mentioned user per window. Each batch adds its own
+    counts, so a row counts however late it arrives."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(df, out, batch_id, MENTION_KEYS, compact_every=compact_every)
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(batch).trigger(**(trigger or {"availableNow": True})).start())
+        counts = (decoded(df).where("ok")
+                  .select(F.window("sent_at", window).start.alias("window_start"), F.explode(mention_ids()).alias("user_id"))
+                  .where(F.col("user_id").isNotNull())
+                  .groupBy("window_start", "user_id").agg(F.count(F.lit(1)).alias("n")))
+        sinks.upsert_batch(counts, out, batch_id, MENTION_KEYS, counts=["n"], compact_every=compact_every)
+    return _start(payloads, checkpoint, batch, trigger)
 
 
 def start_active_authors(payloads: DataFrame, out: str, checkpoint: str, window: str = "10 minutes",
-                         watermark: str = "3 hours", rsd: float = 0.01,
-                         trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
-    """Approximate distinct authors per window (HyperLogLog++ state)."""
-    rows = decoded(payloads).where("ok")
-    counts = (rows.withWatermark("sent_at", watermark)
-              .groupBy(F.window("sent_at", window).alias("w"))
-              .agg(F.approx_count_distinct("msg.user.id", rsd).alias("authors"))
-              .select(F.col("w.start").alias("window_start"), "authors"))
-
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Approximate distinct authors per window. Each batch stores one sketch
+    per window it touches; reading merges them, late rows included."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(df, out, batch_id, ["window_start"], compact_every=compact_every)
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(batch).trigger(**(trigger or {"availableNow": True})).start())
+        sketches = (decoded(df).where("ok")
+                    .groupBy(F.window("sent_at", window).start.alias("window_start"))
+                    .agg(F.hll_sketch_agg("msg.user.id", SKETCH_SIZE).alias("authors")))
+        sinks.write_batch(sketches, out, batch_id)
+    return _start(payloads, checkpoint, batch, trigger)
 
 
 def read_mention_counts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_keyed(spark, out, MENTION_KEYS)
+    return sinks.read_keyed(spark, out, MENTION_KEYS, counts=["n"])
 
 
 def read_active_authors(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_keyed(spark, out, ["window_start"])
+    return (sinks.read_batches(spark, out).groupBy("window_start")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors")))
 
 
 # ------------------------------------------------------------------ ingest
@@ -188,7 +181,8 @@ def start_republish(payloads: DataFrame, out: str, checkpoint: str,
         "partition", "offset",
         F.to_json(F.struct(F.col("msg.id").alias("id"), F.col("msg.text").alias("text"),
                            F.col("msg.lang").alias("lang"),
-                           F.col("msg.user.id").alias("user_id"))).alias("value"))
+                           F.col("msg.user.id").alias("user_id")),
+                  {"ignoreNullFields": "false"}).alias("value"))
     if kafka:
         writer = values.select("value").writeStream.format("kafka").options(**kafka)
     else:

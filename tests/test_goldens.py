@@ -1,5 +1,5 @@
-"""Known answers: the posting app's own feed, follow and avatar cases, and
-hand-worked text, vocabulary and window edge cases."""
+"""Known answers: hand-worked feed, follow, avatar, text, vocabulary and
+window cases."""
 
 import datetime as dt
 
@@ -13,34 +13,33 @@ from chirpflow.sources.tables import MESSAGE_SCHEMA
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 # Made-up members, posts and follows for the test.
-MEMBERS = [(1, "john", "john@example.com", None, None), (2, "susan", "susan@example.com", None, None),
-           (3, "mary", "mary@example.com", None, None), (4, "david", "david@example.com", None, None)]
+MEMBERS = [(11, "ines", "ines@mail.test", None, None), (12, "omar", "omar@mail.test", None, None),
+           (13, "yuki", "yuki@mail.test", None, None)]
 MEMBER_SCHEMA = "id long, username string, email string, about_me string, last_seen timestamp"
 POST_SCHEMA = "id long, body string, timestamp timestamp, user_id long, language string"
 EDGE_SCHEMA = "follower_id long, followed_id long"
 
 
-def test_home_feeds_match_app_example(spark):
+def test_home_feeds_hold_own_and_followed_posts_once(spark):
+    """Ines follows Yuki twice and herself, Omar follows nobody, Yuki
+    follows Omar and an account that is gone."""
     members = spark.createDataFrame(MEMBERS, MEMBER_SCHEMA)
+    day = dt.timedelta(days=1)
     posts = spark.createDataFrame([
-        (1, "post from john", T0 + dt.timedelta(seconds=1), 1, "en"),
-        (2, "post from susan", T0 + dt.timedelta(seconds=4), 2, "en"),
-        (3, "post from mary", T0 + dt.timedelta(seconds=3), 3, "en"),
-        (4, "post from david", T0 + dt.timedelta(seconds=2), 4, "en")], POST_SCHEMA)
-    # john follows susan and david, susan follows mary, mary follows david;
-    # the repeated edge must not repeat posts.
-    followers = spark.createDataFrame([(1, 2), (1, 4), (2, 3), (3, 4), (1, 2)], EDGE_SCHEMA)
-    feeds = social.home_feeds(members, followers, posts)
+        (101, "tea at noon", T0, 13, "en"), (102, "rain again", T0 + 2 * day, 11, "en"),
+        (103, "", T0 + day, 13, None), (104, "lost my keys", T0 - day, 12, "en"),
+        (105, "from a closed account", T0 + 3 * day, 99, "en")], POST_SCHEMA)
+    followers = spark.createDataFrame([(11, 13), (11, 13), (11, 11), (13, 12), (13, 98)], EDGE_SCHEMA)
     got = {}
-    for r in feeds.orderBy("reader_id", "rank").collect():
+    for r in social.home_feeds(members, followers, posts).orderBy("reader_id", "rank").collect():
         got.setdefault(r.reader_id, []).append(r.post_id)
-    assert got == {1: [2, 4, 1], 2: [2, 3], 3: [3, 4], 4: [4]}
+    assert got == {11: [102, 103, 101], 12: [104], 13: [103, 101, 104]}
 
 
 def test_feed_ties_break_by_newer_id(spark):
     members = spark.createDataFrame(MEMBERS[:1], MEMBER_SCHEMA)
-    posts = spark.createDataFrame([(10, "a", T0, 1, "en"), (11, "b", T0, 1, "en"),
-                                   (12, "c", None, 1, "en")], POST_SCHEMA)
+    posts = spark.createDataFrame([(10, "a", T0, 11, "en"), (11, "b", T0, 11, "en"),
+                                   (12, "c", None, 11, "en")], POST_SCHEMA)
     feed = social.home_feeds(members, spark.createDataFrame([], EDGE_SCHEMA), posts)
     assert [r.post_id for r in feed.orderBy("rank").collect()] == [11, 10]
 
@@ -49,17 +48,17 @@ def test_follow_then_unfollow(spark):
     members = spark.createDataFrame(MEMBERS[:2], MEMBER_SCHEMA)
     empty = spark.createDataFrame([], EDGE_SCHEMA)
     acts_schema = "action_id long, acted_at timestamp, follower_id long, followed_id long, action string"
-    follow = spark.createDataFrame([(1, T0, 1, 2, " Follow ")], acts_schema)
+    follow = spark.createDataFrame([(1, T0, 11, 12, " Follow ")], acts_schema)
     after = forms.apply_follow_actions(empty, follow, members)
     counts = {r.id: (r.followers, r.following) for r in social.follow_counts(members, after).collect()}
-    assert counts == {1: (0, 1), 2: (1, 0)}
-    assert social.is_following(spark.createDataFrame([(1, 2), (2, 1)], EDGE_SCHEMA), after) \
+    assert counts == {11: (0, 1), 12: (1, 0)}
+    assert social.is_following(spark.createDataFrame([(11, 12), (12, 11)], EDGE_SCHEMA), after) \
         .orderBy("follower_id").select("following").collect() == [(True,), (False,)]
-    unfollow = spark.createDataFrame([(1, T0, 1, 2, "follow"), (2, T0 + dt.timedelta(1), 1, 2, "unfollow")],
+    unfollow = spark.createDataFrame([(1, T0, 11, 12, "follow"), (2, T0 + dt.timedelta(1), 11, 12, "unfollow")],
                                      acts_schema)
     gone = forms.apply_follow_actions(after, unfollow, members)
     counts = {r.id: (r.followers, r.following) for r in social.follow_counts(members, gone).collect()}
-    assert counts == {1: (0, 0), 2: (0, 0)}
+    assert counts == {11: (0, 0), 12: (0, 0)}
 
 
 def test_self_and_unknown_follows_are_refused(spark):
