@@ -210,7 +210,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Where spans overlap, the one that starts first (then the longest) names
     the mask, which covers all of them. Texts without spans stay as they are.
     """
-    found = candidate_spans(docs)
+    found = candidate_spans(docs.select(F.struct("*").alias("_row"), "text"))
     log_odds = train_span_classifier(candidate_spans(docs.select("text")))
     merged = """
       aggregate(array_sort(transform(_spans, s -> struct(s.start, -s.stop as back, s.kind))),
@@ -226,5 +226,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
           get(array({names}), s.kind))), ''),
         substring(text, element_at(_merged, -1).stop + 1))"""
     return (found.withColumn("_spans", accepted_spans(log_odds)).withColumn("_merged", F.expr(merged))
-            .withColumn("text", F.when(F.size("_merged") > 0, F.expr(masked)).otherwise(F.col("text")))
-            .select(*docs.columns))
+            .withColumn("_masked", F.when(F.size("_merged") > 0, F.expr(masked)).otherwise(F.col("text")))
+            .select(*[F.col("_masked").alias(c) if c == "text" else F.col("_row").getField(c).alias(c)
+                      for c in docs.columns]))
