@@ -40,12 +40,13 @@ def build_session(app_name: str = "chirpflow", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Where the session names none, a ``_chirpflow`` folder inside the SQL
-    warehouse folder (where the cluster keeps its managed tables, so it is
-    shared storage) is used and recorded as the checkpoint folder.
+    A local session that names none uses a ``_chirpflow`` folder inside its
+    SQL warehouse folder; on a cluster that is an error.
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = ensure_checkpoint_dir(spark, f"{warehouse}/_chirpflow")
     elif not spark.sparkContext.getCheckpointDir():
