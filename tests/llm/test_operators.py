@@ -30,7 +30,7 @@ def prose(rng, words):
     return " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 7))) for _ in range(words))
 
 
-def test_tokens_match_the_reference_encoder_and_decode_back(spark):
+def test_tokens_match_tiktoken_and_decode_back(spark):
     path = byte_bpe.default_rank_file()
     with open(path, "rb") as f:
         ranks = byte_bpe.read_ranks(f.read())
