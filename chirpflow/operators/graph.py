@@ -9,10 +9,16 @@ shared checkpoint folder, so a lost executor only recomputes one round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.operators.common import MAX_BROADCAST_ROWS, ordered_lists, row_count_at_most
+from chirpflow.operators.common import MAX_BROADCAST_ROWS, ordered_lists
+
+#: Edges whose components one task works out at a time.
+EDGES_PER_TASK = 500_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -88,29 +94,62 @@ def components(nodes: DataFrame, e: DataFrame) -> DataFrame:
     return named.join(sizes, "component_id").select("node_id", "component_id", "size")
 
 
-def component_labels(e: DataFrame) -> DataFrame:
+def _contract(frames: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """Replace edges (hi, lo) by one star around the smallest node of each
+    group they connect. Holds at most about ``most`` links at a time."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while x in parent:
+            above = parent[x]
+            parent[x] = x = parent.get(above, above)
+        return x
+
+    def stars() -> pd.DataFrame:
+        return pd.DataFrame({"hi": list(parent), "lo": [root(x) for x in list(parent)]}, dtype="int64")
+
+    for frame in frames:
+        for a, b in zip(frame["hi"].tolist(), frame["lo"].tolist()):
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        if len(parent) > most:
+            yield stars()
+            parent.clear()
+    yield stars()
+
+
+def component_labels(e: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node_id, component_id) for every node with an edge in ``e``
     (src, dst), component_id being the smallest node id of its component.
 
-    Alternating stars: the large star links every neighbour above a node to
-    the smallest node it sees, the small star does so for those below, and
-    the edge list turns into one star per component in a number of rounds
-    that grows with the logarithm of a chain's length. Rounds go on until
-    the edge list no longer changes; each is checkpointed.
+    Each round first contracts the edges a task holds to stars. Edges that
+    fit into one task are then done. Others go through alternating stars: the
+    large star links every neighbour above a node to the smallest node it
+    sees, the small star does so for those below, and the edge list turns into
+    one star per component in a number of rounds that grows with the logarithm
+    of a chain's length. Rounds go on until the edge list no longer changes;
+    each is checkpointed.
     """
     edges = (e.where(F.col("src") != F.col("dst"))
-             .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+             .select(F.greatest("src", "dst").cast("bigint").alias("hi"), F.least("src", "dst").cast("bigint").alias("lo"))
              .distinct().checkpoint())
     before = None
     while True:
         mark = edges.agg(F.count(F.lit(1)).alias("n"),
                          F.bit_xor(F.xxhash64("hi", "lo")).alias("x")).first()
-        if mark["n"] == 0 or mark == before:
+        tasks = -(-mark["n"] // edges_per_task)
+        if tasks and mark != before:
+            edges = edges.coalesce(tasks).mapInPandas(lambda frames: _contract(frames, edges_per_task), "hi bigint, lo bigint")
+        if tasks == 1:
+            edges = edges.checkpoint()
+        if tasks <= 1 or mark == before:
             return edges.select(F.col("hi").alias("node_id"), F.col("lo").alias("component_id")).unionByName(
                 edges.select(F.col("lo").alias("node_id"), F.col("lo").alias("component_id")).distinct())
         before = mark
-        both = edges.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
-            edges.select(F.col("lo").alias("a"), F.col("hi").alias("b")))
+        both = edges.select(F.explode(F.array(
+            F.struct(F.col("hi").alias("a"), F.col("lo").alias("b")),
+            F.struct(F.col("lo").alias("a"), F.col("hi").alias("b")))).alias("x")).select("x.*").checkpoint()
         large = (_with_smallest(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "smallest").alias("b")).distinct())
         joined = _with_smallest(large)

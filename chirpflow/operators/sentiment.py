@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import keep_terms, message_tokens
-from chirpflow.operators.common import broadcast_if_small, collect_if_small
+from chirpflow.operators.common import broadcast_if_small, collect_if_small, row_count_at_most
 
 # Largest word list tested per token as an inline hash set.
 INLINE_TERMS_MAX = 100_000
@@ -52,6 +52,14 @@ def with_message_tokens(df: DataFrame, text: str, vocabulary: DataFrame,
     return with_known_tokens(df, message_tokens(text), vocabulary, keys, out)
 
 
+def _terms_by_weight(weights: DataFrame) -> list | None:
+    """The terms under each distinct weight, or None if terms or weights are
+    too many to test inline."""
+    if row_count_at_most(weights, INLINE_TERMS_MAX) is None:
+        return None
+    return collect_if_small(weights.groupBy("weight").agg(F.collect_set("term").alias("terms")), INLINE_WEIGHT_VALUES_MAX)
+
+
 def _weight_lookup(groups: list):
     """t -> weight of token t, as a CASE over one hash set per weight value
     (largest sets first), 0 for terms outside the model."""
@@ -78,8 +86,7 @@ def with_margin(df: DataFrame, tokens: str, weights: DataFrame, keys: Sequence[s
     distinct weights take the exact join path.
     """
     w = weights.select("term", F.col("weight").cast("double").alias("weight"))
-    by_value = collect_if_small(
-        w.groupBy("weight").agg(F.collect_set("term").alias("terms")), INLINE_WEIGHT_VALUES_MAX)
+    by_value = _terms_by_weight(w)
     if by_value is not None:
         groups = [r for r in sorted(by_value, key=lambda r: -len(r.terms)) if r.weight != 0.0]
         if groups:
@@ -112,8 +119,7 @@ class MessageScorer:
         self._terms = None if terms is None else [r.term for r in terms]
         self._vocabulary = vocabulary
         w = weights.select("term", F.col("weight").cast("double").alias("weight"))
-        groups = collect_if_small(w.groupBy("weight").agg(F.collect_set("term").alias("terms")),
-                                  INLINE_WEIGHT_VALUES_MAX)
+        groups = _terms_by_weight(w)
         self._groups = None if groups is None else [
             r for r in sorted(groups, key=lambda r: -len(r.terms)) if r.weight != 0.0]
         self._weights = w

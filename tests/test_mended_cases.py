@@ -1,6 +1,7 @@
 """Cases that once went wrong: long chains, odd payloads, stored layouts."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,20 @@ def test_long_chain_is_one_component(spark):
     assert sizes == {0: 131, **{i: 1 for i in range(131, 140)}}
 
 
+@pytest.mark.parametrize("edges_per_task", [20, 500_000])
+def test_components_are_right_in_one_task_and_in_many(spark, edges_per_task):
+    draw = random.Random(3)
+    edges = [(draw.randrange(150), draw.randrange(150)) for _ in range(75)] + [(7, 7)]
+    edges += [(i, i + 1) for i in range(200, 260)] + [(300, i) for i in range(400, 460)]  # a chain and a hub
+    label = {x: x for edge in edges for x in edge if edge[0] != edge[1]}
+    for _ in label:
+        for a, b in edges:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    rows = graph.component_labels(spark.createDataFrame(edges, "src long, dst long"), edges_per_task).collect()
+    assert sorted(map(tuple, rows)) == sorted(label.items())
+
+
 @pytest.mark.parametrize("value, ok", [  # made-up payloads
     ('{"text": "a"}', True), ('\n\t{"text": "a"} \n', True), ('{"id": "x", "text": "a"}', True),
     ('{"text": "a"} more', False), ('{"text": "a"} {"text": "b"}', False), ('{} ] [ {}', False),
