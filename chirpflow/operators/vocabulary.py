@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.functions.text import PLACEHOLDERS
+from chirpflow.functions.text import PLACEHOLDERS, long_words, message_tokens
 from chirpflow.operators.common import collect_bounded, dense_index
 
 # Spark ML's default English stop words (StopWordsRemover's "english" list),
@@ -50,3 +50,27 @@ def feature_vocabulary(word_list: DataFrame) -> DataFrame:
     terms = (word_list.select("term").unionByName(placeholders)
              .join(F.broadcast(stop_words_frame(spark)), "term", "left_anti"))
     return dense_index(terms, "term")
+
+
+def count_words(rows: DataFrame, words: Column, n_rows: str) -> DataFrame:
+    """(word, n, ``n_rows``): occurrences of each word of the array column
+    ``words`` and the rows that hold it. Each row's words are sorted, so that a
+    word's first place in a row is seen from its neighbour."""
+    return (rows.select(F.array_sort(words).alias("w"))
+            .selectExpr("explode(transform(w, (x, i) -> struct(x as word, i = 0 or get(w, i - 1) != x as first))) as e")
+            .groupBy("e.word").agg(F.count(F.lit(1)).alias("n"), F.count_if("e.first").alias(n_rows)))
+
+
+def comment_vocabulary(comments: DataFrame, text: str = "Text") -> DataFrame:
+    """(word, idx, n, comments): long words of a comment column, numbered from
+    0 in code-point order, with occurrences and comments holding them."""
+    counted = count_words(comments, long_words(text), "comments").checkpoint()
+    return counted.join(dense_index(counted, "word"), "word").select("word", "idx", "n", "comments")
+
+
+def unknown_words(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """(word, n, messages): words of English messages that are neither in
+    ``known`` (term) nor a placeholder."""
+    counted = count_words(messages.where("lang = 'en'"), message_tokens("text"), "messages")
+    return (counted.where(~F.col("word").isin(*PLACEHOLDERS))
+            .join(known.select(F.col("term").alias("word")), "word", "left_anti"))

@@ -11,6 +11,8 @@ from chirpflow.functions.dates import message_day
 from chirpflow.operators import graph
 from chirpflow.operators.common import broadcast_if_small
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
+from chirpflow.session import new_run_dir
+from chirpflow.sources.files import read_json_archive
 from chirpflow.sources.tables import read_messages, read_table
 
 ENGLISH = "en"
@@ -38,6 +40,16 @@ def english_word_count(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def load_message_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Messages from files of one JSON array each, stored as one flat table."""
+    messages = read_json_archive(spark, path, json_array=True).select(
+        "id", "created_at", "text", "lang", F.col("user.id").alias("user_id"), "user.screen_name",
+        F.coalesce("entities.user_mentions.id", F.array().cast("array<bigint>")).alias("mention_ids"))
+    table = new_run_dir(spark, "messages")
+    messages.write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def approx_top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words of English messages.
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.dates import age_seconds, long_date, utc_hour
 from chirpflow.functions.hashing import avatar_url
+from chirpflow.functions.text import keyed_word_columns
 from chirpflow.operators import forms, social
 from chirpflow.session import new_run_dir
 from chirpflow.sources.tables import read_table
-from chirpflow.sources.versions import write_version
+from chirpflow.sources.versions import apply_changes, write_version
 
 AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
@@ -108,6 +109,25 @@ def post_word_cells(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def post_word_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Posts under the row key ``test<id>`` with their first two words as
+    columns, written as a table version, so that a rerun replaces rows."""
+    rows = _t(spark, base, "posts").where(F.col("body").isNotNull()).select(*keyed_word_columns("id", "body", "test"))
+    named = rows.withColumnsRenamed({"word0": "first_word", "word1": "second_word"})
+    return spark.read.parquet(write_version(named, new_run_dir(spark, "post_words")))
+
+
+def apply_post_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Posts after a log of puts and deletes, written as a new table version.
+
+    The last change of a post decides; changes without an id or with another
+    action are left out.
+    """
+    changes = _t(spark, base, "post_changes").where(F.col("id").isNotNull() & F.col("action").isin("put", "delete"))
+    posts = apply_changes(_t(spark, base, "posts"), changes, ["id"], op="action", order=["changed_at", "change_id"])
+    return spark.read.parquet(write_version(posts, new_run_dir(spark, "posts")))
+
+
 def validate_registrations(spark: SparkSession, base: str) -> DataFrame:
     return forms.validate_forms(_t(spark, base, "registrations"))
 
@@ -171,6 +191,19 @@ SELECT p.follower_id, p.followed_id, (e.follower_id IS NOT NULL) AS following
 FROM p LEFT JOIN e USING (follower_id, followed_id)
 """
 
+POST_WORD_COLUMNS_SQL = """
+SELECT 'test' || id AS row_key, string_split(body, ' ')[1] AS first_word, string_split(body, ' ')[2] AS second_word
+FROM posts WHERE body IS NOT NULL
+"""
+
+APPLY_POST_CHANGES_SQL = """
+WITH c AS (SELECT * FROM post_changes WHERE id IS NOT NULL AND action IN ('put', 'delete')
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT id, body, timestamp, user_id, language FROM posts WHERE id NOT IN (SELECT id FROM c)
+UNION ALL
+SELECT id, body, timestamp, user_id, language FROM c WHERE action = 'put'
+"""
+
 MUTUAL_FOLLOWS_SQL = f"""
 WITH e AS ({_EDGES} AND follower_id <> followed_id)
 SELECT a.follower_id AS user_a, a.followed_id AS user_b

@@ -62,17 +62,19 @@ def read_json_archive(spark: SparkSession, path: str, json_array: bool = False)
     return spark.read.schema(MESSAGE_SCHEMA).option("multiLine", json_array).json(path)
 
 
-def read_header_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """CSV with a header row. Pass ``schema`` for production reads; without
-    it the types are inferred, which costs an extra pass over the data."""
+def read_header_csv(spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = True) -> DataFrame:
+    """CSV with a header row. Pass ``schema`` for production reads of files
+    whose column order is known; without it, columns are named by the header
+    and types are inferred, which costs an extra pass over the data, or left
+    as strings (``infer_types=False``)."""
     reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
-    return reader.schema(schema).csv(path) if schema else reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path) if schema else reader.option("inferSchema", infer_types).csv(path)
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """A word file, one term per line, kept exactly (untrimmed; empty lines
-    stay), repeats once."""
-    return spark.read.text(path).select(F.col("value").alias("term")).distinct()
+    stay), repeats once. Only line feeds end a line."""
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("term")).distinct()
 
 
 def write_json_archive(df: DataFrame, path: str) -> None:
@@ -106,7 +108,7 @@ def write_lines(df: DataFrame, path: str) -> None:
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Each text file read whole, as (path, value)."""
-    return spark.read.option("wholetext", "true").text(path).selectExpr(
+    return spark.read.text(path, wholetext=True).selectExpr(
         "_metadata.file_path AS path", "value")
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from chirpflow.functions.hashing import with_row_key
 from chirpflow.functions.payloads import with_decoded
 from chirpflow.operators import forms, graph, models, pages
+from chirpflow.plans import pages as page_jobs
 from chirpflow.session import new_run_dir
+from chirpflow.sources import files
 
 
 def test_long_chain_is_one_component(spark):
@@ -78,3 +80,20 @@ def test_classifiers_fit_a_small_corpus_with_an_unseen_label(spark, classifier):
         "polarity int, text string, part string")
     scored = models.fit_tfidf(rows, classifier).transform(rows)
     assert scored.where("prediction is not null").count() == 31
+
+
+def test_text_files_are_read_whole(spark):
+    path = new_run_dir(spark, "whole")
+    spark.createDataFrame([("one\ntwo. three",)], "value string").write.text(path)
+    assert [r["value"].strip() for r in files.read_text_files(spark, path).collect()] == ["one\ntwo. three"]
+
+
+def test_quote_bars_take_plain_prices_only(spark, tmp_path):
+    def page(hour: int, value: str) -> tuple:  # made-up quote pages
+        return hour, "u", dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc), f'<span data-field="last">{value}</span>'
+
+    rows = [page(1, " 1,002.50 "), page(2, "n/a"), page(3, "7"), page(4, "2000"), page(5, "10"), page(6, "-3")]
+    spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, html string").write.parquet(
+        f"{tmp_path}/web_pages.parquet")
+    assert [tuple(r) for r in page_jobs.daily_quote_bars(spark, str(tmp_path)).collect()] == [
+        ("u", dt.date(2026, 3, 1), 1002.5, 2000.0, 7.0, 10.0, 4)]

@@ -23,6 +23,8 @@ CASES = [
     (s.lookup_members, s.LOOKUP_MEMBERS_SQL),
     (s.concat_daily_posts, s.CONCAT_DAILY_POSTS_SQL),
     (s.post_word_cells, s.POST_WORD_CELLS_SQL),
+    (s.post_word_columns, s.POST_WORD_COLUMNS_SQL),
+    (s.apply_post_changes, s.APPLY_POST_CHANGES_SQL),
     (s.validate_registrations, s.VALIDATE_REGISTRATIONS_SQL),
     (s.apply_follow_actions, s.APPLY_FOLLOW_ACTIONS_SQL),
     (s.edit_profiles, s.EDIT_PROFILES_SQL),
