@@ -72,14 +72,15 @@ def approx_distinct_mentioned(spark: SparkSession, base: str, rsd: float = 0.01)
 
 
 def message_flags(spark: SparkSession, base: str) -> DataFrame:
-    """0/1 flags for ``RT``, ``@`` and ``http`` in each message's raw text."""
-    flags = read_messages(spark, base).select(
+    """0/1 flags for ``RT``, ``@`` and ``http`` in each message's raw text.
+
+    Rows equal in every column are one message; rows that only share an id
+    are not.
+    """
+    return read_messages(spark, base).distinct().select(
         "id", tx.contains_flag("text", "RT").alias("has_rt"),
         tx.contains_flag("text", "@").alias("has_at"),
         tx.contains_flag("text", "http").alias("has_http"))
-    # Flags are computed per row first, so the de-duplicating shuffle moves
-    # four narrow columns instead of whole messages.
-    return _distinct_messages(flags)
 
 
 def strip_entities(spark: SparkSession, base: str) -> DataFrame:
@@ -219,11 +220,11 @@ GROUP BY word
 """
 
 MESSAGE_FLAGS_SQL = """
-SELECT DISTINCT id,
+SELECT id,
        CASE WHEN text IS NULL THEN NULL WHEN contains(text, 'RT') THEN 1 ELSE 0 END AS has_rt,
        CASE WHEN text IS NULL THEN NULL WHEN contains(text, '@') THEN 1 ELSE 0 END AS has_at,
        CASE WHEN text IS NULL THEN NULL WHEN contains(text, 'http') THEN 1 ELSE 0 END AS has_http
-FROM tweets
+FROM (SELECT DISTINCT * FROM tweets)
 """
 
 STRIP_ENTITIES_SQL = r"""

@@ -9,7 +9,6 @@ from tests.sqlcheck import assert_same, duck
 # repeat with different content, so there only key uniqueness and the id
 # set are checked; elsewhere repeated ids are exact copies.
 PER_ID = [
-    (m.message_flags, m.MESSAGE_FLAGS_SQL),
     (m.strip_entities, m.STRIP_ENTITIES_SQL),
     (m.tokenize_messages, m.TOKENIZE_MESSAGES_SQL),
     (m.term_frequency, m.TERM_FREQUENCY_SQL),
@@ -18,6 +17,7 @@ PER_ID = [
     (m.sentiment_by_author, m.SENTIMENT_BY_AUTHOR_SQL),
 ]
 EXACT = [
+    (m.message_flags, m.MESSAGE_FLAGS_SQL),
     (m.english_word_count, m.ENGLISH_WORD_COUNT_SQL),
     (m.daily_sentiment_counts, m.DAILY_SENTIMENT_COUNTS_SQL),
     (m.mention_graph, m.MENTION_GRAPH_SQL),
@@ -37,8 +37,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("job", [m.message_flags, m.strip_entities, m.tokenize_messages,
-                                 m.score_tweets], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [m.strip_entities, m.tokenize_messages, m.score_tweets], ids=lambda j: j.__name__)
 def test_one_row_per_message_on_odd_rows(spark, odd_dir, job):
     ids = [r[0] for r in job(spark, odd_dir).select("id").collect()]
     assert len(ids) == len(set(ids))
