@@ -128,7 +128,8 @@ def slice_keys(tokens: np.ndarray, bands: SizeBands) -> np.ndarray:
         if slices - len(starts) > spare:  # too many empty slices to leave them out
             empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), which)
             which, content = np.concatenate([which, empty]), np.concatenate([content, np.zeros_like(empty)])
-        keys.append(_mixed(content ^ _mixed(which + np.uint64(space << 40) + np.uint64(slices << 48))))
+        own = _mixed(np.array([space << 32 | slices], dtype=np.uint64))  # sets the key space apart
+        keys.append(_mixed(content ^ _mixed(which + own)))
     return np.concatenate(keys)
 
 

@@ -156,6 +156,19 @@ def test_jaccard_groups_match_all_pairs(spark, width, percent):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_very_long_texts_are_joined(spark, width, percent):
+    words = [f"w{i}" for i in range(300_000)]
+    bands = jaccard_join.SizeBands(percent)
+    near = [*words[:150_000], "other", *words[150_001:]]
+    a, b = (jaccard_join.slice_keys(jaccard_join.shingle_hashes(" ".join(w), width), bands) for w in (words, near))
+    assert max(slices for _, slices, _ in bands.spaces(300_000)) >= 2 ** 16
+    assert len(np.intersect1d(a, b)) > 0.99 * len(a)
+    texts = [" ".join(words), "one two three", " ".join(near), " ".join(words[::-1])]
+    got = {r.doc_id: r.component_id for r in jaccard_join.jaccard_groups(documents(spark, texts), width, percent).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 3}
+
+
 def test_packing_is_tight_and_free_of_conflicts(spark):
     assert sequence_packing.best_fit([(6, 0, 0), (5, 1, 1), (4, 0, 2), (4, 2, 1), (1, -1, -1)], 10) == [0, 1, 1, 0, 1]
     texts = [None, "", "é" * 130, *["copy"] * 5, *["x" * n for n in range(1, 100, 7)]]
