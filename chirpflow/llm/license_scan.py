@@ -1,13 +1,13 @@
 """Find licence statements by an exact containment join with templates.
 
-A text is cut into overlapping blocks of words. A template's tokens are
-ordered by how often they occur in the corpus, rarest first. A block that
-holds enough of a template (``CONTAINMENT``) must hold one of its first few
-tokens, so only blocks around such a token are compared at all (prefix
-filter); blocks with too few distinct words are left out (length filter),
-and a comparison ends when the tokens left can't reach the threshold
-(positional filter). Phrases, whose words must stand next to each other, are
-found from their rarest word in the same way.
+A block is any ``BLOCK_WORDS`` words in a row, wherever it starts. A
+template's tokens are ordered by how often they occur in the corpus, rarest
+first. A block that holds enough of a template (``CONTAINMENT``) must hold
+one of its first few tokens, so only the words around such tokens are
+looked at (prefix filter), and those that hold too little of the template
+all together are left out. Over the others a block slides word by word.
+Phrases, whose words must stand next to each other, are found from their
+rarest word in the same way.
 
 Words are runs of digits, letters and characters above ASCII; A-Z count as
 lower case. Null and empty texts have no words and no labels.
@@ -30,7 +30,7 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Statements of at most BLOCK_STEP words, found with words left out or put in.
+#: Statements of fewer than BLOCK_WORDS words, found with words left out or put in.
 TEMPLATES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
@@ -41,7 +41,7 @@ TEMPLATES = {
     "redistribution and use in source and binary forms with or without modification": "bsd",
 }
 CONTAINMENT = 0.8
-BLOCK_WORDS, BLOCK_STEP = 32, 16
+BLOCK_WORDS = 32
 
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -66,7 +66,7 @@ class TemplateIndex:
         for template, label in TEMPLATES.items():
             tokens = sorted(set(template.encode().split()), key=rarity)
             needed = -int(-CONTAINMENT * len(tokens) // 1)
-            self.templates.append((tokens, needed, set(tokens[:len(tokens) - needed + 1]), label))
+            self.templates.append((frozenset(tokens), needed, set(tokens[:len(tokens) - needed + 1]), label))
         self.anchors = {words[place] for words, place, _ in self.phrases}.union(*(t[2] for t in self.templates))
 
     def scan(self, text: str) -> tuple:
@@ -84,32 +84,45 @@ class TemplateIndex:
             starts += found
             labels |= {label} if found else set()
         base, score = ",".join(sorted(labels)), 1.0 if labels else 0.0
-        blocks: dict[int, set[bytes]] = {}
         for tokens, needed, prefix, label in self.templates:
-            near = {b for token in prefix for i in at.get(token, ())
-                    for b in (i // BLOCK_STEP - 1, i // BLOCK_STEP) if b >= 0}
-            for number in near:
-                block = blocks.get(number)
-                if block is None:
-                    block = blocks[number] = set(words[number * BLOCK_STEP:number * BLOCK_STEP + BLOCK_WORDS])
-                shared = self._shared(tokens, block, needed)
-                if shared:
-                    labels.add(label)
-                    score = max(score, shared / len(tokens))
+            shared = max((self._most_shared(words[start:end], tokens, needed)
+                          for start, end in self._around(sorted(i for token in prefix for i in at.get(token, ())))), default=0)
+            if shared:
+                labels.add(label)
+                score = max(score, shared / len(tokens))
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None), base,
                 ",".join(sorted(labels)), score)
 
     @staticmethod
-    def _shared(tokens: list[bytes], block: set[bytes], needed: int) -> int:
-        """Template tokens in the block, 0 if fewer than ``needed``."""
-        if len(block) < needed:
+    def _around(places: list[int]) -> Iterator[tuple[int, int]]:
+        """(start, end) of the words that share a block with one of the
+        sorted ``places``; stretches that overlap are one."""
+        first = last = None
+        for place in places:
+            if last is not None and place - last >= 2 * BLOCK_WORDS:
+                yield max(0, first - BLOCK_WORDS + 1), last + BLOCK_WORDS
+                first = place
+            first, last = place if first is None else first, place
+        if last is not None:
+            yield max(0, first - BLOCK_WORDS + 1), last + BLOCK_WORDS
+
+    @staticmethod
+    def _most_shared(words: list[bytes], tokens: frozenset[bytes], needed: int) -> int:
+        """Most template tokens in any block of ``words``, 0 if fewer than
+        ``needed``."""
+        if len(tokens.intersection(words)) < needed:
             return 0
-        shared = 0
-        for i, token in enumerate(tokens):
-            shared += token in block
-            if shared + len(tokens) - i - 1 < needed:
-                return 0
-        return shared
+        inside: dict[bytes, int] = {}
+        most = 0
+        for i, word in enumerate(words):
+            if i >= BLOCK_WORDS and (left := words[i - BLOCK_WORDS]) in tokens:
+                inside[left] -= 1
+                if not inside[left]:
+                    del inside[left]
+            if word in tokens:
+                inside[word] = inside.get(word, 0) + 1
+                most = max(most, len(inside))
+        return most if most >= needed else 0
 
 
 def template_frequencies(docs: DataFrame) -> dict[bytes, int]:

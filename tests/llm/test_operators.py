@@ -194,6 +194,23 @@ def test_license_statements(spark):
     assert got[0].first_word is None and got[5].score == 0
 
 
+def test_license_statement_is_found_wherever_it_stands():
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation, either version 3 of the License, or later")
+    index = license_scan.TemplateIndex({})
+    found = [index.scan("word " * n + notice + " word" * 40) for n in range(50)]
+    assert {row[5] for row in found} == {"gpl-3"} and len({row[6] for row in found}) == 1
+    # every block by itself, in texts that mix template words with others
+    rng = random.Random(4)
+    pool = " ".join(license_scan.TEMPLATES).split() + ["word"] * 60
+    for _ in range(300):
+        words = [w.encode() for w in rng.choices(pool, k=rng.randint(1, 150))]
+        blocks = [set(words[i:i + license_scan.BLOCK_WORDS]) for i in range(len(words))]
+        for tokens, needed, _, label in index.templates:
+            if any(len(tokens & block) >= needed for block in blocks):
+                assert label in index.scan(b" ".join(words).decode())[5].split(",")
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     tree = shard_tree.even_tree(2, 2, 2)
     docs = documents(spark, ["é", None, *[f"t{i}" for i in range(3000)], "same"]).unionByName(documents(spark, ["é"] * 20))
