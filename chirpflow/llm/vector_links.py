@@ -1,11 +1,14 @@
 """Near-duplicate vectors found with hierarchical navigable small-world graphs.
 
 Vectors are dealt over shards of bounded size, each with a graph of its own.
-Every shard is queried with the vectors of every other one and with its own;
+Every shard is queried with the vectors of every other one and with its own,
+so links between shards are looked for from both sides;
 a query that meets links spreads over all their neighbours, so its beam is
-as wide as its group. A sample of each task's queries is checked against
-brute force, and beams are widened until the audit passes. Cosines are
-verified in double precision.
+as wide as its group. For every two shards, rows drawn at random are checked
+against brute force until enough of them have links, and beams are widened
+until the audit passes. Where links are too rare for that, the audit has seen
+all rows and completes the links itself. Cosines are verified in double
+precision.
 
 Links of two shards are kept as a bit table of fixed size, from which a task
 returns counts and a spanning forest, never the pairs. Equal vectors are one
@@ -26,6 +29,8 @@ from chirpflow.operators.graph import component_labels
 
 SHARD_SIZE = 32_768
 QUERIES_AT_ONCE = 1024
+#: Rows with links that an audit of two shards needs, if there are as many.
+AUDITED_ROWS = 500
 _INDEX_SCHEMA = "shard int, size int, ids binary, counts binary, vectors binary, levels array<binary>, members array<binary>"
 
 
@@ -215,34 +220,74 @@ class _Shard:
         self.graph = SmallWorldGraph(self.vectors, links[0].shape[1] // 2, members, links)
 
 
-def _link_table(a: _Shard, b: _Shard, cosine: float, beam: int, same: bool) -> np.ndarray:
+def _add_links(table: np.ndarray, a: _Shard, b: _Shard, cosine: float, beam: int, same: bool) -> None:
+    """Set the bits of the links between rows of ``a`` and rows of ``b``,
+    looked for from both sides."""
+    for source, target in [(a, b)] if same else [(a, b), (b, a)]:
+        for start in range(0, len(source.ids), QUERIES_AT_ONCE):
+            queries = source.vectors[start:start + QUERIES_AT_ONCE]
+            query, row = target.graph.within(queries.astype(np.float32), cosine - 1e-4, beam)
+            for part in np.array_split(np.arange(len(query)), len(query) // 100_000 + 1):
+                q, r = query[part], row[part]
+                exact = np.einsum("ij,ij->i", queries[q], target.vectors[r]) >= cosine
+                q, r = q[exact] + start, r[exact]
+                if same:  # found from one side, a link counts for both
+                    q, r = q[q != r], r[q != r]
+                    q, r = np.concatenate([q, r]), np.concatenate([r, q])
+                elif source is b:
+                    q, r = r, q
+                np.bitwise_or.at(table, (q, r >> 3), np.uint8(128) >> (r & 7).astype(np.uint8))
+
+
+def _true_links(a: _Shard, b: _Shard, cosine: float, same: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Rows of ``a`` with links, their rows of the bit table by brute force,
+    and whether these are all.
+
+    Rows are tried in random order, whatever a search has found, until
+    ``AUDITED_ROWS`` with links have turned up.
+    """
+    order = np.random.default_rng(len(a.ids)).permutation(len(a.ids))
+    left, right = a.vectors.astype(np.float32), b.vectors.astype(np.float32).T
+    linked, bits, tried = [np.zeros(0, dtype=np.int64)], [np.zeros((0, -(-len(b.ids) // 8)), dtype=np.uint8)], 0
+    while tried < len(order) and sum(map(len, linked)) < AUDITED_ROWS:
+        rows = order[tried:tried + 256]
+        tried += len(rows)
+        near = left[rows] @ right
+        if same:
+            near[np.arange(len(rows)), rows] = -2
+        rows = rows[near.max(axis=1) >= cosine - 1e-4]
+        true = a.vectors[rows] @ b.vectors.T >= cosine
+        if same:
+            true[np.arange(len(rows)), rows] = False
+        has = true.any(axis=1)
+        linked.append(rows[has])
+        bits.append(np.packbits(true[has], axis=1))
+    return np.concatenate(linked), np.concatenate(bits), tried == len(order)
+
+
+def _missed(found: np.ndarray, true: np.ndarray) -> float:
+    """Share of the true links not found: of all links or as the mean of the
+    rows, whichever is larger, so that large groups don't hide single links."""
+    if not len(true):
+        return 0.0
+    lost = np.bitwise_count(true & ~found).sum(axis=1, dtype=np.int64)
+    links = np.bitwise_count(true).sum(axis=1, dtype=np.int64)
+    return max(lost.sum() / links.sum(), (lost / links).mean())
+
+
+def _link_table(a: _Shard, b: _Shard, cosine: float, beam: int, recall: float, same: bool) -> np.ndarray:
     """Bit table of the links from the rows of ``a`` to those of ``b``."""
     table = np.zeros((len(a.ids), -(-len(b.ids) // 8)), dtype=np.uint8)
-    for start in range(0, len(a.ids), QUERIES_AT_ONCE):
-        queries = a.vectors[start:start + QUERIES_AT_ONCE]
-        query, row = b.graph.within(queries.astype(np.float32), cosine - 1e-4, beam)
-        for part in np.array_split(np.arange(len(query)), len(query) // 100_000 + 1):
-            q, r = query[part], row[part]
-            exact = np.einsum("ij,ij->i", queries[q], b.vectors[r]) >= cosine
-            q, r = q[exact] + start, r[exact]
-            if same:  # found from one side, a link counts for both
-                q, r = q[q != r], r[q != r]
-                q, r = np.concatenate([q, r]), np.concatenate([r, q])
-            np.bitwise_or.at(table, (q, r >> 3), np.uint8(128) >> (r & 7).astype(np.uint8))
+    _add_links(table, a, b, cosine, beam, same)
+    rows, true, complete = _true_links(a, b, cosine, same)
+    if complete:
+        table[rows] |= true
+    while _missed(table[rows], true) > 1 - recall and beam < max(len(a.ids), len(b.ids)):
+        beam *= 2
+        _add_links(table, a, b, cosine, beam, same)
     return table
 
 
-def _missed(a: _Shard, b: _Shard, table: np.ndarray, cosine: float, same: bool, sample: int = 256) -> float:
-    """Share of a sample's true links that the table lacks."""
-    rows = np.random.default_rng(len(a.ids)).permutation(len(a.ids))[:sample]
-    rows = np.unique(np.concatenate([rows, np.nonzero(table.any(axis=1))[0][:sample]]))
-    true = a.vectors[rows] @ b.vectors.T >= cosine
-    if same:
-        true[np.arange(len(rows)), rows] = False
-    found = np.unpackbits(table[rows], axis=1, count=len(b.ids)).astype(bool)
-    return (true & ~found).sum() / max(1, true.sum())
-
-
 def _summary(a: _Shard, b: _Shard, table: np.ndarray, same: bool) -> pd.DataFrame:
     """Links of each vector, and an edge from each to its local group."""
     ids = a.ids if same else np.concatenate([a.ids, b.ids])
@@ -281,7 +326,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, beam: int = 32, recall
     Two vectors link when their cosine is at least ``cosine``; every such
     pair reported is a true one. Vectors that are null, empty, zero, or hold null or
     non-finite components link with nothing, and so do vectors of
-    different lengths. Audits demand ``recall`` of the sampled links.
+    different lengths. Audits demand ``recall`` of the links of sampled rows.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     fit = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
@@ -296,7 +341,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, beam: int = 32, recall
     index = (dealt.groupBy("width", "shards", "shard").applyInPandas(
         lambda key, frame: _pack(int(key[2]), frame).assign(width=int(key[0]), shards=int(key[1])),
         f"{_INDEX_SCHEMA}, width int, shards int").checkpoint())
-    # every shard meets itself and those after it; a link found from either side counts for both
+    # every shard meets itself and those after it
     pairs = (index.withColumn("other", F.explode(F.sequence("shard", F.col("shards") - 1))).alias("a")
              .join(index.alias("b"), (F.col("a.width") == F.col("b.width")) & (F.col("a.other") == F.col("b.shard")))
              .select(F.struct("a.*").alias("a"), F.struct("b.*").alias("b")))
@@ -305,12 +350,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, beam: int = 32, recall
         for frame in frames:
             for a_row, b_row in zip(frame["a"], frame["b"]):
                 a, b, same = _Shard(a_row), _Shard(b_row), a_row["shard"] == b_row["shard"]
-                width = beam
-                table = _link_table(a, b, cosine, width, same)
-                while _missed(a, b, table, cosine, same) > 1 - recall and width < len(b.ids):
-                    width *= 2
-                    table |= _link_table(a, b, cosine, width, same)
-                yield _summary(a, b, table, same)
+                yield _summary(a, b, _link_table(a, b, cosine, beam, recall, same), same)
 
     spark = vectors.sparkSession
     found = (pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -6,6 +6,7 @@ All texts, conversations and personal data here are made up for the tests.
 import hashlib
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -84,6 +85,31 @@ def test_vector_links_match_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("links, wide_enough", [(600, 64), (40, 10 ** 9)])
+def test_lost_links_are_noticed_where_links_are_rare(links, wide_enough):
+    class LossyGraph:
+        """Finds only links to even rows unless the beam is wide enough."""
+
+        def __init__(self, vectors):
+            self.vectors = vectors.astype(np.float32)
+
+        def within(self, queries, least, beam):
+            query, row = np.nonzero(queries @ self.vectors.T >= least)
+            seen = (row % 2 == 0) | (beam >= wide_enough)
+            return query[seen], row[seen]
+
+    rng = np.random.default_rng(6)
+    left, right = rng.normal(size=(2, 20_000, 48))
+    right[:links] = left[:links]
+    shards = []
+    for points in (left, right):
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        shards.append(SimpleNamespace(ids=np.arange(len(points)), vectors=points, graph=LossyGraph(points)))
+    table = vector_links._link_table(*shards, cosine=0.9, beam=32, recall=0.98, same=False)
+    row, other = np.nonzero(np.unpackbits(table[:links], axis=1))
+    assert row.tolist() == other.tolist() == list(range(links)) and not table[links:].any()
+
+
 def test_personal_data_spans_and_masks(spark):
     texts = ["é🙂 x.y@mail.test or 10.2.3.4, 999.1.1.1", "card 4929-3483-8514-6306 call +1 (017) 555-7713.", None, "",
              "a@b.c_d@e.f.g", "9" * 20000, "nothing here", 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"']
