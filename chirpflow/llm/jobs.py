@@ -1,8 +1,8 @@
 """Text-preparation jobs over the tables in a folder.
 
 Each job takes (spark, base), where base holds ``documents``, ``labels``,
-``embeddings`` and ``conversations`` as Parquet, applies one operator to its
-whole table and returns a report by document, vector or conversation.
+``embeddings``, ``pages`` and ``benchmark`` as Parquet, applies one operator to
+its whole table and returns a report by document, vector or page.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import (byte_bpe, jaccard_join, license_scan, personal_data, quality_rules, sequence_packing,
-                           shard_tree, toxicity, vector_links)
+from chirpflow.llm import (byte_bpe, hard_negatives, importance_resampling, jaccard_join, license_scan, page_text,
+                           personal_data, quality_rules, sequence_packing, shard_tree, toxicity, vector_links)
 from chirpflow.session import new_run_dir
 from chirpflow.sources.tables import read_table
 
@@ -65,3 +65,20 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Shard and slot of each document over 24 shards, and its shard if there were 25."""
     tree = shard_tree.even_tree(regions=2, racks=3, shards=4)
     return shard_tree.assign_shards(read_table(spark, base, "documents"), tree, shard_tree.with_new_shard(tree, 24))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of each stored page."""
+    return page_text.extract_main_text(read_table(spark, base, "pages"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector counts
+    under the next of the ten labels, so that close rows differ in label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The tenth of the documents drawn for its likeness to the benchmark texts."""
+    return importance_resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
