@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 # Fields read from a payload; anything else in the object is ignored.
 PAYLOAD_MESSAGE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -29,12 +27,10 @@ PAYLOAD_MESSAGE_SCHEMA = T.StructType([
             T.StructField("id", T.LongType()),
         ]))),
     ])),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -42,30 +38,20 @@ STRICT_JSON = {
 }
 
 
-def parsed(value: Column | str) -> Column:
-    c = F.col(value) if isinstance(value, str) else value
-    return F.from_json(c, PAYLOAD_MESSAGE_SCHEMA, STRICT_JSON)
-
-
-def is_json_object(value: Column) -> Column:
-    """Whether a text is one JSON object and nothing else but white space.
+def with_decoded(df: DataFrame, value: str = "value", out: str = "msg") -> DataFrame:
+    """Add ``out`` (the parsed message, null unless valid) and ``ok``.
 
     The parser stops after the first value it has read, so the text is
-    parsed inside a list and inside an object: what follows a complete
-    object can't close both.
+    parsed inside an object and inside a list: what follows a complete
+    object can't close both. The first parse also reads the fields; one of
+    another type than declared is null.
     """
-    inside = [F.try_parse_json(F.concat(F.lit(a), value, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
-    return F.coalesce(F.regexp_like(value, F.lit(r"^[ \t\r\n]*\{")) & inside[0].isNotNull() & inside[1].isNotNull(),
-                      F.lit(False))
-
-
-def with_decoded(df: DataFrame, value: str = "value", out: str = "msg") -> DataFrame:
-    """Add ``out`` (the parsed message, null unless valid) and ``ok``."""
-    p = df.withColumn("_p", parsed(value))
-    ok = is_json_object(F.col(value)) & F.col("_p").isNotNull()
-    return (p.withColumn("ok", F.coalesce(ok, F.lit(False)))
-            .withColumn(out, F.when(F.col("ok"), F.col("_p").dropFields(CORRUPT)))
-            .drop("_p"))
+    member = F.from_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")),
+                         T.StructType([T.StructField("v", PAYLOAD_MESSAGE_SCHEMA)]), STRICT_JSON)
+    items = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<struct<_: boolean>>", STRICT_JSON)
+    alone = (F.size(items) == 1) & F.get(items, 0).isNotNull()
+    return (df.withColumn(out, F.when(alone, member["v"]))
+            .withColumn("ok", F.col(out).isNotNull()))
 
 
 def mention_ids(msg: str = "msg") -> Column:

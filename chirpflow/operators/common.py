@@ -142,6 +142,27 @@ def row_number_in_groups(df: DataFrame, group: list[str], order: list,
             .drop("_pid", "_pos", "_before", "_first"))
 
 
+def running_before(df: DataFrame, group: list[str], order: list, value: str, out: str, how: str = "sum") -> DataFrame:
+    """Add ``out``: the "sum", "max" or "min" of ``value`` over the rows of the
+    same group that come before a row by ``order``; null where there are none.
+
+    Rows are range-partitioned on (group, order), so a hot group, or the only
+    one, is spread over many tasks. Each partition passes its total for a
+    group on to the later ones, one small row each. ``order`` should be unique
+    within a group, or else ties are in any order. Groups are never null.
+    """
+    total, pick = {"sum": (F.sum, None), "max": (F.max, F.greatest), "min": (F.min, F.least)}[how]
+    parts = df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    own = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    passed = (parts.groupBy("_pid", *group).agg(total(value).alias("_own"))
+              .withColumn("_passed", total("_own").over(earlier)).drop("_own"))
+    joined = (pick("_passed", "_inside") if pick
+              else F.coalesce(F.col("_passed") + F.col("_inside"), "_passed", "_inside"))
+    return (parts.withColumn("_inside", total(value).over(own)).join(passed, ["_pid", *group])
+            .withColumn(out, joined).drop("_pid", "_inside", "_passed"))
+
+
 # Rows per bucket when a group's ordered list is built in two stages.
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096

@@ -8,6 +8,10 @@ a word's neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -149,3 +153,52 @@ def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_cou
                      numPartitions=partitions, seed=seed, inputCol="tokens",
                      maxSentenceLength=max(1, longest), outputCol="_v").fit(sents.select("tokens"))
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+
+
+def nearest_words(vectors: DataFrame, most: int = 10, block_words: int = 4096) -> DataFrame:
+    """(word, rank, neighbour, similarity): the ``most`` most similar other
+    words of each word of ``vectors`` (word, vector), by cosine, then by word.
+
+    Words lie in blocks. A task takes one block past all the others and keeps
+    the best so far of each of its words, so no table of pairs arises.
+    """
+    spark = vectors.sparkSession
+    blocks = max(1, -(-vectors.count() // block_words))
+    packed = (vectors.groupBy(F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("word", "vector")).alias("m"))
+              .select("block", F.col("m.word").alias("words"), F.flatten("m.vector").alias("vectors")).checkpoint())
+    own = packed.select(F.col("block").alias("own"), F.col("words").alias("own_words"), F.col("vectors").alias("own_vectors"),
+                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    tasks = max(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def unit(words, values) -> np.ndarray:
+        x = np.asarray(values, dtype=np.float64).reshape(len(words), -1)
+        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+
+    def ranked(best: list[list[tuple[float, str]]], words) -> pd.DataFrame:
+        return pd.DataFrame([(w, i + 1, other, -s) for w, found in zip(words, best) for i, (s, other) in enumerate(found)],
+                            columns=["word", "rank", "neighbour", "similarity"])
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, words, best = None, [], []
+        for frame in frames:
+            for row in frame.itertuples():
+                if row.own != block:
+                    yield ranked(best, words)
+                    block, words, best = row.own, row.own_words, [[] for _ in row.own_words]
+                near = np.clip(unit(words, row.own_vectors) @ unit(row.words, row.vectors).T, -1, 1)
+                # everything at least as close as the last that can be among the best, ties included
+                last = np.partition(near, max(0, near.shape[1] - most - 1), axis=1)[:, max(0, near.shape[1] - most - 1)]
+                for i, (scores, least) in enumerate(zip(near, last)):
+                    found = [(-float(scores[j]), row.words[j]) for j in np.nonzero(scores >= least)[0] if row.words[j] != words[i]]
+                    best[i] = sorted(best[i] + found)[:most]
+        yield ranked(best, words)
+
+    pairs = own.join(packed, "block").repartition(tasks, "own").sortWithinPartitions("own")
+    return pairs.mapInPandas(search, "word string, rank int, neighbour string, similarity double")
+
+
+def similar_words(texts: DataFrame, most: int = 10) -> DataFrame:
+    """The most similar words of every word of ``texts`` (file_id, value), by
+    skip-gram vectors learned from them."""
+    return nearest_words(train_word_vectors(sentences(texts)).checkpoint(), most)

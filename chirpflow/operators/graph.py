@@ -78,6 +78,46 @@ def simple_edges(messages: DataFrame) -> DataFrame:
     return e.where(F.col("src") != F.col("dst")).distinct()
 
 
+def triangles(nodes: DataFrame, e: DataFrame) -> DataFrame:
+    """(node_id, neighbours, triangles, clustering) of ``nodes`` (node_id)
+    under undirected edges ``e`` (src, dst).
+
+    Each edge points from the node with fewer neighbours to the one with
+    more. Then no node points to more than the square root of twice the
+    edges, so popular nodes' neighbours are never all paired: a triangle is a
+    node that both ends of an edge point to.
+    """
+    edges = (e.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degrees = (edges.select(F.explode(F.array("a", "b")).alias("node_id")).groupBy("node_id")
+               .agg(F.count(F.lit(1)).alias("neighbours")).checkpoint())
+    degree = [degrees.select(F.col("node_id").alias(end), F.col("neighbours").alias(f"n_{end}")) for end in ("a", "b")]
+    order = F.array_sort(F.array(F.struct(F.col("n_a").alias("n"), F.col("a").alias("id")),
+                                 F.struct(F.col("n_b").alias("n"), F.col("b").alias("id"))))
+    pointed = (edges.join(degree[0], "a").join(degree[1], "b")
+               .select(order[0]["id"].alias("low"), order[1]["id"].alias("high")).checkpoint())
+    targets = pointed.groupBy("low").agg(F.collect_list("high").alias("targets")).checkpoint()
+    # a second join key, so that both sides are shuffled for the join and a popular node's edges can be split
+    others = targets.select(F.col("low").alias("high"), F.col("targets").alias("others"), F.xxhash64("low").alias("h"))
+    common = (pointed.join(targets, "low").withColumn("h", F.xxhash64("high")).join(others, ["high", "h"])
+              .select("low", "high", F.array_intersect("targets", "others").alias("third"))
+              .where(F.size("third") > 0))
+    corner = F.concat(F.array(F.struct(F.col("low").alias("node_id"), F.size("third").alias("n")),
+                              F.struct(F.col("high").alias("node_id"), F.size("third").alias("n"))),
+                      F.transform("third", lambda x: F.struct(x.alias("node_id"), F.lit(1).alias("n"))))
+    counted = common.select(F.inline(corner)).groupBy("node_id").agg(F.sum("n").alias("triangles"))
+    found = F.coalesce("triangles", F.lit(0))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return (nodes.join(degrees, "node_id", "left").join(counted, "node_id", "left")
+            .select("node_id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), found.alias("triangles"),
+                    F.when(F.col("neighbours") > 1, found / pairs).otherwise(0.0).alias("clustering")))
+
+
+def mention_triangles(messages: DataFrame) -> DataFrame:
+    """Triangles and clustering of every user of the mention graph."""
+    return triangles(mention_nodes(messages).select("node_id"), simple_edges(messages))
+
+
 def connected_components(messages: DataFrame) -> DataFrame:
     """Weakly connected components of the mention graph."""
     return components(mention_nodes(messages).select("node_id"), simple_edges(messages))
@@ -188,22 +228,26 @@ def pagerank(messages: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     e = simple_edges(messages)
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # Partitioned by source once (kept by the checkpoint): rounds that cannot
-    # broadcast the ranks shuffle only the ranks.
-    edges = e.join(outdeg, "src").repartition(_partitions(nodes), "src").checkpoint()
+    # broadcast the ranks shuffle only the ranks. A source with very many edges
+    # has several parts, each of which gets its rank.
+    parts = F.col("deg") / EDGES_PER_TASK
+    edges = (e.join(outdeg, "src").withColumn("part", F.pmod(F.xxhash64("dst"), F.ceil(parts)))
+             .repartition(_partitions(nodes), "src", "part").checkpoint())
     ranks = (nodes.join(outdeg.withColumnRenamed("src", "node_id"), "node_id", "left")
-             .select("node_id", F.lit(1.0 / n).alias("rank"),
+             .select("node_id", F.lit(1.0 / n).alias("rank"), F.ceil(parts).alias("parts"),
                      F.col("deg").isNull().alias("dangling"))
              .checkpoint())
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     small = n <= MAX_BROADCAST_ROWS
     for _ in range(max_rounds):
-        current = ranks.select(F.col("node_id").alias("src"), "rank")
-        contrib = (edges.join(F.broadcast(current) if small else current, "src")
+        current = ranks.where("not dangling").select(
+            F.col("node_id").alias("src"), "rank", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+        contrib = (edges.join(F.broadcast(current) if small else current, ["src", "part"])
                    .groupBy(F.col("dst").alias("node_id"))
                    .agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
         new = (ranks.join(contrib, "node_id", "left")
-               .select("node_id", "dangling", F.col("rank").alias("old"),
+               .select("node_id", "dangling", "parts", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
                                                        + F.lit(dangling_mass / n))).alias("rank"))
                .checkpoint())

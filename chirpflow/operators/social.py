@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chirpflow.functions.dates import utc_date
-from chirpflow.operators.common import broadcast_if_small, ordered_lists, row_number_in_groups
+from chirpflow.functions.dates import utc_date, utc_hour
+from chirpflow.operators.common import broadcast_if_small, ordered_lists, row_number_in_groups, running_before
 
 PAGE_SIZE = 25
 
@@ -86,12 +86,11 @@ def follow_suggestions(members: DataFrame, followers: DataFrame, k: int = 5) ->
     """
     e = follow_edges(followers, self_edges=False)
     first = e.select(F.col("follower_id").alias("a"), F.col("followed_id").alias("b"))
-    second = e.select(F.col("follower_id").alias("b"), F.col("followed_id").alias("c"))
     member_ids = members.select(F.col("id").alias("c")).distinct()
+    second = e.select(F.col("follower_id").alias("b"), F.col("followed_id").alias("c")).join(member_ids, "c", "left_semi")
     already = e.select(F.col("follower_id").alias("a"), F.col("followed_id").alias("c"))
     scores = (first.join(second, "b").where(F.col("a") != F.col("c"))
               .groupBy("a", "c").agg(F.count(F.lit(1)).alias("score"))
-              .join(member_ids, "c", "left_semi")
               .join(already, ["a", "c"], "left_anti"))
     ranked = scores.withColumn(
         "rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), F.asc("c"))))
@@ -141,7 +140,8 @@ def home_feeds(members: DataFrame, followers: DataFrame, posts: DataFrame,
 
     Only an author's ``k`` newest posts can reach any reader's first page,
     so authors are cut to those before the fan-out join; a prolific author
-    then costs at most ``k`` rows per follower.
+    then costs at most ``k`` rows per follower. Only ids and times are ranked;
+    the texts are attached to the posts that remain.
     """
     readers = members.select(F.col("id").alias("reader_id")).distinct()
     # Self-edges add nothing to a feed that already holds the reader's own
@@ -151,16 +151,73 @@ def home_feeds(members: DataFrame, followers: DataFrame, posts: DataFrame,
                .join(readers, "reader_id", "left_semi"))
     sources = follows.unionByName(readers.select("reader_id", F.col("reader_id").alias("author_id")))
     recent = newest_per_author(posts, k).select(
-        F.col("user_id").alias("author_id"), F.col("id").alias("post_id"), "body", "timestamp")
+        F.col("user_id").alias("author_id"), F.col("id").alias("post_id"), "timestamp")
     fanout = sources.join(broadcast_if_small(recent), "author_id")
     w = Window.partitionBy("reader_id").orderBy(F.desc("timestamp"), F.desc("post_id"))
     page = fanout.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     names = members.select(F.col("id").alias("author_id"), "username")
-    return (page.join(names, "author_id", "left")
+    bodies = posts.select(F.col("id").alias("post_id"), "body")
+    return (page.join(bodies, "post_id").join(names, "author_id", "left")
             .select("reader_id", F.col("rank").cast("int"), "post_id", "author_id", "username",
                     "body", "timestamp"))
 
 
+def unseen_posts(members: DataFrame, followers: DataFrame, posts: DataFrame) -> DataFrame:
+    """(id, unseen, authors, newest) for every member: posts by followed
+    accounts since the member's last visit, or all of them without one.
+
+    Follows and posts meet on one time line per author, newest first, where
+    a follow stands at its member's last visit: the running count of posts up to
+    there is what the member hasn't seen. Posts are never joined to followers.
+    """
+    dated = _dated_posts(posts)
+    made = dated.groupBy(F.col("user_id").alias("author"), F.col("timestamp").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    visits = (follow_edges(followers, self_edges=False).join(members.select(F.col("id").alias("follower_id"), "last_seen"), "follower_id")
+              .select(F.col("followed_id").alias("author"), F.col("last_seen").alias("at"), "follower_id"))
+    line = made.unionByName(visits, allowMissingColumns=True)
+    # at equal times a visit comes first, as only later posts count
+    order = [F.col("at").desc_nulls_last(), F.col("follower_id").asc_nulls_last()]
+    counted = running_before(line, ["author"], order, "n", "unseen").where("follower_id is not null and unseen > 0")
+    newest = dated.groupBy(F.col("user_id").alias("author")).agg(F.max("timestamp").alias("newest"))
+    of_member = (counted.select("author", "follower_id", "unseen").join(newest, "author")
+                 .groupBy(F.col("follower_id").alias("id"))
+                 .agg(F.sum("unseen").alias("unseen"), F.count(F.lit(1)).alias("authors"), F.max("newest").alias("newest")))
+    return (members.select("id").join(of_member, "id", "left")
+            .select("id", F.coalesce("unseen", F.lit(0)).alias("unseen"), F.coalesce("authors", F.lit(0)).alias("authors"), "newest"))
+
+
+def _joined_visits(visits: DataFrame, within: list[str], gap_minutes: float) -> DataFrame:
+    """Join visits of the same ``within`` that are no more than the gap apart."""
+    line = Window.partitionBy(*within).orderBy("started_at", "ended_at")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(line))
+    apart = F.coalesce(pause > int(gap_minutes * 60_000_000), F.lit(True))
+    return (visits.withColumn("apart", apart).withColumn("visit", F.count_if("apart").over(line))
+            .groupBy(*within, "visit").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                           F.sum("actions").alias("actions")).drop("visit"))
+
+
+def member_visits(members: DataFrame, posts: DataFrame, follow_actions: DataFrame, registrations: DataFrame,
+                  gap_minutes: float = 30) -> DataFrame:
+    """(user_id, started_at, ended_at, actions): a member's actions, each no
+    more than the gap after the one before, as one visit.
+
+    Visits are built within each hour first and then joined across hours, so
+    that even the busiest account's actions are spread over many tasks.
+    """
+    actions = (posts.select("user_id", F.col("timestamp").alias("at"))
+               .unionByName(follow_actions.dropDuplicates(["action_id"]).select(
+                   F.col("follower_id").alias("user_id"), F.col("acted_at").alias("at")))
+               .unionByName(registrations.dropDuplicates(["request_id"]).select(
+                   "user_id", F.col("submitted_at").alias("at")))
+               .where(F.col("user_id").isNotNull() & F.col("at").isNotNull())
+               .groupBy("user_id", "at").agg(F.count(F.lit(1)).alias("actions")))
+    single = actions.select("user_id", utc_hour("at").alias("hour"), F.col("at").alias("started_at"),
+                            F.col("at").alias("ended_at"), "actions")
+    hourly = _joined_visits(single, ["user_id", "hour"], gap_minutes).drop("hour")
+    known = members.select(F.col("id").alias("user_id")).distinct()
+    return _joined_visits(hourly.join(known, "user_id", "left_semi"), ["user_id"], gap_minutes)
+
+
 def paginate_author_posts(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Page, slot and neighbour flags of every post in its author's timeline."""
     dated = _dated_posts(posts).select("id", "user_id", "timestamp")

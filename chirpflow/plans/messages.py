@@ -3,14 +3,15 @@ and the mention graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions import text as tx
 from chirpflow.functions.dates import message_day
 from chirpflow.operators import graph
-from chirpflow.operators.common import broadcast_if_small
+from chirpflow.operators.common import MAX_BROADCAST_ROWS, row_count_at_most
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
+from chirpflow.operators.vocabulary import feature_vocabulary, stop_words
 from chirpflow.session import new_run_dir
 from chirpflow.sources.files import read_json_archive
 from chirpflow.sources.tables import read_messages, read_table
@@ -33,6 +34,11 @@ def _distinct_messages(rows: DataFrame) -> DataFrame:
             .select("id", *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 
+def _whole_row() -> Column:
+    """A hash of all columns of a row."""
+    return F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+
+
 def english_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each lower-cased word over all English messages."""
     msgs = _english(read_messages(spark, base)).select("text")
@@ -89,46 +95,43 @@ def strip_entities(spark: SparkSession, base: str) -> DataFrame:
     return _distinct_messages(toks)
 
 
-def _tokenized(spark: SparkSession, base: str, english_only: bool) -> DataFrame:
-    """(id, tokens) per distinct message: tokens are computed row by row,
-    then rows are de-duplicated by id."""
-    msgs = read_messages(spark, base)
-    if english_only:
-        msgs = _english(msgs)
-    msgs = msgs.select("id", "text").withColumn("_row", F.monotonically_increasing_id())
+def tokenize_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Masked tokens of every message that are known words, in order."""
+    msgs = read_messages(spark, base).select("id", "text").withColumn("_row", F.monotonically_increasing_id())
     toks = with_message_tokens(msgs, "text", read_table(spark, base, "word_list"), ["_row"])
     return _distinct_messages(toks.select("id", "tokens"))
 
 
-def tokenize_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Masked tokens of every message that are known words, in order."""
-    return _tokenized(spark, base, english_only=False)
+def _message_terms(spark: SparkSession, base: str, vocabulary: DataFrame) -> DataFrame:
+    """(id, row, term, tf): how often each English message has each term of
+    ``vocabulary``. Rows equal in every column are one message; those that only
+    share an id are not.
 
+    Counting reuses the partitioning that dropping repeated rows leaves."""
+    msgs = _english(read_messages(spark, base)).select("id", "text", _whole_row().alias("row"))
+    toks = with_message_tokens(msgs, "text", vocabulary, ["id", "row"]).select("id", "row", "tokens")
+    return (toks.dropDuplicates(["id", "row"]).select("id", "row", F.explode("tokens").alias("term"))
+            .groupBy("id", "row", "term").agg(F.count(F.lit(1)).alias("tf")))
 
-def term_frequency(spark: SparkSession, base: str) -> DataFrame:
-    """Long-form (id, term, tf) counts of known words per English message.
 
-    The count by (id, term) reuses the hash partitioning by id left by the
-    de-duplication, so it adds no second shuffle."""
-    toks = _tokenized(spark, base, english_only=True)
-    return (toks.select("id", F.explode("tokens").alias("term"))
-            .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
+def term_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Long-form (id, term, tf) counts of feature terms per English message."""
+    return _message_terms(spark, base, feature_vocabulary(read_table(spark, base, "word_list"))).drop("row")
 
 
 def tfidf_features(spark: SparkSession, base: str, min_doc_freq: int = 100) -> DataFrame:
-    """tf * ln((N + 1) / (df + 1)), zero where df < ``min_doc_freq``."""
-    # N from a narrow scan (id, lang) instead of materializing the tokens.
-    n_docs = _english(read_messages(spark, base)).select("id").distinct().count()
-    toks = _tokenized(spark, base, english_only=True)
-    tf = (toks.select("id", F.explode("tokens").alias("term"))
-          .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    # One row per vocabulary term: broadcast after a size check.
+    """tf * ln((N + 1) / (df + 1)), zero where df < ``min_doc_freq``, over the
+    N distinct English messages. Those that share an id are added up."""
+    known = read_table(spark, base, "word_list")
+    n_docs = _english(read_messages(spark, base)).select(_whole_row()).distinct().count()
+    tf = _message_terms(spark, base, known)
     doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # no more terms than the word list has
+    small = row_count_at_most(known, MAX_BROADCAST_ROWS) is not None
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1.0)))
-    return (tf.join(broadcast_if_small(doc_freq), "term")
-            .select("id", "term", "tf",
-                    F.when(F.col("df") < min_doc_freq, F.lit(0.0))
-                    .otherwise(F.col("tf") * idf).alias("weight")))
+    return (tf.groupBy("id", "term").agg(F.sum("tf").alias("tf"))
+            .join(F.broadcast(doc_freq) if small else doc_freq, "term")
+            .select("id", "term", "tf", F.when(F.col("df") < min_doc_freq, F.lit(0.0)).otherwise(F.col("tf") * idf).alias("weight")))
 
 
 def _scored(spark: SparkSession, base: str, columns: list) -> DataFrame:
@@ -152,8 +155,7 @@ def score_tweets(spark: SparkSession, base: str) -> DataFrame:
 def sentiment_by_author(spark: SparkSession, base: str) -> DataFrame:
     """Per author: English messages, positive ones and their share. Rows
     that repeat in full count once."""
-    whole = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
-    scored = _scored(spark, base, [whole.alias("row"), F.col("user.id").alias("author_id")])
+    scored = _scored(spark, base, [_whole_row().alias("row"), F.col("user.id").alias("author_id")])
     distinct = scored.select("row", "author_id", "prediction").distinct()
     return (distinct.groupBy("author_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("prediction").cast("long").alias("positive"))
@@ -185,6 +187,11 @@ def mention_graph_size(spark: SparkSession, base: str) -> DataFrame:
     return graph.mention_graph_size(read_messages(spark, base))
 
 
+def mention_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """How tightly each user's contacts are linked to one another."""
+    return graph.mention_triangles(read_messages(spark, base))
+
+
 def mention_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.connected_components(read_messages(spark, base))
 
@@ -239,20 +246,26 @@ WITH m AS (SELECT DISTINCT id, text FROM tweets), {_KEPT}
 SELECT id, tokens FROM tok
 """
 
+_MESSAGES = "m AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM tweets WHERE lang = 'en'))"
+_STOP_WORDS = ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words())
+
 TERM_FREQUENCY_SQL = f"""
-WITH m AS (SELECT DISTINCT id, text FROM tweets WHERE lang = 'en'), {_KEPT}
+WITH {_MESSAGES}, {_KEPT.replace("FROM word_list)", f"""FROM (
+    SELECT term FROM word_list
+    UNION ALL VALUES ('pseudotwitterreplacement'), ('linkwebsitereplacement'), ('retweetreplacement'))
+    WHERE term NOT IN ({_STOP_WORDS}))""")}
 SELECT id, term, count(*)::BIGINT AS tf
-FROM (SELECT id, unnest(tokens) AS term FROM tok) GROUP BY id, term
+FROM (SELECT rid, id, unnest(tokens) AS term FROM tok) GROUP BY rid, id, term
 """
 
 TFIDF_FEATURES_SQL = f"""
-WITH m AS (SELECT DISTINCT id, text FROM tweets WHERE lang = 'en'), {_KEPT},
-tf AS (SELECT id, term, count(*)::BIGINT AS tf FROM (SELECT id, unnest(tokens) AS term FROM tok) GROUP BY id, term),
+WITH {_MESSAGES}, {_KEPT},
+tf AS (SELECT rid, id, term, count(*)::BIGINT AS tf FROM (SELECT rid, id, unnest(tokens) AS term FROM tok) GROUP BY ALL),
 d AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
 n AS (SELECT count(*) AS n FROM m)
-SELECT id, term, tf,
-       CASE WHEN df < 100 THEN 0.0 ELSE tf * ln((n.n + 1.0) / (df + 1.0)) END AS weight
-FROM tf JOIN d USING (term), n
+SELECT id, term, sum(tf)::BIGINT AS tf,
+       CASE WHEN df < 100 THEN 0.0 ELSE sum(tf) * ln((n.n + 1.0) / (df + 1.0)) END AS weight
+FROM tf JOIN d USING (term), n GROUP BY id, term, df, n.n
 """
 
 SCORE_TWEETS_SQL = f"""
@@ -304,3 +317,14 @@ SELECT (SELECT count(DISTINCT "user".id) FROM tweets)::BIGINT AS emitters,
        count(DISTINCT node_id)::BIGINT AS nodes
 FROM ids
 """
+
+MENTION_TRIANGLES_SQL = """
+WITH m AS (SELECT "user".id AS a, unnest(list_transform(entities.user_mentions, lambda x: x.id)) AS b FROM tweets),
+nodes AS (SELECT "user".id AS n FROM tweets UNION SELECT b FROM m),
+e AS (SELECT a, b FROM m WHERE a <> b UNION SELECT b, a FROM m WHERE a <> b),
+d AS (SELECT a AS n, count(*) AS k FROM e GROUP BY a),
+t AS (SELECT x.a AS n, count(*) AS t FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT n AS node_id, coalesce(k, 0) AS neighbours, coalesce(t, 0) AS triangles,
+       CASE WHEN k > 1 THEN coalesce(t, 0) / (k * (k - 1) / 2) ELSE 0.0 END AS clustering
+FROM nodes LEFT JOIN d USING (n) LEFT JOIN t USING (n) WHERE n IS NOT NULL
+"""

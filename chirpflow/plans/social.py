@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from chirpflow.functions.dates import age_seconds, long_date, utc_hour
 from chirpflow.functions.hashing import avatar_url
 from chirpflow.functions.text import keyed_word_columns
-from chirpflow.operators import forms, social
-from chirpflow.session import new_run_dir
+from chirpflow.operators import changes, forms, social
+from chirpflow.session import new_run_dir, shared_dir
+from chirpflow.sources.keyed import put_rows, read_rows
 from chirpflow.sources.tables import read_table
-from chirpflow.sources.versions import apply_changes, write_version
 
 AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
@@ -22,6 +23,13 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a new table and read back."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def follow_counts(spark: SparkSession, base: str) -> DataFrame:
     return social.follow_counts(_t(spark, base, "members"), _t(spark, base, "followers"))
 
@@ -103,29 +111,39 @@ def concat_daily_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def post_word_cells(spark: SparkSession, base: str) -> DataFrame:
     """Cells for bulk load, written as a long-form table and read back."""
-    cells = social.post_word_cells(_t(spark, base, "posts"))
-    path = new_run_dir(spark, "post_word_cells")
-    cells.write.parquet(path)
-    return spark.read.parquet(path)
+    return _stored(social.post_word_cells(_t(spark, base, "posts")), "post_word_cells")
 
 
 def post_word_columns(spark: SparkSession, base: str) -> DataFrame:
     """Posts under the row key ``test<id>`` with their first two words as
-    columns, written as a table version, so that a rerun replaces rows."""
+    columns, in one table for each ``base``, where a rerun replaces rows."""
     rows = _t(spark, base, "posts").where(F.col("body").isNotNull()).select(*keyed_word_columns("id", "body", "test"))
     named = rows.withColumnsRenamed({"word0": "first_word", "word1": "second_word"})
-    return spark.read.parquet(write_version(named, new_run_dir(spark, "post_words")))
+    table = f"{shared_dir(spark)}/post_words-{zlib.crc32(base.encode()):08x}"
+    put_rows(named, table)
+    return read_rows(spark, table, ["row_key"])
 
 
 def apply_post_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Posts after a log of puts and deletes, written as a new table version.
+    """Posts after a log of puts and deletes, written as a new table."""
+    return _stored(changes.apply_changes(_t(spark, base, "posts"), _t(spark, base, "post_changes"), ["id"]), "posts")
+
+
+def post_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each post with the time it held, stored as a table;
+    ``changes.as_of`` reads the posts of any time from it."""
+    return _stored(changes.history(_t(spark, base, "posts"), _t(spark, base, "post_changes"), "id"), "post_history")
+
+
+def unseen_feed_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts by followed accounts since each member's last visit."""
+    return social.unseen_posts(_t(spark, base, "members"), _t(spark, base, "followers"), _t(spark, base, "posts"))
+
 
-    The last change of a post decides; changes without an id or with another
-    action are left out.
-    """
-    changes = _t(spark, base, "post_changes").where(F.col("id").isNotNull() & F.col("action").isin("put", "delete"))
-    posts = apply_changes(_t(spark, base, "posts"), changes, ["id"], op="action", order=["changed_at", "change_id"])
-    return spark.read.parquet(write_version(posts, new_run_dir(spark, "posts")))
+def member_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Each member's visits, with their start, end and number of actions."""
+    return social.member_visits(_t(spark, base, "members"), _t(spark, base, "posts"), _t(spark, base, "follow_actions"),
+                                _t(spark, base, "registrations"))
 
 
 def validate_registrations(spark: SparkSession, base: str) -> DataFrame:
@@ -133,33 +151,24 @@ def validate_registrations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_follow_actions(spark: SparkSession, base: str) -> DataFrame:
-    """New follow-edge snapshot, written as a new table version."""
+    """The follow edges after the requests, written as a new table."""
     edges = forms.apply_follow_actions(_t(spark, base, "followers"), _t(spark, base, "follow_actions"),
                                        _t(spark, base, "members"))
-    path = write_version(edges, new_run_dir(spark, "followers"))
-    return spark.read.parquet(path)
+    return _stored(edges, "followers")
 
 
 def register_members(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted sign-ups; members with them appended and the refused forms
-    are written as new table versions."""
+    """Accepted sign-ups, written as a table of their own to append to the
+    members, as are the refused forms."""
     members = _t(spark, base, "members")
     accepted, refused = forms.register_members(_t(spark, base, "registrations"), members)
-    run = new_run_dir(spark, "register_members")
-    accepted_path = write_version(accepted, f"{run}/accepted")
-    accepted = spark.read.parquet(accepted_path)
-    new_members = members.unionByName(
-        accepted.select("id", "username", "email", F.lit(None).cast("string").alias("about_me"),
-                        "last_seen"))
-    write_version(new_members, f"{run}/members")
-    write_version(refused, f"{run}/rejects")
-    return accepted
+    _stored(refused, "refused_forms")
+    return _stored(accepted, "new_members")
 
 
 def edit_profiles(spark: SparkSession, base: str) -> DataFrame:
     snap = forms.edit_profiles(_t(spark, base, "registrations"), _t(spark, base, "members"))
-    path = write_version(snap, new_run_dir(spark, "members"))
-    return spark.read.parquet(path)
+    return _stored(snap, "members")
 
 
 # ---------------------------------------------------------------- expected-result SQL
@@ -441,3 +450,32 @@ SELECT date_trunc('hour', ts) AS hour, count(DISTINCT id)::BIGINT AS active
 FROM a WHERE id IS NOT NULL AND ts IS NOT NULL AND id IN (SELECT id FROM members)
 GROUP BY 1
 """
+
+UNSEEN_FEED_POSTS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id, followed_id FROM followers WHERE follower_id <> followed_id),
+u AS (SELECT m.id, p.user_id, p.timestamp FROM members m JOIN e ON e.follower_id = m.id
+      JOIN posts p ON p.user_id = e.followed_id
+      WHERE p.timestamp IS NOT NULL AND (m.last_seen IS NULL OR p.timestamp > m.last_seen))
+SELECT m.id, count(u.user_id) AS unseen, count(DISTINCT u.user_id) AS authors, max(u.timestamp) AS newest
+FROM members m LEFT JOIN u USING (id) GROUP BY m.id
+"""
+
+MEMBER_VISITS_SQL = """
+WITH a AS (SELECT user_id, timestamp AS t FROM posts
+           UNION ALL SELECT follower_id, acted_at FROM (SELECT DISTINCT ON (action_id) * FROM follow_actions)
+           UNION ALL SELECT user_id, submitted_at FROM (SELECT DISTINCT ON (request_id) * FROM registrations)),
+b AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t) AS before
+      FROM a WHERE t IS NOT NULL AND user_id IN (SELECT id FROM members)),
+v AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR t - before > INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY user_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM b)
+SELECT user_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS actions FROM v GROUP BY user_id, visit
+"""
+
+POST_HISTORY_SQL = """
+WITH c AS (SELECT id, changed_at, arg_max(post_changes, change_id) AS c FROM post_changes
+           WHERE id IS NOT NULL AND action IN ('put', 'delete') GROUP BY id, changed_at),
+v AS (SELECT id, changed_at, c.action, c.body, c.timestamp, c.user_id, c.language FROM c
+      UNION ALL SELECT id, NULL, 'put', body, timestamp, user_id, language FROM posts),
+h AS (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to FROM v)
+SELECT id, changed_at AS valid_from, valid_to, body, timestamp, user_id, language FROM h WHERE action = 'put'
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.payloads import mention_ids, with_decoded
+from chirpflow.operators.vocabulary import feature_vocabulary, stop_words
 from chirpflow.session import new_run_dir
-from chirpflow.sources.tables import read_payloads, read_table
+from chirpflow.sources.tables import DELIVERY_SCHEMA, LABELLED_SCHEMA, read_payloads, read_table
 from chirpflow.streaming import jobs
 from chirpflow.streaming.sources import payload_files
 
@@ -43,23 +44,40 @@ def decode_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """First delivery of each message id, with its number of copies.
-
-    One partial-then-final aggregate per id; ``jobs``-style streaming
-    de-duplication (``dropDuplicatesWithinWatermark``) gives the same
-    first rows on a live topic."""
-    rows = with_decoded(read_payloads(spark, base)).where(F.col("ok") & F.col("msg.id").isNotNull())
-    first = rows.groupBy(F.col("msg.id").alias("id")).agg(
-        F.min(F.struct("partition", "offset", "sent_at")).alias("f"),
-        F.count(F.lit(1)).alias("copies"))
-    return first.select("id", "f.partition", "f.offset", "f.sent_at", "copies")
+    """First delivery of each message id, with its number of copies, kept up
+    to date by a stream that remembers every id."""
+    out = _run(jobs.start_dedupe, spark, "dedupe_payloads", _stream(spark, base))
+    return jobs.read_dedupe(spark, out)
 
 
 def stream_dedupe_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Each message id once, at its first delivery, by a streaming
-    de-duplication whose state is bounded by a watermark."""
+    """Each message id once, as the de-duplicating stream hands it on."""
     out = _run(jobs.start_dedupe, spark, "stream_dedupe_payloads", _stream(spark, base))
-    return spark.read.parquet(out)
+    return jobs.read_new_ids(spark, out)
+
+
+def _deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return payload_files(spark, f"{base.rstrip('/')}/topic_deliveries*.parquet", schema=DELIVERY_SCHEMA)
+
+
+def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
+    """How many payloads arrive late and by how much, per hour of sending."""
+    out = _run(jobs.start_arrivals, spark, "stream_late_rows", _deliveries(spark, base))
+    return jobs.read_late_rows(spark, out)
+
+
+def trending_words(spark: SparkSession, base: str) -> DataFrame:
+    """The words most used in the day after every full hour."""
+    out = _run(jobs.start_trending_words, spark, "trending_words", _deliveries(spark, base))
+    return jobs.read_trending_words(spark, out)
+
+
+def stream_train_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Term weights learned batch by batch from the labelled messages."""
+    labelled = payload_files(spark, f"{base.rstrip('/')}/labelled_tweets*.parquet", schema=LABELLED_SCHEMA)
+    vocabulary = feature_vocabulary(read_table(spark, base, "word_list"))
+    out = _run(jobs.start_training, spark, "stream_train_sentiment", labelled, vocabulary)
+    return jobs.read_model(spark, out, vocabulary).select("term", "weight")
 
 
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
@@ -198,3 +216,22 @@ h AS (SELECT * FROM j
 SELECT "partition", "offset", m.id, m.user.screen_name AS screen_name, m.text, m.created_at
 FROM h ORDER BY sent_at, "partition", "offset" LIMIT 10000
 """
+
+STREAM_LATE_ROWS_SQL = """
+WITH a AS (SELECT received_at, max(max(sent_at)) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM topic_deliveries GROUP BY received_at),
+l AS (SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start,
+             greatest(coalesce(epoch_us(latest) - epoch_us(sent_at), 0), 0) AS late FROM topic_deliveries JOIN a USING (received_at))
+SELECT window_start, count(*) AS payloads, count(*) FILTER (WHERE late > 0) AS late, max(late) // 1000 AS max_late_ms
+FROM l GROUP BY window_start
+"""
+
+# Counts of all words of each day; the job reports the most used ones.
+DAILY_WORDS_SQL = f"""
+WITH {_DECODED.replace("tweet_payloads", "topic_deliveries")},
+w AS (SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS hour, unnest(regexp_extract_all(lower(regexp_replace(regexp_replace(
+             m.text, '@[a-zA-Z0-9_]*', '', 'g'), 'http(s)?://[a-zA-Z0-9./\\-]*', '', 'g')), '[\\p{{L}}\\p{{N}}_]+')) AS word FROM j WHERE {_EN}),
+days AS (SELECT hour - h * INTERVAL 1 HOUR AS window_start, word FROM w, range(24) AS r(h))
+SELECT window_start, word, count(*) AS n FROM days
+WHERE word <> 'rt' AND word NOT IN ({", ".join("'" + w.replace("'", "''") + "'" for w in stop_words())}) GROUP BY ALL
+"""

@@ -23,16 +23,18 @@ def _allow_charset(spark: SparkSession, encoding: str) -> None:
             spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def read_labelled_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_1252) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_1252, multi_line: bool = True) -> DataFrame:
     """Headerless six-column labelled CSV under its declared schema.
 
     Quoted fields may hold commas, doubled quotes and line breaks. An
     unquoted empty field is null and a quoted one (``""``) the empty string.
+    A file is then read by one task; where no field holds a line break, set
+    ``multi_line`` to False and large files are split.
     """
     _allow_charset(spark, encoding)
     return (spark.read.schema(LABELLED_SCHEMA)
             .option("header", "false").option("encoding", encoding)
-            .option("quote", '"').option("escape", '"').option("multiLine", "true")
+            .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", NULL_MARKER).option("emptyValue", "")
             .csv(path))
@@ -48,11 +50,11 @@ def write_labelled_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> Non
 
 
 def transcode_labelled_csv(spark: SparkSession, src: str, dest: str,
-                           src_encoding: str = WINDOWS_1252) -> DataFrame:
+                           src_encoding: str = WINDOWS_1252, multi_line: bool = True) -> DataFrame:
     """Read a cp1252 labelled CSV and write it back as UTF-8."""
-    rows = read_labelled_csv(spark, src, src_encoding)
+    rows = read_labelled_csv(spark, src, src_encoding, multi_line)
     write_labelled_csv(rows, dest, "UTF-8")
-    return read_labelled_csv(spark, dest, "UTF-8")
+    return read_labelled_csv(spark, dest, "UTF-8", multi_line)
 
 
 def read_json_archive(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
@@ -62,12 +64,14 @@ def read_json_archive(spark: SparkSession, path: str, json_array: bool = False)
     return spark.read.schema(MESSAGE_SCHEMA).option("multiLine", json_array).json(path)
 
 
-def read_header_csv(spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = True) -> DataFrame:
+def read_header_csv(spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = True,
+                    multi_line: bool = True) -> DataFrame:
     """CSV with a header row. Pass ``schema`` for production reads of files
     whose column order is known; without it, columns are named by the header
     and types are inferred, which costs an extra pass over the data, or left
-    as strings (``infer_types=False``)."""
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+    as strings (``infer_types=False``). ``multi_line`` as in
+    ``read_labelled_csv``."""
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", multi_line)
     return reader.schema(schema).csv(path) if schema else reader.option("inferSchema", infer_types).csv(path)
 
 

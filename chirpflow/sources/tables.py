@@ -34,6 +34,15 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Topic records with the time each arrived at the topic.
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
+
 # Labelled sentiment corpus, headerless six-column CSV.
 LABELLED_SCHEMA = T.StructType([
     T.StructField("polarity", T.IntegerType()),

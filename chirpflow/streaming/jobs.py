@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chirpflow.functions.dates import row_key
+from chirpflow.functions.dates import row_key, utc_hour
 from chirpflow.functions.payloads import mention_ids, with_decoded
-from chirpflow.functions.text import words
+from chirpflow.functions.text import LINK_PATTERN, MENTION_PATTERN, words
+from chirpflow.operators.common import running_before
+from chirpflow.operators.online import MODEL_SCHEMA, learn, new_model
 from chirpflow.operators.sentiment import MessageScorer
+from chirpflow.operators.vocabulary import stop_words
 from chirpflow.streaming import sinks
 
 ENGLISH = "en"
 # Binary logarithm of a sketch's buckets: a standard error under 1%.
 SKETCH_SIZE = 14
-MENTION_KEYS = ["window_start", "user_id"]
-WORD_KEYS = ["window_start", "word"]
+# Words that a frequent-item sketch keeps apart. Its counts are off by less
+# than 3.5 parts in this many of all words counted.
+SKETCHED_WORDS = 10_000
+TRENDING_HOURS = 24
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
@@ -42,34 +47,32 @@ def _start(stream: DataFrame, checkpoint: str, fn, trigger: dict | None) -> Stre
 
 # ------------------------------------------------------------- word count
 def start_word_count(payloads: DataFrame, out: str, checkpoint: str, window: str = "1 second",
-                     trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
+                     trigger: dict | None = None) -> StreamingQuery:
     """Per-trigger word counts by window, each trigger in its own folder
-    (``out/deltas/batch_id=<n>``).
+    (``out/batch_id=<n>``).
 
     Each trigger counts only its own rows, so no state is kept and no late
-    row is dropped; every ``compact_every`` triggers the counts so far are
-    added up into a version, and ``read_word_count`` adds the newer
-    triggers' counts to it.
+    row is dropped; ``read_word_count`` adds them up.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = english(decoded(df))
         counts = (rows.select(F.window("sent_at", window).start.alias("window_start"),
                               F.explode(words("msg.text")).alias("word"))
                   .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n")))
-        sinks.upsert_batch(counts, out, batch_id, WORD_KEYS, counts=["n"], compact_every=compact_every)
+        sinks.write_counts(counts, out, batch_id)
     return _start(payloads, checkpoint, batch, trigger)
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_keyed(spark, out, WORD_KEYS, counts=["n"])
+    return sinks.read_counts(spark, out, "window_start timestamp, word string", ["n"])
 
 
 # ------------------------------------------------------- sentiment counts
 def start_sentiment_counts(payloads: DataFrame, word_list: DataFrame, weights: DataFrame, out: str,
                            checkpoint: str, window: str = "10 seconds",
-                           trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
-    """Scored English messages counted per window and upserted by window key
-    (counts added, replay-safe); undecodable payloads are quarantined."""
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Scored English messages counted per window and trigger; undecodable
+    payloads are quarantined."""
     scorer = MessageScorer(word_list, weights)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -82,14 +85,13 @@ def start_sentiment_counts(payloads: DataFrame, word_list: DataFrame, weights: D
         counts = (scored.groupBy(F.window("sent_at", window).start.alias("window_start"))
                   .agg(F.count_if(F.col("prediction") == 0).alias("neg"),
                        F.count_if(F.col("prediction") == 1).alias("pos")))
-        sinks.upsert_batch(counts, f"{out}/counts", batch_id, ["window_start"], counts=["neg", "pos"],
-                           compact_every=compact_every)
+        sinks.write_counts(counts, f"{out}/counts", batch_id)
         rows.unpersist()
     return _start(payloads, checkpoint, batch, trigger)
 
 
 def read_sentiment_counts(spark: SparkSession, out: str) -> DataFrame:
-    counts = sinks.read_keyed(spark, f"{out}/counts", ["window_start"], counts=["neg", "pos"])
+    counts = sinks.read_counts(spark, f"{out}/counts", "window_start timestamp", ["neg", "pos"])
     return counts.select("window_start", row_key("window_start").alias("row_key"), "neg", "pos")
 
 
@@ -113,12 +115,12 @@ def start_score_messages(payloads: DataFrame, word_list: DataFrame, weights: Dat
 
 
 def read_score_messages(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, out).drop("batch_id")
+    return sinks.read_batches(spark, out, "partition int, offset bigint, id bigint, prediction int, line string").drop("batch_id")
 
 
 # --------------------------------------------------------- windowed totals
 def start_mention_counts(payloads: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                         trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Mentions per mentioned user per window. Each batch adds its own
     counts, so a row counts however late it arrives."""
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -126,7 +128,7 @@ def start_mention_counts(payloads: DataFrame, out: str, checkpoint: str, window:
                   .select(F.window("sent_at", window).start.alias("window_start"), F.explode(mention_ids()).alias("user_id"))
                   .where(F.col("user_id").isNotNull())
                   .groupBy("window_start", "user_id").agg(F.count(F.lit(1)).alias("n")))
-        sinks.upsert_batch(counts, out, batch_id, MENTION_KEYS, counts=["n"], compact_every=compact_every)
+        sinks.write_counts(counts, out, batch_id)
     return _start(payloads, checkpoint, batch, trigger)
 
 
@@ -143,11 +145,11 @@ def start_active_authors(payloads: DataFrame, out: str, checkpoint: str, window:
 
 
 def read_mention_counts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_keyed(spark, out, MENTION_KEYS, counts=["n"])
+    return sinks.read_counts(spark, out, "window_start timestamp, user_id bigint", ["n"])
 
 
 def read_active_authors(spark: SparkSession, out: str) -> DataFrame:
-    return (sinks.read_batches(spark, out).groupBy("window_start")
+    return (sinks.read_batches(spark, out, "window_start timestamp, authors binary").groupBy("window_start")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors")))
 
 
@@ -260,14 +262,112 @@ def read_capture(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ dedupe
-def start_dedupe(payloads: DataFrame, out: str, checkpoint: str, watermark: str = "3 hours",
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Each decodable message id once, at its first delivery, appended to a
-    file sink. The watermark bounds the remembered ids to redeliveries
-    arriving within that delay of the first copy."""
+def start_dedupe(payloads: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Redeliveries dropped by message id, however late they come.
+
+    The stream's state holds every id seen, with its first position and its
+    copies, and never expires; keep it on disk where ids are many
+    (``spark.sql.streaming.stateStore.providerClass``). Each batch stores the
+    ids it changed. ``is_new`` marks those that no earlier batch had: rows
+    that ``read_new_ids`` gives to consumers once.
+    """
     rows = decoded(payloads).where(F.col("ok") & F.col("msg.id").isNotNull()).select(
-        F.col("msg.id").alias("id"), "partition", "offset", "sent_at")
-    firsts = rows.withWatermark("sent_at", watermark).dropDuplicatesWithinWatermark(["id"])
-    return (firsts.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+        F.col("msg.id").alias("id"), F.struct("partition", "offset", "sent_at").alias("position"),
+        F.current_timestamp().alias("batch_time"))  # one time for all of a batch, also when it is replayed
+    seen = rows.groupBy("id").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("copies"),
+                                  (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(df.select("id", "first.*", "copies", "is_new"), out, batch_id)
+
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+_SEEN = "id bigint, partition int, offset bigint, sent_at timestamp, copies bigint, is_new boolean"
+
+
+def read_new_ids(spark: SparkSession, out: str) -> DataFrame:
+    """Each message id once, at the first position of the batch that brought it."""
+    return sinks.read_batches(spark, out, _SEEN).where("is_new").select("id", "partition", "offset", "sent_at")
+
+
+def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
+    """Each message id with its first position so far and its number of copies."""
+    seen = sinks.read_batches(spark, out, _SEEN).groupBy("id").agg(
+        F.min(F.struct("partition", "offset", "sent_at")).alias("first"), F.max("copies").alias("copies"))
+    return seen.select("id", "first.*", "copies")
+
+
+# ---------------------------------------------------------------- lateness
+def start_arrivals(deliveries: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Sending and arrival times of all deliveries, appended to a table."""
+    return (deliveries.select("sent_at", "received_at").writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Per UTC hour of sending: payloads, late ones and the greatest lateness.
+
+    A payload is late by how much later the latest-sent one was sent among
+    those that had arrived before it. That needs a running maximum over all
+    arrivals; it is taken over distinct arrival times, so any number of
+    payloads may arrive at once.
+    """
+    rows = spark.read.schema("sent_at timestamp, received_at timestamp").parquet(out)
+    latest = rows.groupBy("received_at").agg(F.max("sent_at").alias("latest"))
+    before = running_before(latest, [], [F.col("received_at")], "latest", "latest_before", "max")
+    late = F.greatest(F.unix_micros("latest_before") - F.unix_micros("sent_at"), F.lit(0))
+    return (rows.join(before.select("received_at", "latest_before"), "received_at")
+            .select(utc_hour("sent_at").alias("window_start"), F.coalesce(late, F.lit(0)).alias("late"))
+            .groupBy("window_start").agg(F.count(F.lit(1)).alias("payloads"), F.count_if(F.col("late") > 0).alias("late"),
+                                         F.floor(F.max("late") / 1000).alias("max_late_ms")))
+
+
+# ---------------------------------------------------------- trending words
+def start_trending_words(deliveries: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Frequent words of English messages, as one sketch for each hour of
+    sending that a batch touches. Mentions, links, repost marks and stop words
+    don't count."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        text = F.regexp_replace(F.regexp_replace("msg.text", MENTION_PATTERN, ""), LINK_PATTERN, "")
+        found = (english(decoded(df)).select(utc_hour("sent_at").alias("hour"), F.explode(words(text)).alias("word"))
+                 .where(~F.col("word").isin("rt", *stop_words())))
+        sketches = found.groupBy("hour").agg(F.expr(f"approx_top_k_accumulate(word, {SKETCHED_WORDS})").alias("words"))
+        sinks.write_batch(sketches, out, batch_id)
+    return _start(deliveries, checkpoint, batch, trigger)
+
+
+def read_trending_words(spark: SparkSession, out: str, k: int = 20) -> DataFrame:
+    """(window_start, word, n): the ``k`` most used words of the day after
+    every full hour. Late messages are in the sketches of their own hour."""
+    stored = spark.read.parquet(out).drop("batch_id")
+    hourly = stored.groupBy("hour").agg(F.expr(f"approx_top_k_combine(words, {SKETCHED_WORDS})").alias("words"))
+    starts = F.expr(f"explode(transform(sequence(0, {TRENDING_HOURS - 1}), h -> hour - h * interval 1 hour))")
+    daily = (hourly.select(starts.alias("window_start"), "words").groupBy("window_start")
+             .agg(F.expr(f"approx_top_k_combine(words, {SKETCHED_WORDS})").alias("words")))
+    return (daily.select("window_start", F.expr(f"explode(approx_top_k_estimate(words, {k}))").alias("top"))
+            .select("window_start", F.col("top.item").alias("word"), F.col("top.count").alias("n")))
+
+
+# ---------------------------------------------------------------- training
+def start_training(labelled: DataFrame, vocabulary: DataFrame, out: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """A sentiment model kept up to date from labelled messages.
+
+    Each batch updates the model that the batch before it stored, and stores
+    the result under its own number. A batch that is run again after a stop
+    starts from the same model, so no row is learned twice or lost.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        model = read_model(df.sparkSession, out, vocabulary, batch_id)
+        sinks.write_batch(learn(model, df), out, batch_id)
+    return _start(labelled, checkpoint, batch, trigger)
+
+
+def read_model(spark: SparkSession, out: str, vocabulary: DataFrame, before: int = 1 << 31) -> DataFrame:
+    """The model stored by the last batch with a number below ``before``; a
+    new one if there is none."""
+    models = sinks.read_batches(spark, out, MODEL_SCHEMA).where(F.col("batch_id") < before)
+    last = models.agg(F.max("batch_id")).first()[0]
+    return new_model(vocabulary) if last is None else models.where(F.col("batch_id") == last).drop("batch_id")

@@ -1,104 +1,44 @@
-"""Replay-safe sinks for ``foreachBatch``."""
+"""Replay-safe sinks for ``foreachBatch``.
 
-from __future__ import annotations
+Every micro-batch has a folder of its own, which a replay of the batch
+writes again. Counts are stored as they come, by day, and added up on
+reading, so nothing is ever rewritten and late rows cost no more than others.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.sources.versions import _fs
+from chirpflow.functions.dates import utc_date
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
 
-
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows to its own folder, replacing any
     earlier attempt of the same batch."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All batch folders under ``root`` as one table with ``batch_id``."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        if schema is None:
-            raise FileNotFoundError(root)
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.parquet(root)
-
-
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/version={batch_id:012d}"
-
-
-def latest_version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version="):
-            n = int(name.split("=", 1)[1])
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if n < batch_id and fs.exists(marker) and (best is None or n > best):
-                best = n
-    return None if best is None else _version_path(root, best)
-
+    df.write.mode("overwrite").format(fmt).partitionBy(*by).save(f"{root.rstrip('/')}/batch_id={batch_id}")
 
-def _merge(base: DataFrame | None, deltas: DataFrame, keys: Sequence[str],
-           counts: Sequence[str] | None) -> DataFrame:
-    """Fold ordered deltas (with batch_id) onto a base snapshot: added up
-    per key when ``counts`` names the count columns, else the row from
-    the latest batch wins per key."""
-    cols = [c for c in deltas.columns if c != "batch_id"]
-    rows = deltas if base is None else base.withColumn("batch_id", F.lit(-1)).unionByName(deltas)
-    if counts:
-        return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
-    others = [c for c in cols if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batch folders under ``root`` as one table with ``batch_id``; empty
+    before the first batch."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+    return spark.read.schema(f"{schema}, batch_id int").parquet(root)
 
-def read_keyed(spark: SparkSession, root: str, keys: Sequence[str],
-               counts: Sequence[str] | None = None, upto: int | None = None,
-               base_before: int | None = None) -> DataFrame:
-    """A keyed table kept as versions plus per-batch deltas: the latest
-    complete version (before batch ``base_before``, default any up to
-    ``upto``) merged with the deltas written after it, up to batch ``upto``."""
-    upto = (1 << 62) if upto is None else upto
-    base_before = upto + 1 if base_before is None else base_before
-    base_path = latest_version_before(spark, f"{root}/versions", base_before)
-    base = spark.read.parquet(base_path) if base_path else None
-    since = int(base_path.rsplit("=", 1)[1]) if base_path else -1
-    deltas = spark.read.parquet(f"{root}/deltas").where(
-        (F.col("batch_id") > since) & (F.col("batch_id") <= upto))
-    return _merge(base, deltas, keys, counts)
 
+def write_counts(counts: DataFrame, root: str, batch_id: int) -> None:
+    """Store one batch's counts by window (``window_start``), by UTC day."""
+    write_batch(counts.withColumn("day", utc_date("window_start")), root, batch_id, by=("day",))
 
-def upsert_batch(batch: DataFrame, root: str, batch_id: int, keys: Sequence[str],
-                 counts: Sequence[str] | None = None, compact_every: int = 20) -> None:
-    """Upsert one micro-batch into a keyed table at ``root``.
 
-    The batch is written as its own delta (replacing any earlier attempt of
-    the same batch), so a replay never applies it twice. Every
-    ``compact_every`` batches the deltas since the last version are folded
-    into a new version; that version is built only from the previous
-    version and those deltas, so it too can be recomputed after a failure.
-    Writes per batch stay proportional to the batch, not to the table.
-    """
-    write_batch(batch, f"{root}/deltas", batch_id)
-    if batch_id > 0 and batch_id % compact_every == 0:
-        spark = batch.sparkSession
-        # Built from versions strictly before this batch, never from a
-        # version this batch may have written before a replay.
-        snapshot = read_keyed(spark, root, keys, counts, upto=batch_id, base_before=batch_id)
-        snapshot.write.mode("overwrite").parquet(_version_path(f"{root}/versions", batch_id))
+def read_counts(spark: SparkSession, root: str, keys: str, counts: list[str]) -> DataFrame:
+    """The counts of all batches added up for each of ``keys`` (with types)."""
+    rows = read_batches(spark, root, ", ".join([keys, *[f"{c} bigint" for c in counts], "day date"]))
+    names = [key.split()[0] for key in keys.split(", ")]
+    return rows.groupBy(*names).agg(*[F.sum(c).alias(c) for c in counts])

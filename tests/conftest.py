@@ -48,6 +48,11 @@ def mid_dir() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"

@@ -166,13 +166,18 @@ def test_tfidf_pipeline_reload_predicts_the_same(spark, mid_dir):
     model, report = models.fit_and_report(rows, "logistic", path, min_doc_freq=5)
     rep = {r.split: r for r in report.collect()}
     assert sum(r.rows for r in rep.values()) == rows.count()
-    assert rep["validation"].auc >= 0.65
     test = rows.where(F.col("part") == "test")
     a = model.transform(test).select("_row_key", "prediction")
     b = PipelineModel.load(path).transform(test).select("_row_key", "prediction")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("train", [labelled.train_tfidf_sentiment, labelled.train_sentiment_forest, labelled.train_sentiment_bayes],
+                         ids=lambda job: job.__name__)
+def test_classifiers_tell_unseen_rows_apart(spark, large_dir, train):
+    assert {r.split: r.auc for r in train(spark, large_dir).collect()}["validation"] >= 0.65
+
+
 def test_sampling_is_stable_and_within_bounds(spark, mid_dir):
     first = {r.polarity: r.n for r in labelled.sample_labelled_rows(spark, mid_dir).collect()}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")

@@ -63,11 +63,11 @@ def test_follow_then_unfollow(spark):
 
 def test_self_and_unknown_follows_are_refused(spark):
     members = spark.createDataFrame(MEMBERS[:2], MEMBER_SCHEMA)
-    acts = spark.createDataFrame([(1, T0, 1, 1, "follow"), (2, T0, 1, 99, "follow"), (3, T0, 2, 1, "FOLLOW")],
+    acts = spark.createDataFrame([(1, T0, 11, 11, "follow"), (2, T0, 11, 99, "follow"), (3, T0, 12, 11, "FOLLOW")],
                                  "action_id long, acted_at timestamp, follower_id long, followed_id long, "
                                  "action string")
     edges = forms.apply_follow_actions(spark.createDataFrame([], EDGE_SCHEMA), acts, members)
-    assert edges.collect() == [(2, 1)]
+    assert edges.collect() == [(12, 11)]
 
 
 def test_avatar_url(spark):

@@ -31,7 +31,7 @@ def test_no_python_in_plan(spark, small_dir, job):
 def test_pages_parse_in_python_after_a_jvm_filter(spark, small_dir):
     plan = _plan(pages.quote_snapshots(spark, small_dir))
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan
-    assert "Contains(html" in plan.replace(" ", "") or "contains(html" in plan
+    assert "Contains(lower(html" in re.sub(r"#\d+", "", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):

@@ -7,10 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import keyed_word_columns
-from chirpflow.operators import embeddings
-from chirpflow.sources import files
+from chirpflow.operators import changes, embeddings
+from chirpflow.sources import files, keyed
 from chirpflow.sources.tables import read_messages
-from chirpflow.sources.versions import apply_changes, list_versions, read_latest, write_version
 
 
 def test_header_csv_and_word_file(spark):
@@ -44,19 +43,37 @@ def test_keyed_word_columns(spark):
     assert [tuple(r) for r in rows] == [("key-1", "hello", "big"), ("key-2", "one", None)]
 
 
-def test_versions_and_changes(spark):
-    root = tempfile.mkdtemp(prefix="ver-") + "/t"
-    t0 = dt.datetime(2026, 3, 1)
-    table = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    write_version(table, root)
-    changes = spark.createDataFrame([
-        (2, "B", "upsert", t0), (3, "c", "upsert", t0), (1, None, "delete", t0),
-        (9, None, "delete", t0), (3, "C", "upsert", t0 + dt.timedelta(1))],
-        "k long, v string, op string, at timestamp")
-    new = apply_changes(read_latest(spark, root), changes, ["k"], order=["at"])
-    write_version(new, root)
-    assert len(list_versions(spark, root)) == 2
-    assert sorted(tuple(r) for r in read_latest(spark, root).collect()) == [(2, "B"), (3, "C")]
+def _days(n):
+    return dt.datetime(2026, 3, 1) + dt.timedelta(n)
+
+
+LOG = [  # made-up changes: repeated, tied, unknown and without a key
+    (1, _days(1), "put", 2, "B"), (1, _days(1), "put", 2, "B"), (2, _days(1), "put", 3, "c"), (3, _days(2), "delete", 1, None),
+    (4, _days(1), "delete", 9, None), (5, _days(3), "put", 3, "C"), (7, _days(4), "put", 1, "again"), (6, _days(4), "delete", 1, None),
+    (8, _days(5), "drop", 2, None), (9, _days(5), None, 2, None), (10, _days(5), "put", None, "x"), (11, _days(6), "delete", 3, None)]
+
+
+def test_any_past_state_equals_the_replayed_log(spark):
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (4, None)], "k long, v string")
+    log = spark.createDataFrame(LOG, "change_id long, changed_at timestamp, action string, k long, v string")
+    versions = changes.history(table, log, "k").checkpoint()
+    for day in range(8):
+        state = {1: "a", 2: "b", 4: None}
+        for _, at, action, k, v in sorted(LOG, key=lambda c: (c[1], c[0])):
+            if k and at <= _days(day) and action == "put":
+                state[k] = v
+            elif k and at <= _days(day) and action == "delete":
+                state.pop(k, None)
+        assert dict(map(tuple, changes.as_of(versions, _days(day)).collect())) == state
+        replayed = changes.apply_changes(table, log.where(F.col("changed_at") <= F.lit(_days(day))), ["k"])
+        assert dict(map(tuple, replayed.collect())) == state
+
+
+def test_writing_a_key_again_replaces_its_row(spark, tmp_path):
+    for rows in ([(1, "a", None), (2, "b", "x")], [(2, "B", None), (3, "c", None)], [(2, "B", None), (3, "c", None)]):
+        keyed.put_rows(spark.createDataFrame(rows, "k long, v string, w string"), f"{tmp_path}/t")
+    assert sorted(map(tuple, keyed.read_rows(spark, f"{tmp_path}/t", ["k"]).collect())) == [
+        (1, "a", None), (2, "B", None), (3, "c", None)]
 
 
 def test_context_vectors(spark):

@@ -11,13 +11,14 @@ from tests.sqlcheck import assert_same, duck
 PER_ID = [
     (m.strip_entities, m.STRIP_ENTITIES_SQL),
     (m.tokenize_messages, m.TOKENIZE_MESSAGES_SQL),
-    (m.term_frequency, m.TERM_FREQUENCY_SQL),
-    (m.tfidf_features, m.TFIDF_FEATURES_SQL),
     (m.score_tweets, m.SCORE_TWEETS_SQL),
     (m.sentiment_by_author, m.SENTIMENT_BY_AUTHOR_SQL),
 ]
 EXACT = [
+    (m.tfidf_features, m.TFIDF_FEATURES_SQL),
     (m.message_flags, m.MESSAGE_FLAGS_SQL),
+    (m.term_frequency, m.TERM_FREQUENCY_SQL),
+    (m.mention_triangles, m.MENTION_TRIANGLES_SQL),
     (m.english_word_count, m.ENGLISH_WORD_COUNT_SQL),
     (m.daily_sentiment_counts, m.DAILY_SENTIMENT_COUNTS_SQL),
     (m.mention_graph, m.MENTION_GRAPH_SQL),

@@ -30,6 +30,9 @@ CASES = [
     (s.edit_profiles, s.EDIT_PROFILES_SQL),
     (s.register_members, s.REGISTER_MEMBERS_SQL),
     (s.hourly_active_members, s.HOURLY_ACTIVE_MEMBERS_SQL),
+    (s.post_history, s.POST_HISTORY_SQL),
+    (s.unseen_feed_posts, s.UNSEEN_FEED_POSTS_SQL),
+    (s.member_visits, s.MEMBER_VISITS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (S.stream_mention_counts, S.STREAM_MENTION_COUNTS_SQL),
     (S.ingest_payload_stream, S.INGEST_PAYLOAD_STREAM_SQL),
     (S.stream_capture, S.STREAM_CAPTURE_SQL),
+    (S.stream_late_rows, S.STREAM_LATE_ROWS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ replays it. Results must equal the jobs run once over everything.
 """
 
 import glob
+import math
 import os
 import shutil
 import tempfile
@@ -14,8 +15,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from chirpflow.functions.text import message_tokens
+from chirpflow.operators import evaluation, models, online
+from chirpflow.operators.vocabulary import feature_vocabulary
 from chirpflow.plans import streams as S
-from chirpflow.sources.tables import read_payloads, read_table
+from chirpflow.sources.tables import DELIVERY_SCHEMA, LABELLED_SCHEMA, PAYLOAD_SCHEMA, read_payloads, read_table
 from chirpflow.streaming import jobs
 from chirpflow.streaming.sources import payload_files
 from tests.sqlcheck import rows_of_spark, rows_of_sql
@@ -47,16 +51,16 @@ def _arrive(src, paths, first):
         os.utime(dest, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
 
 
-def _run_in_two_steps_then_replay(spark, chunks, start, *args, **kwargs):
+def _run_in_two_steps_then_replay(spark, chunks, start, *args, schema=PAYLOAD_SCHEMA, **kwargs):
     run = tempfile.mkdtemp(prefix="stream-run-")
     src, out, ckpt = f"{run}/src", f"{run}/out", f"{run}/ckpt"
     os.makedirs(src)
     trig = {"availableNow": True}
     _arrive(src, chunks[: PARTS // 2], 0)
-    start(payload_files(spark, src, max_files_per_trigger=1), *args, out=out, checkpoint=ckpt,
+    start(payload_files(spark, src, 1, schema), *args, out=out, checkpoint=ckpt,
           trigger=trig, **kwargs).awaitTermination()
     _arrive(src, chunks[PARTS // 2:], PARTS // 2)
-    start(payload_files(spark, src, max_files_per_trigger=1), *args, out=out, checkpoint=ckpt,
+    start(payload_files(spark, src, 1, schema), *args, out=out, checkpoint=ckpt,
           trigger=trig, **kwargs).awaitTermination()
     commits = sorted(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     last = commits[-1]
@@ -64,7 +68,7 @@ def _run_in_two_steps_then_replay(spark, chunks, start, *args, **kwargs):
     crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    start(payload_files(spark, src, max_files_per_trigger=1), *args, out=out, checkpoint=ckpt,
+    start(payload_files(spark, src, 1, schema), *args, out=out, checkpoint=ckpt,
           trigger=trig, **kwargs).awaitTermination()
     return out
 
@@ -74,12 +78,10 @@ def test_word_count_restart(spark, mid_dir, chunks):
     assert rows_of_spark(jobs.read_word_count(spark, out)) == rows_of_sql(mid_dir, S.STREAM_WORD_COUNT_SQL)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 20])
-def test_sentiment_counts_restart(spark, mid_dir, chunks, compact_every):
+def test_sentiment_counts_restart(spark, mid_dir, chunks):
     out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_sentiment_counts,
                                         read_table(spark, mid_dir, "word_list"),
-                                        read_table(spark, mid_dir, "term_weights"),
-                                        compact_every=compact_every)
+                                        read_table(spark, mid_dir, "term_weights"))
     assert rows_of_spark(jobs.read_sentiment_counts(spark, out)) == \
         rows_of_sql(mid_dir, S.STREAM_SENTIMENT_COUNTS_SQL)
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
@@ -101,10 +103,8 @@ def test_ingest_restart(spark, mid_dir, chunks):
     assert rows_of_spark(got) == rows_of_sql(mid_dir, S.INGEST_PAYLOAD_STREAM_SQL)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 20])
-def test_mention_counts_restart(spark, mid_dir, chunks, compact_every):
-    out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_mention_counts,
-                                        compact_every=compact_every)
+def test_mention_counts_restart(spark, mid_dir, chunks):
+    out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_mention_counts)
     assert rows_of_spark(jobs.read_mention_counts(spark, out)) == \
         rows_of_sql(mid_dir, S.STREAM_MENTION_COUNTS_SQL)
 
@@ -118,12 +118,60 @@ def test_capture_stops_at_limit_across_restarts(spark, mid_dir, chunks):
         == firsts
 
 
-def test_dedupe_stream_emits_each_id_once(spark, mid_dir, chunks):
-    out = _run_in_two_steps_then_replay(spark, chunks, jobs.start_dedupe)
-    got = spark.read.parquet(out)
-    ids = [r.id for r in got.select("id").collect()]
-    assert len(ids) == len(set(ids))
-    assert set(ids) == {r.id for r in S.dedupe_payloads(spark, mid_dir).select("id").collect()}
+def test_dedupe_hands_each_id_on_once(spark, mid_dir, chunks):
+    # the oldest payloads come last, long after their redeliveries
+    out = _run_in_two_steps_then_replay(spark, chunks[1:] + chunks[:1], jobs.start_dedupe)
+    assert rows_of_spark(jobs.read_dedupe(spark, out)) == rows_of_sql(mid_dir, S.DEDUPE_PAYLOADS_SQL)
+    ids = [r.id for r in jobs.read_new_ids(spark, out).collect()]
+    assert len(ids) == len(set(ids)) == jobs.read_dedupe(spark, out).count()
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark, mid_dir):
+    """Topic deliveries in files that don't follow the order of arrival."""
+    folder = tempfile.mkdtemp(prefix="deliveries-") + "/rows"
+    read_table(spark, mid_dir, "topic_deliveries").repartition(PARTS, "offset").write.parquet(folder)
+    return sorted(glob.glob(f"{folder}/*.parquet"))[:PARTS]
+
+
+def test_lateness_does_not_depend_on_files(spark, mid_dir, deliveries):
+    out = _run_in_two_steps_then_replay(spark, deliveries, jobs.start_arrivals, schema=DELIVERY_SCHEMA)
+    assert rows_of_spark(jobs.read_late_rows(spark, out)) == rows_of_sql(mid_dir, S.STREAM_LATE_ROWS_SQL)
+
+
+def test_trending_words_stay_within_their_error(spark, mid_dir, deliveries):
+    out = _run_in_two_steps_then_replay(spark, deliveries, jobs.start_trending_words, schema=DELIVERY_SCHEMA)
+    exact, found = {}, {}
+    for window, word, n in rows_of_sql(mid_dir, S.DAILY_WORDS_SQL):
+        exact.setdefault(window, {})[word] = n
+    for window, word, n in rows_of_spark(jobs.read_trending_words(spark, out, k=20)):
+        found.setdefault(window, {})[word] = n
+    assert set(found) == set(exact)
+    for window, counts in exact.items():
+        total, top = sum(counts.values()), sorted(counts.values(), reverse=True)[:20]
+        assert len(found[window]) == len(top)
+        assert all(abs(n - counts[word]) <= total / 2000 for word, n in found[window].items())
+        assert {w for w, n in counts.items() if n > top[-1] + total / 1000} <= set(found[window])
+        assert all(counts[word] >= top[-1] - total / 1000 for word in found[window])
+
+
+def test_training_learns_each_row_once(spark, mid_dir):
+    folder = tempfile.mkdtemp(prefix="labelled-") + "/rows"
+    rows = read_table(spark, mid_dir, "labelled_tweets")
+    rows.repartition(PARTS, "id").write.parquet(folder)
+    parts = sorted(glob.glob(f"{folder}/*.parquet"))[:PARTS]
+    vocabulary = feature_vocabulary(read_table(spark, mid_dir, "word_list"))
+    out = _run_in_two_steps_then_replay(spark, parts, jobs.start_training, vocabulary, schema=LABELLED_SCHEMA)
+    model = online.new_model(vocabulary)
+    for part in parts:
+        model = online.learn(model, spark.read.parquet(part)).checkpoint()
+    weights = {r.term: r.weight for r in jobs.read_model(spark, out, vocabulary).collect()}
+    assert weights == pytest.approx({r.term: r.weight for r in model.collect()})
+    assert len(weights) == vocabulary.count() and all(map(math.isfinite, weights.values()))
+    scored = (rows.select(models.binary_label().alias("label"), F.monotonically_increasing_id().alias("row"), "text")
+              .select("label", "row", F.explode_outer(message_tokens("text")).alias("term"))
+              .join(model, "term", "left").groupBy("row", "label").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("score")))
+    assert evaluation.roc_auc(scored, "score", "label") > 0.7
 
 
 def test_capture_stops_a_running_stream_at_the_limit(spark, mid_dir, chunks):
