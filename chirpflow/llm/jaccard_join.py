@@ -8,7 +8,9 @@ has, and the Hamming distance never exceeds the symmetric difference.
 Similar texts have a bounded symmetric difference d (set by the sizes of
 their band), so of d + 1 slices of the sketch at least one is equal. Each
 slice travels as the XOR of its tokens' 64-bit hashes: one join key per
-slice. Texts that share a key are candidates, a short sketch drops
+slice. There are some more slices than that, and every text leaves out as many
+of its commonest ones, which may hold nothing but a passage that many texts
+quote. Texts that share a key are candidates, a short sketch drops
 those too far apart, and the shingle sets decide.
 
 Groups are formed in two steps, so a large group of near copies never
@@ -22,7 +24,6 @@ set, so exact copies cost one comparison at most.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,6 +43,8 @@ BROADCAST_IDS = 1_000_000
 SKETCH_BITS = 512
 _FOLDED = [f"fold{i}" for i in range(SKETCH_BITS // 64)]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Counters that all tokens share; how common a token is only orders slices, so collisions do no harm.
+COUNTERS = 1 << 18
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -87,17 +90,9 @@ class SizeBands:
         return (100 - self.percent) * total // (100 + self.percent)
 
     @staticmethod
-    def slices(difference: int, largest: int) -> tuple[int, int]:
-        """(slices, spare): enough that similar texts share spare + 1.
-
-        A slice without tokens is alike in unrelated texts. With ``spare``
-        extra slices, texts with no more empty ones than that need no keys
-        for them.
-        """
-        if difference == 0:
-            return 1, 0
-        empty = (difference + 1) * math.exp(-0.5 * largest / (difference + 1))
-        spare = math.ceil(0.2 * empty + 1)
+    def slices(difference: int) -> tuple[int, int]:
+        """(slices, spare): enough that similar texts share spare + 1."""
+        spare = difference // 5 + 2 if difference else 0
         return difference + 1 + spare, spare
 
     @lru_cache(maxsize=65536)
@@ -106,27 +101,37 @@ class SizeBands:
         tokens belongs to."""
         band = size.bit_length() - 1
         largest = 2 ** (band + 1) - 1
-        out = [(2 * band, *self.slices(self.difference(2 * largest), largest))]
+        out = [(2 * band, *self.slices(self.difference(2 * largest)))]
         for border in (band, band + 1):
             edge = 2 ** border
             top = (edge - 1) * 100 // self.percent  # partner of the largest set below the edge
             if edge * self.percent <= 100 * size and size <= top:
-                out.append((2 * border - 1, *self.slices(self.difference(edge - 1 + top), top)))
+                out.append((2 * border - 1, *self.slices(self.difference(edge - 1 + top))))
         return tuple(out)
 
 
-def slice_keys(tokens: np.ndarray, bands: SizeBands) -> np.ndarray:
+def slice_keys(tokens: np.ndarray, bands: SizeBands, common: np.ndarray | None = None) -> np.ndarray:
     """Join keys of a set of sorted token hashes: one for each slice of each
-    key space, made of the XOR of the slice's tokens."""
+    key space but the ``spare`` commonest, made of the XOR of the slice's tokens.
+
+    A slice is as common as its rarest token (by the counters ``common``), and
+    one without tokens is commoner than any other. As all texts order slices
+    alike, what two texts leave out of their spare + 1 equal slices is the
+    same end of them, so at least one stays in both.
+    """
     keys = []
+    common = np.zeros(len(tokens)) if common is None else common[tokens & np.uint64(len(common) - 1)]
     for space, slices, spare in bands.spaces(len(tokens)):
         # the high half of a hash picks the slice, so slices are runs of the sorted tokens
         place = ((tokens >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
         starts = np.concatenate([[0], np.nonzero(place[1:] != place[:-1])[0] + 1])
         content = np.bitwise_xor.reduceat(tokens * _MIX, starts)
-        which = place[starts]
-        if slices - len(starts) > spare:  # too many empty slices to leave them out
-            empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), which)
+        which, most = place[starts], slices - spare
+        if len(starts) > most:
+            rarest = np.lexsort((content, np.minimum.reduceat(common, starts)))[:most]
+            which, content = which[rarest], content[rarest]
+        elif len(starts) < most:
+            empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), which)[:most - len(starts)]
             which, content = np.concatenate([which, empty]), np.concatenate([content, np.zeros_like(empty)])
         own = _mixed(np.array([space << 32 | slices], dtype=np.uint64))  # sets the key space apart
         keys.append(_mixed(content ^ _mixed(which + own)))
@@ -144,9 +149,30 @@ def parity_sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def token_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """In how many documents tokens occur, in ``COUNTERS`` shared counters."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                found = [shingle_hashes(t or "", width) for t in batch.column("text").slice(start, 2000).to_pylist()]
+                total += np.bincount((np.concatenate(found) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_py(), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+    parts = docs.select("text").mapInArrow(count, "counts binary").repartition(4).mapInArrow(add, "counts binary")
+    return sum((np.frombuffer(r.counts, dtype=np.int64) for r in parts.collect()), np.zeros(COUNTERS, dtype=np.int64))
+
+
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, node, n_shingles, sketch words, keys) of every document."""
-    bands = SizeBands(percent)
+    bands, common = SizeBands(percent), token_counts(docs, width)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +184,7 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     sizes.append(len(tokens))
                     nodes.append(xxhash.xxh3_64_intdigest(tokens.tobytes()))
                     sketches.append(parity_sketch(tokens))
-                    keys.append(slice_keys(tokens, bands) if len(tokens) else tokens)
+                    keys.append(slice_keys(tokens, bands, common) if len(tokens) else tokens)
                 offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 flat = np.concatenate(keys).view(np.int64)
                 sketch_offsets = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
