@@ -1,14 +1,14 @@
 """Near-duplicate vectors found with hierarchical navigable small-world graphs.
 
-Vectors are dealt over shards of bounded size, each with a graph of its own.
-Every shard is queried with the vectors of every other one and with its own,
-so links between shards are looked for from both sides;
-a query that meets links spreads over all their neighbours, so its beam is
-as wide as its group. For every two shards, rows drawn at random are checked
-against brute force until enough of them have links, and beams are widened
-until the audit passes. Where links are too rare for that, the audit has seen
-all rows and completes the links itself. Cosines are verified in double
-precision.
+Vectors are dealt over shards of bounded size, each with a graph of its own,
+and every shard is queried with its own vectors and those of all shards before it.
+A query that meets links spreads over all their neighbours, so its beam is
+as wide as its group. Cosines are verified in double precision.
+
+Each graph is audited once it is built: queries made up next to random rows
+must find what brute force finds, however rare links are in the data. Its beam is
+widened until they do; a graph that can't pass is not used, and its shard is
+searched by brute force.
 
 Links of two shards are kept as a bit table of fixed size, from which a task
 returns counts and a spanning forest, never the pairs. Equal vectors are one
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.graph import component_labels
 
-SHARD_SIZE = 32_768
+#: Vectors in a shard, and bytes where vectors are long.
+SHARD_SIZE, SHARD_BYTES = 16_384, 64_000_000
 QUERIES_AT_ONCE = 1024
-#: Rows with links that an audit of two shards needs, if there are as many.
-AUDITED_ROWS = 500
-_INDEX_SCHEMA = "shard int, size int, ids binary, counts binary, vectors binary, levels array<binary>, members array<binary>"
+#: Queries that a graph is audited with.
+AUDIT_QUERIES = 512
+_INDEX_SCHEMA = "shard int, size int, beam int, ids binary, counts binary, vectors binary, levels array<binary>, members array<binary>"
 
 
 class SmallWorldGraph:
@@ -198,13 +199,41 @@ class SmallWorldGraph:
         return query, rows[place]
 
 
-def _pack(shard: int, frame: pd.DataFrame) -> pd.DataFrame:
+def audited_beam(graph: SmallWorldGraph, cosine: float, beam: int, recall: float) -> int:
+    """The beam, ``beam`` or wider, with which searches find ``recall`` of all
+    links, or 0 if none does before brute force is cheaper.
+
+    Queries lie at random cosines of ``cosine`` or more from random rows. What
+    they miss counts as a share of all links and as the mean of the queries,
+    whichever is larger, so that large groups don't hide single links.
+    """
+    rng = np.random.default_rng(5)
+    rows = graph.vectors[rng.permutation(len(graph.vectors))[:AUDIT_QUERIES]]
+    aside = rng.normal(size=rows.shape)
+    aside -= np.einsum("ij,ij->i", aside, rows)[:, None] * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    near = rng.uniform(cosine, 1, size=(len(rows), 1))
+    queries = (near * rows + np.sqrt(1 - near ** 2) * aside).astype(np.float32)
+    true = queries @ graph.vectors.T >= cosine
+    links = np.maximum(true.sum(axis=1), 1)
+    while True:
+        lost = true.copy()
+        lost[graph.within(queries, cosine, beam)] = False
+        lost = lost.sum(axis=1)
+        if max(lost.sum() / links.sum(), (lost / links).mean()) <= 1 - recall:
+            return beam
+        beam *= 2
+        if 8 * beam > len(graph.vectors):
+            return 0
+
+
+def _pack(shard: int, frame: pd.DataFrame, cosine: float, beam: int, recall: float) -> pd.DataFrame:
     frame = frame.sort_values("vec_id")
     vectors = np.stack(frame["embedding"].to_numpy()).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     graph = SmallWorldGraph.build(vectors)
     return pd.DataFrame({
-        "shard": [shard], "size": [len(frame)], "ids": [frame["vec_id"].to_numpy(np.int64).tobytes()],
+        "shard": [shard], "size": [len(frame)], "beam": [audited_beam(graph, cosine, beam, recall)], "ids": [frame["vec_id"].to_numpy(np.int64).tobytes()],
         "counts": [frame["copies"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()],
         "levels": [[x.tobytes() for x in graph.links]],
         "members": [[np.asarray(x, dtype=np.int64).tobytes() for x in graph.members]]})
@@ -212,6 +241,7 @@ def _pack(shard: int, frame: pd.DataFrame) -> pd.DataFrame:
 
 class _Shard:
     def __init__(self, row):
+        self.beam = row["beam"]
         self.ids = np.frombuffer(row["ids"], dtype=np.int64)
         self.counts = np.frombuffer(row["counts"], dtype=np.int64)
         self.vectors = np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(self.ids), -1)
@@ -220,71 +250,23 @@ class _Shard:
         self.graph = SmallWorldGraph(self.vectors, links[0].shape[1] // 2, members, links)
 
 
-def _add_links(table: np.ndarray, a: _Shard, b: _Shard, cosine: float, beam: int, same: bool) -> None:
-    """Set the bits of the links between rows of ``a`` and rows of ``b``,
-    looked for from both sides."""
-    for source, target in [(a, b)] if same else [(a, b), (b, a)]:
-        for start in range(0, len(source.ids), QUERIES_AT_ONCE):
-            queries = source.vectors[start:start + QUERIES_AT_ONCE]
-            query, row = target.graph.within(queries.astype(np.float32), cosine - 1e-4, beam)
-            for part in np.array_split(np.arange(len(query)), len(query) // 100_000 + 1):
-                q, r = query[part], row[part]
-                exact = np.einsum("ij,ij->i", queries[q], target.vectors[r]) >= cosine
-                q, r = q[exact] + start, r[exact]
-                if same:  # found from one side, a link counts for both
-                    q, r = q[q != r], r[q != r]
-                    q, r = np.concatenate([q, r]), np.concatenate([r, q])
-                elif source is b:
-                    q, r = r, q
-                np.bitwise_or.at(table, (q, r >> 3), np.uint8(128) >> (r & 7).astype(np.uint8))
-
-
-def _true_links(a: _Shard, b: _Shard, cosine: float, same: bool) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Rows of ``a`` with links, their rows of the bit table by brute force,
-    and whether these are all.
-
-    Rows are tried in random order, whatever a search has found, until
-    ``AUDITED_ROWS`` with links have turned up.
-    """
-    order = np.random.default_rng(len(a.ids)).permutation(len(a.ids))
-    left, right = a.vectors.astype(np.float32), b.vectors.astype(np.float32).T
-    linked, bits, tried = [np.zeros(0, dtype=np.int64)], [np.zeros((0, -(-len(b.ids) // 8)), dtype=np.uint8)], 0
-    while tried < len(order) and sum(map(len, linked)) < AUDITED_ROWS:
-        rows = order[tried:tried + 256]
-        tried += len(rows)
-        near = left[rows] @ right
-        if same:
-            near[np.arange(len(rows)), rows] = -2
-        rows = rows[near.max(axis=1) >= cosine - 1e-4]
-        true = a.vectors[rows] @ b.vectors.T >= cosine
-        if same:
-            true[np.arange(len(rows)), rows] = False
-        has = true.any(axis=1)
-        linked.append(rows[has])
-        bits.append(np.packbits(true[has], axis=1))
-    return np.concatenate(linked), np.concatenate(bits), tried == len(order)
-
-
-def _missed(found: np.ndarray, true: np.ndarray) -> float:
-    """Share of the true links not found: of all links or as the mean of the
-    rows, whichever is larger, so that large groups don't hide single links."""
-    if not len(true):
-        return 0.0
-    lost = np.bitwise_count(true & ~found).sum(axis=1, dtype=np.int64)
-    links = np.bitwise_count(true).sum(axis=1, dtype=np.int64)
-    return max(lost.sum() / links.sum(), (lost / links).mean())
-
-
-def _link_table(a: _Shard, b: _Shard, cosine: float, beam: int, recall: float, same: bool) -> np.ndarray:
+def _link_table(a: _Shard, b: _Shard, cosine: float, same: bool) -> np.ndarray:
     """Bit table of the links from the rows of ``a`` to those of ``b``."""
     table = np.zeros((len(a.ids), -(-len(b.ids) // 8)), dtype=np.uint8)
-    _add_links(table, a, b, cosine, beam, same)
-    rows, true, complete = _true_links(a, b, cosine, same)
-    if complete:
-        table[rows] |= true
-    while _missed(table[rows], true) > 1 - recall and beam < max(len(a.ids), len(b.ids)):
-        beam *= 2
-        _add_links(table, a, b, cosine, beam, same)
+    for start in range(0, len(a.ids), QUERIES_AT_ONCE):
+        queries = a.vectors[start:start + QUERIES_AT_ONCE]
+        if b.beam:
+            query, row = b.graph.within(queries.astype(np.float32), cosine - 1e-4, b.beam)
+        else:
+            query, row = np.nonzero(queries.astype(np.float32) @ b.graph.vectors.T >= cosine - 1e-4)
+        for part in np.array_split(np.arange(len(query)), len(query) // 100_000 + 1):
+            q, r = query[part], row[part]
+            exact = np.einsum("ij,ij->i", queries[q], b.vectors[r]) >= cosine
+            q, r = q[exact] + start, r[exact]
+            if same:  # found from one side, a link counts for both
+                q, r = q[q != r], r[q != r]
+                q, r = np.concatenate([q, r]), np.concatenate([r, q])
+            np.bitwise_or.at(table, (q, r >> 3), np.uint8(128) >> (r & 7).astype(np.uint8))
     return table
 
 
@@ -326,8 +308,9 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, beam: int = 32, recall
     Two vectors link when their cosine is at least ``cosine``; every such
     pair reported is a true one. Vectors that are null, empty, zero, or hold null or
     non-finite components link with nothing, and so do vectors of
-    different lengths. Audits demand ``recall`` of the links of sampled rows.
+    different lengths. Audits demand ``recall`` of the links of their queries.
     """
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     fit = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
                      & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -335,11 +318,13 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, beam: int = 32, recall
     distinct = (valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
                 .withColumn("width", F.size("embedding")).checkpoint())
     shards = distinct.groupBy("width").agg(F.count(F.lit(1)).alias("n"), F.min("vec_id")).withColumn(
-        "shards", F.ceil(F.col("n") / shard_size).cast("int"))
+        "shards", F.ceil(F.col("n") / F.least(F.lit(shard_size), F.ceil(SHARD_BYTES / (8 * F.col("width"))))).cast("int"))
     dealt = (distinct.join(shards.select("width", "shards"), "width")
              .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")).cast("int")))
-    index = (dealt.groupBy("width", "shards", "shard").applyInPandas(
-        lambda key, frame: _pack(int(key[2]), frame).assign(width=int(key[0]), shards=int(key[1])),
+    # a fixed number of partitions, which adaptive execution doesn't merge
+    keys = ["width", "shards", "shard"]
+    index = (dealt.repartition(max(tasks, 64), *keys).groupBy(*keys).applyInPandas(
+        lambda key, frame: _pack(int(key[2]), frame, cosine, beam, recall).assign(width=int(key[0]), shards=int(key[1])),
         f"{_INDEX_SCHEMA}, width int, shards int").checkpoint())
     # every shard meets itself and those after it
     pairs = (index.withColumn("other", F.explode(F.sequence("shard", F.col("shards") - 1))).alias("a")
@@ -350,10 +335,9 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, beam: int = 32, recall
         for frame in frames:
             for a_row, b_row in zip(frame["a"], frame["b"]):
                 a, b, same = _Shard(a_row), _Shard(b_row), a_row["shard"] == b_row["shard"]
-                yield _summary(a, b, _link_table(a, b, cosine, beam, recall, same), same)
+                yield _summary(a, b, _link_table(a, b, cosine, same), same)
 
-    spark = vectors.sparkSession
-    found = (pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = (pairs.repartition(tasks)
              .mapInPandas(compare, "vec_id bigint, n_links bigint, group_id bigint").checkpoint())
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
     groups = component_labels(found.select(F.col("vec_id").alias("src"), F.col("group_id").alias("dst")))

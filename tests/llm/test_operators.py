@@ -104,8 +104,11 @@ def test_lost_links_are_noticed_where_links_are_rare(links, wide_enough):
     shards = []
     for points in (left, right):
         points /= np.linalg.norm(points, axis=1, keepdims=True)
-        shards.append(SimpleNamespace(ids=np.arange(len(points)), vectors=points, graph=LossyGraph(points)))
-    table = vector_links._link_table(*shards, cosine=0.9, beam=32, recall=0.98, same=False)
+        graph = LossyGraph(points)
+        beam = vector_links.audited_beam(graph, cosine=0.9, beam=32, recall=0.98)
+        assert beam == (wide_enough if wide_enough < 1000 else 0)
+        shards.append(SimpleNamespace(ids=np.arange(len(points)), vectors=points, graph=graph, beam=beam))
+    table = vector_links._link_table(*shards, cosine=0.9, same=False)
     row, other = np.nonzero(np.unpackbits(table[:links], axis=1))
     assert row.tolist() == other.tolist() == list(range(links)) and not table[links:].any()
 
@@ -148,7 +151,7 @@ def test_quality_cascade_keeps_the_same_texts_in_any_order():
     texts = ["", "a b c", prose(rng, 80), "ab cd ef " * 40, " ".join(w + "###" for w in prose(rng, 80).split()),
              prose(rng, 80).upper(), "\n".join([prose(rng, 60)] + ["same line"] * 9), " \n ".join(["x y"] * 60)]
     rules = quality_rules.BASE_RULES + quality_rules.STYLE_RULES
-    verdicts = [quality_rules.passes(t, quality_rules.cheapest_first(rules, texts)) for t in texts]
+    verdicts = [quality_rules.passes(t, quality_rules.by_gain(rules, [quality_rules.measured(r, texts) for r in rules])) for t in texts]
     assert verdicts == [quality_rules.passes(t, rules[::-1]) for t in texts]
     assert verdicts == [False, False, True, False, False, False, False, False]
     assert quality_rules.repeated_words("a b c a b c a") == 7
