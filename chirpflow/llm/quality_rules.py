@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from chirpflow.llm.texts import text_struct
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Texts on which costs and rejections are measured.
+#: About how many texts costs and rejections are measured on.
 SAMPLE_TEXTS = 300
 
 Rule = Callable[[str], bool]
@@ -88,18 +89,33 @@ BASE_RULES: tuple[Rule, ...] = (too_short, repetitive)
 STYLE_RULES: tuple[Rule, ...] = (full_of_symbols, shouting, copied_lines)
 
 
-def cheapest_first(rules: tuple[Rule, ...], texts: list[str]) -> tuple[Rule, ...]:
-    """Order rules by the share of ``texts`` they reject per second."""
-    def gain(rule: Rule) -> float:
-        start = time.perf_counter()
-        rejected = sum(map(rule, texts))
-        return (rejected + 0.5) / (time.perf_counter() - start + 1e-9)
+def measured(rule: Rule, texts: list[str]) -> tuple[int, float]:
+    """How many of ``texts`` a rule rejects, and in how many seconds."""
+    start = time.perf_counter()
+    rejected = sum(map(rule, texts))
+    return rejected, time.perf_counter() - start
 
-    return tuple(sorted(rules, key=gain, reverse=True)) if texts else rules
 
+def by_gain(rules: tuple[Rule, ...], costs: list[tuple[int, float]]) -> tuple[Rule, ...]:
+    """Rules by texts rejected per second, most first."""
+    gains = [(rejected + 0.5) / (seconds + 1e-9) for rejected, seconds in costs]
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -gains[i]))
 
-def _sample(docs: DataFrame) -> list[str]:
-    return [row[0] or "" for row in docs.select("text").limit(SAMPLE_TEXTS).collect()]
+
+def cheapest_first(rules: tuple[Rule, ...], docs: DataFrame) -> tuple[Rule, ...]:
+    """Order rules by what they reject per second of about ``SAMPLE_TEXTS``
+    documents, picked by a hash of their id and measured where they are read."""
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = frame["text"].to_list()
+            yield pd.DataFrame([(i, *measured(rule, texts)) for i, rule in enumerate(rules)], columns=["rule", "rejected", "seconds"])
+
+    every = max(1, docs.count() // SAMPLE_TEXTS)
+    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.coalesce("text", F.lit("")).alias("text"))
+    costs = (picked.mapInPandas(measure, "rule int, rejected bigint, seconds double")
+             .groupBy("rule").agg(F.sum("rejected"), F.sum("seconds")).collect())
+    found = {row[0]: (row[1], row[2]) for row in costs}
+    return by_gain(rules, [found.get(i, (0, 1.0)) for i in range(len(rules))])
 
 
 def passes(text: str, cascade: tuple[Rule, ...]) -> bool:
@@ -108,7 +124,7 @@ def passes(text: str, cascade: tuple[Rule, ...]) -> bool:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + STYLE_RULES) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with their columns."""
-    cascade = cheapest_first(rules, _sample(docs))
+    cascade = cheapest_first(rules, docs)
     verdict = text_struct(lambda text: (passes(text, cascade),), "kept boolean")
     return docs.where(verdict["kept"])
 
@@ -120,7 +136,7 @@ METRICS_SCHEMA = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_li
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, its metrics, whether it is too short or
     repetitive (``base_failed``), and whether all rules keep it."""
-    cascade = cheapest_first(STYLE_RULES, _sample(docs))
+    cascade = cheapest_first(STYLE_RULES, docs)
 
     def describe(text: str) -> tuple:
         words, repeated = word_count(text), repeated_words(text)

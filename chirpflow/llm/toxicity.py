@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.texts import text_struct
 
-#: Letters of the trigram model; every other character is a word boundary (0).
+#: Letters of the trigram model, which disguised words are restored to; all others are 0 in it.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
 #: What digits and signs may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 THRESHOLD = 0.7
-#: Labelled texts that the classifier learns from, and terms it keeps.
-TRAINING_TEXTS, MAX_TERMS = 20_000, 20_000
+#: Labelled texts that the classifier learns from.
+TRAINING_TEXTS = 20_000
 
 _N = 64
 _CODE = {c: i for i, c in enumerate(LETTERS, 1)}
@@ -49,8 +49,7 @@ _REPEATED = re.compile(rf"[{LETTERS}]*([{LETTERS}])\1\1[{LETTERS}]*")
 _HAS_REPEAT = re.compile(rf"([{LETTERS}])\1\1").search
 _SPACED = re.compile(rf"(?<![{LETTERS}])(?:[{LETTERS}{_SIGNS}][ ._*-]){{3,}}[{LETTERS}{_SIGNS}](?![{LETTERS}])")
 _MAY_BE_SPACED = re.compile(r"[ ._*-][^ ][ ._*-][^ ][ ._*-]").search
-_WORD = re.compile(f"[{LETTERS}]{{3,}}").findall
-_LONGEST = 200
+_WORD = re.compile(r"[^\W\d_]{3,}").findall  # of any script
 
 
 def trigram_counts(docs: DataFrame) -> DataFrame:
@@ -90,8 +89,8 @@ class Restorer:
         return text
 
     def _decoded(self, noisy: str, spaced: bool) -> str:
-        if len(noisy) > _LONGEST:  # decoded in parts, as long runs are rarely words
-            return "".join(self._decoded(noisy[i:i + _LONGEST], spaced) for i in range(0, len(noisy), _LONGEST))
+        if len(noisy) > 200:  # long runs hardly ever come again
+            return self._viterbi(self._lattice(noisy, spaced))
         found = self.known.get(noisy)
         if found is None:
             if len(self.known) > 200_000:
@@ -117,10 +116,10 @@ class Restorer:
         return out
 
     def _viterbi(self, lattice: list[list[tuple[str, float]]]) -> str:
-        best = {(0, 0): (0.0, "")}
+        best = {(0, 0): (0.0, None)}  # cost, and the letters up to here as a chain (letter, those before)
         for options in [*lattice, [(" ", 0.0)]]:
-            then: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
+            then: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, chain) in best.items():
                 for letter, extra in options:
                     if letter:
                         c = _CODE.get(letter, 0)
@@ -128,9 +127,13 @@ class Restorer:
                     else:
                         state, total = (a, b), cost + extra
                     if state not in then or total < then[state][0]:
-                        then[state] = total, text + letter
+                        then[state] = total, (letter, chain) if letter else chain
             best = then
-        return min(best.values())[1][:-1]
+        chain, letters = min(best.values(), key=lambda found: found[0])[1][1], []  # without the closing blank
+        while chain:
+            letters.append(chain[0])
+            chain = chain[1]
+        return "".join(reversed(letters))
 
 
 def terms_of(text: str) -> set[str]:
@@ -168,12 +171,12 @@ class ToxicityModel:
         words: dict[str, float] = {}
         for last, (term, chance) in self._finder.iter(text):
             start, end = last + 2 - len(term) if term.endswith("*") else last + 1 - len(term), last + 1
-            if start and text[start - 1] in _CODE:
+            if start and text[start - 1].isalpha():
                 continue
-            inside = end < len(text) and text[end] in _CODE
+            inside = end < len(text) and text[end].isalpha()
             if inside and not term.endswith("*"):
                 continue
-            while end < len(text) and text[end] in _CODE:
+            while end < len(text) and text[end].isalpha():
                 end += 1
             word = text[start:end]
             words[word] = max(words.get(word, 0.0), chance)
@@ -227,9 +230,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0.0))
     tried = found.where("toxic + clean > 1").count()
     terms = (found.where((F.col("term") != "") & (share > 0.8) & (gain > math.log(tried + 1)))
-             .select("term", ((F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 1)).alias("chance"))
-             .orderBy(F.desc(gain), "term").limit(MAX_TERMS))
-    return ToxicityModel(restorer, dict(map(tuple, terms.collect())))
+             .select("term", ((F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 1)).alias("chance")))
+    return ToxicityModel(restorer, dict(map(tuple, terms.collect())))  # no more than the training texts hold
 
 
 def _score_column(spark: SparkSession, model: ToxicityModel) -> Column:
