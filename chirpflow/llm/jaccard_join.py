@@ -15,8 +15,9 @@ those too far apart, and the shingle sets decide.
 
 Groups are formed in two steps, so a large group of near copies never
 becomes all its pairs: first every text is compared with one leader among
-those it shares keys with, then only texts of different groups that still
-share a key are compared with each other.
+those it shares keys with, with other leaders again as long as that joins many
+more, then only texts of different groups that still share a key are compared
+with each other.
 
 Texts with the same shingle set are one node, named by a 64-bit hash of the
 set, so exact copies cost one comparison at most.
@@ -24,6 +25,7 @@ set, so exact copies cost one comparison at most.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -299,18 +301,33 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sketched.write.parquet(f"{folder}/sketched")
     sketched = spark.read.parquet(f"{folder}/sketched")
 
-    candidates = members.where("node != leader").select(F.col("node").alias("member"), "leader").distinct()
-    near_leader = (candidates.join(sketched.alias("a"), F.col("member") == F.col("a.node"))
-                   .join(sketched.alias("b"), F.col("leader") == F.col("b.node")).where(_close(percent))
-                   .groupBy(F.col("a.node").alias("src")).agg(F.min("b.node").alias("dst")).checkpoint())
-    links = _similar(docs, nodes, near_leader, width, percent).checkpoint()
-
-    grouped = (members.select("key", "node").join(component_labels(links).withColumnRenamed("node_id", "node"),
-                                                  "node", "left")
-               .select("key", "node", F.coalesce("component_id", "node").alias("grp")))
-    mixed = (grouped.groupBy("key").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"))
-             .where("lo < hi").select("key"))
-    rest = grouped.join(mixed, "key").join(sketched.drop("sketch"), "node").checkpoint()
+    def near_leaders(candidates: DataFrame) -> DataFrame:
+        """Links of nodes to one similar leader each, of those in (member, leader)."""
+        near = (candidates.distinct().join(sketched.alias("a"), F.col("member") == F.col("a.node"))
+                .join(sketched.alias("b"), F.col("leader") == F.col("b.node")).where(_close(percent))
+                .groupBy(F.col("a.node").alias("src")).agg(F.min("b.node").alias("dst")).checkpoint())
+        return _similar(docs, nodes, near, width, percent)
+
+    links = near_leaders(members.where("node != leader").select(F.col("node").alias("member"), "leader")).checkpoint()
+    pairs_before, turn = math.inf, 0
+    while True:
+        grouped = (members.select("key", "node").join(component_labels(links).withColumnRenamed("node_id", "node"), "node", "left")
+                   .select("key", "node", F.coalesce("component_id", "node").alias("grp")).checkpoint())
+        in_key = (grouped.groupBy("key", "grp").agg(F.count(F.lit(1)).cast("double").alias("n"))
+                  .groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.count(F.lit(1)).alias("groups"))
+                  .where("groups > 1").checkpoint())
+        size = in_key.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("squares")) / 2, F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0.0))).first()
+        # other leaders join more of a large group while its pairs outnumber its rows and still become fewer
+        if size[0] <= 4 * size[1] or size[0] > 0.8 * pairs_before:
+            break
+        pairs_before, turn = size[0], turn + 1
+        mixed = grouped.join(in_key.select("key"), "key")
+        leaders = mixed.groupBy("key").agg(F.min_by(F.struct("node", "grp"), F.xxhash64("node", F.lit(turn))).alias("first"))
+        others = (mixed.withColumn("h", F.shiftright("key", 60)).join(leaders.withColumn("h", F.shiftright("key", 60)), ["key", "h"])
+                  .where("grp != first.grp").select(F.col("node").alias("member"), F.col("first.node").alias("leader")))
+        links = links.unionByName(near_leaders(others)).checkpoint()
+
+    rest = grouped.join(in_key.select("key"), "key").join(sketched.drop("sketch"), "node").checkpoint()
     maybe = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key"))
                                   & (F.col("a.grp") < F.col("b.grp")) & _may_be_close(percent))
              .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct())
