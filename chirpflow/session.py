@@ -1,6 +1,6 @@
 """Session settings and the shared working folder.
 
-Jobs that write intermediate tables, stream checkpoints or table versions
+Jobs that write intermediate tables, stream checkpoints or result tables
 put them under the folder the cluster names in ``spark.checkpoint.dir``.
 That folder must be on shared storage (HDFS, object store, NFS), never a
 machine-local temporary folder, so that a lost executor's work survives.

@@ -1 +1 @@
-"""Readers and writers: tables, CSV corpora, archives, topics, versions."""
+"""Readers and writers: tables, CSV corpora, archives, topics, rows by key."""
