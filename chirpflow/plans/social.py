@@ -408,7 +408,7 @@ def hourly_active_members(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_post_languages(spark: SparkSession, base: str) -> DataFrame:
     """Guess languages of posts stored without one; the tags are written
-    back as a new posts version."""
+    back as a new posts table."""
     from chirpflow.operators import language
 
     posts = _t(spark, base, "posts")
@@ -419,7 +419,7 @@ def tag_post_languages(spark: SparkSession, base: str) -> DataFrame:
     tags = language.tag(unknown, profile, per_lang).checkpoint()
     tagged = (posts.join(tags.withColumnRenamed("language", "_tag"), "id", "left")
               .withColumn("language", F.coalesce("_tag", "language")).drop("_tag"))
-    write_version(tagged, new_run_dir(spark, "posts"))
+    _stored(tagged, "posts")
     return tags
 
 REGISTER_MEMBERS_SQL = r"""
