@@ -1,14 +1,15 @@
 """Find and mask personal data with rules, labelers and a trained classifier.
 
 Fixed patterns give the base spans, which always count. Further candidates
-(secrets, phone numbers without a country code) are less certain. Three
-labelers vote on every span: one on its form, one on a list of known words
-for its kind, one on the words before it. Expectation-maximisation estimates
+(secrets, phone numbers without a country code, names of people, street
+addresses) are less certain. Three labelers vote on every span: one on its
+form, one on a gazetteer for its kind (domains, country codes, card issuers,
+surnames, towns), one on the words before it. Expectation-maximisation estimates
 from their agreement how reliable each is, and the resulting odds train a
 naive Bayes classifier over span features, which decides on the candidates.
 
 Everything that touches a text is a built-in Spark expression. Only counts
-by vote and feature pattern, a few hundred rows, reach the driver.
+by vote and feature pattern, two thousand rows at most, reach the driver.
 
 Positions are code points, ends exclusive. Null and empty texts have no spans.
 """
@@ -38,12 +39,41 @@ class Kind:
     base: bool = True
 
 
+#: Endings of mail domains: any country's two letters, or one of these.
+DOMAIN_ENDINGS = "[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|app|dev|eu|museum|coop|aero"
+#: Country calling codes by their first digits.
+CALLING_CODES = ("1|7|2[07]|21[1-368]|2[2-6][0-9]|29[01789]|3[0-469]|35[0-9]|37[0-8]|38[0-35-79]|4[013-9]|42[013]|5[1-8]|50[0-9]|59[0-9]|"
+                 "6[0-6]|67[02-9]|68[0-35-9]|69[0-2]|8[1246]|85[02356]|88[06]|9[0-58]|96[0-8]|97[0-79]|99[2-68]")
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "Alice|Amy|Andrew|Anna|Anthony|Barbara|Brian|Carol|Charles|Christopher|Daniel|David|Deborah|Donald|Donna|Dorothy|Edward|Elizabeth|"
+    "Emily|Emma|George|Helen|James|Jennifer|Jessica|John|Joseph|Joshua|Karen|Kenneth|Kevin|Laura|Linda|Lisa|Margaret|Mark|Mary|Matthew|"
+    "Michael|Michelle|Nancy|Patricia|Paul|Rebecca|Richard|Robert|Ronald|Sandra|Sarah|Sharon|Steven|Susan|Thomas|Timothy|William|"
+    "Andreas|Angelika|Birgit|Christian|Frank|Gabriele|Hans|Heike|Jürgen|Karin|Klaus|Markus|Monika|Petra|Sabine|Stefan|Stefanie|Ursula|"
+    "Wolfgang|Antoine|Camille|Catherine|Chantal|François|Françoise|Guillaume|Isabelle|Jacques|Jean|Laurent|Luc|Marie|Monique|Nathalie|"
+    "Nicolas|Philippe|Pierre|Sophie|Sylvie|Thierry|Alejandro|Antonio|Carlos|Carmen|Diego|Francisco|Isabel|Javier|José|Josefa|Juan|Luis|"
+    "Manuel|María|Miguel|Pablo|Pedro|Pilar|Rosa|Teresa")
+#: Common surnames in the same languages.
+SURNAMES = (
+    "Adams|Allen|Anderson|Baker|Brown|Campbell|Carter|Clark|Davis|Evans|Green|Hall|Harris|Hill|Jackson|Johnson|Jones|King|Lee|Lewis|"
+    "Miller|Mitchell|Moore|Nelson|Roberts|Robinson|Scott|Smith|Taylor|Thompson|Turner|Walker|White|Williams|Wilson|Wright|Young|"
+    "Bauer|Becker|Fischer|Hoffmann|Klein|Koch|Meyer|Müller|Neumann|Richter|Schmidt|Schneider|Schröder|Schulz|Schwarz|Wagner|Weber|Wolf|"
+    "Bernard|Dubois|Durand|Fournier|Girard|Lambert|Laurent|Lefebvre|Leroy|Martin|Moreau|Morel|Petit|Robert|Roux|Simon|"
+    "Álvarez|Díaz|Fernández|García|Gómez|González|Hernández|Jiménez|López|Martínez|Moreno|Muñoz|Pérez|Rodríguez|Romero|Ruiz|Sánchez|Torres")
+#: Large towns in the countries of these languages.
+TOWNS = (
+    "London|Birmingham|Manchester|Leeds|Glasgow|Edinburgh|Dublin|New York|Los Angeles|Chicago|Houston|Phoenix|Boston|Seattle|Toronto|"
+    "Sydney|Melbourne|Berlin|Hamburg|München|Köln|Frankfurt|Stuttgart|Düsseldorf|Leipzig|Dresden|Wien|Graz|Zürich|Basel|Paris|Marseille|"
+    "Lyon|Toulouse|Nice|Nantes|Bordeaux|Lille|Genève|Bruxelles|Madrid|Barcelona|Valencia|Sevilla|Zaragoza|Málaga|Bilbao|Bogotá|Lima|"
+    "Santiago|Buenos Aires")
+
+
 # Patterns start where no character of the same run precedes, or where the
 # last match ended, and their repetitions give nothing back; that keeps the
 # search linear in texts with very long runs and finds the same matches.
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++", "@",
-         "true", r"^[^@]{1,64}@.{3,255}$", r"\.(com|org|net|edu|gov|io|info|de|fr|es|uk)$", r"mail|contact|write|address"),
+         "true", r"^[^@]{1,64}@.{3,255}$", rf"(?i)\.({DOMAIN_ENDINGS})$", r"mail|contact|write|address"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]",
          r"forall(split(m, '[.]'), x -> length(ltrim('0', x)) <= 3 and coalesce(try_cast(ltrim('0', x) as int), 0) <= 255)",
          r"^[1-9][0-9.]{6,}$", r"^(?!0\.|127\.|22[4-9]\.|2[3-5][0-9]\.)", r"ip|host|server|from|address"),
@@ -52,13 +82,23 @@ KINDS = (
          r"^([0-9]{16}|[0-9]{4}([ -][0-9]{4}){3})$", r"^(4|5[1-5]|2[2-7]|3[47]|6)", r"card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]",
          "length(regexp_replace(m, '[^0-9]', '')) between 8 and 15",
-         r"^\+[0-9]{1,3}[ .-]?\(?[0-9]+\)?[0-9 .-]+$", r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
+         r"^\+[0-9]{1,3}[ .-]?\(?[0-9]+\)?[0-9 .-]+$", rf"^\+({CALLING_CODES})",
          r"phone|call|tel|mobile|fax"),
     Kind("secret", r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{24,}+", r"[0-9]",
-         "m rlike '[A-Za-z]'", r"^([0-9a-f]{32,}|[A-Za-z0-9_]{36,})$", r"^(sk|ghp|AKIA|xox|eyJ|[0-9a-f]{40}$)",
+         "m rlike '[A-Za-z]'", r"^([0-9a-fA-F]{32,}|[A-Za-z0-9_]{36,})$",
+         r"^(sk_|pk_|gh[opsu]_|github_pat_|glpat|AKIA|ASIA|AIza|xox|eyJ|npm_|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64})$)",
          r"(token|key|secret|password)\W*$", base=False),
     Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])", r"[0-9]{3}[ .-][0-9]{4}",
          "true", r"^\([0-9]{3}\) [0-9]{3}-[0-9]{4}$", r"^\(?[2-9]", r"phone|call|tel|mobile|fax", base=False),
+    Kind("person", rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?)\.? |(?:{GIVEN_NAMES}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
+         rf"(?=[\p{{Lu}}])(?<!\p{{L}})(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?|{GIVEN_NAMES})[. ]", "true",
+         r"^\p{Lu}\p{Ll}+\.? \p{Lu}\p{Ll}{2,}( \p{Lu}\p{Ll}{2,})?$", rf" ({SURNAMES})$",
+         r"(name|dear|by|from|author|contact|signed|von|par|por)\W*$", base=False),
+    Kind("address", r"(?<![\p{L}0-9])(?:[0-9]{1,5} (?:\p{Lu}\p{Ll}++ ){1,3}?(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square)"
+         r"|\p{Lu}\p{Ll}*(?:straße|strasse|gasse|allee|platz) [0-9]{1,4}|(?:[Cc]alle|[Pp]laza) (?:\p{L}++ ){1,4}?[0-9]{1,4})(?![\p{L}0-9])"
+         r"(?:,? [0-9]{5})?+(?:,? \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?)?+",
+         r"(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square|straße|strasse|gasse|allee|platz|[Cc]alle|[Pp]laza)(?!\p{L})", "true",
+         r"[0-9]{5}|^[0-9]+ ", rf"({TOWNS})$", r"(address|live[sd]? (at|in)|at|home|wohnhaft|adresse|dirección|domicilio)\W*$", base=False),
 )
 BASE_KINDS = tuple(k.name for k in KINDS if k.base)
 _ORDER = {k.name: i for i, k in enumerate(KINDS)}
@@ -123,6 +163,7 @@ FEATURES = {
     "length": "least(length(s.m) div 8, 5)",
     "digits": "4 * length(regexp_replace(s.m, '[^0-9]', '')) div length(s.m)",
     "form": f"int({VOTES['form']})",
+    "known": f"int({VOTES['known']})",
     "context": f"int({VOTES['context']})",
 }
 
@@ -155,7 +196,7 @@ def train_span_classifier(spans: DataFrame) -> str:
     names = [*VOTES, *(f"f_{f}" for f in FEATURES)]
     counted = (spans.select(F.explode("spans").alias("s"))
                .select(*[F.expr(sql).cast("int").alias(n) for n, sql in zip(names, [*VOTES.values(), *FEATURES.values()])])
-               .groupBy(*names).agg(F.count(F.lit(1)).alias("n")).collect())  # at most a few hundred patterns
+               .groupBy(*names).agg(F.count(F.lit(1)).alias("n")).collect())  # as many rows as patterns: 8 kinds x 6 x 5 x 8 at most
     votes: dict[tuple, float] = defaultdict(float)
     for row in counted:
         votes[tuple(row[v] for v in VOTES)] += row["n"]

@@ -129,6 +129,17 @@ def test_personal_data_spans_and_masks(spark):
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_likely_candidates_are_taken_and_unlikely_ones_dropped(spark):
+    # people, places and tokens are made up
+    likely = {"person": "contact: Mary Smith", "address": "address: 12 Oak Street, 10115 Berlin", "secret": "TOKEN = \"" + "9233A8EC" * 5 + "\"",
+              "local_phone": "phone (555) 555-0100"}
+    unlikely = ["x Sr. Ab", "in_the_year_of_2021_there_were", "on 012.345 6789 x"]
+    texts = [f"{text} and so on" for text in likely.values() for _ in range(20)] + [f"{text} and so on" for text in unlikely for _ in range(20)]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, texts), new_run_dir(spark, "spans")).collect()}
+    assert [got[20 * i].split(":")[0] for i in range(len(likely))] == list(likely)
+    assert got[20] == "address:9:36" and {got[i] for i in range(20 * len(likely), len(texts))} == {""}
+
+
 def test_toxicity_sees_through_disguise(spark):
     rng = random.Random(5)
     bad = ["grumbold", "snarfle", "wretchling"]  # invented insults
@@ -232,12 +243,25 @@ def test_license_statement_is_found_wherever_it_stands():
     # every block by itself, in texts that mix template words with others
     rng = random.Random(4)
     pool = " ".join(license_scan.TEMPLATES).split() + ["word"] * 60
+    matched = 0
     for _ in range(300):
-        words = [w.encode() for w in rng.choices(pool, k=rng.randint(1, 150))]
-        blocks = [set(words[i:i + license_scan.BLOCK_WORDS]) for i in range(len(words))]
-        for tokens, needed, _, label in index.templates:
-            if any(len(tokens & block) >= needed for block in blocks):
-                assert label in index.scan(b" ".join(words).decode())[5].split(",")
+        notice = rng.choice([*license_scan.TEMPLATES]).split()
+        words = rng.choices(pool, k=rng.randint(0, 60)) + [w for w in notice if rng.random() < 0.9] + rng.choices(pool, k=rng.randint(1, 60))
+        words = [w.encode() for w in words]
+        phrases = {label for phrase, label in license_scan.PHRASES.items() if phrase in b" ".join(words).decode()}
+        blocks = {size: [set(words[i:i + size]) for i in range(len(words))] for size in {t.block for t in index.templates}}
+        expected = {t.label for t in index.templates
+                    if any(len(t.tokens & block) >= t.needed and t.required <= block for block in blocks[t.block])}
+        assert index.scan(b" ".join(words).decode())[5] == ",".join(sorted(phrases | expected))
+        matched += len(expected)
+    assert matched > 100
+
+
+def test_notices_of_related_licenses_are_told_apart():
+    index = license_scan.TemplateIndex({})
+    labels = {label: index.scan("word " * 90 + text.upper() + " word" * 90)[5] for text, (label, _) in license_scan.TEMPLATES.items()}
+    assert {label for label, found in labels.items() if found != label} == {"lgpl-3", "lgpl-2.1", "agpl-3"}
+    assert (labels["lgpl-3"], labels["lgpl-2.1"], labels["agpl-3"]) == ("gpl-3,lgpl-3", "gpl-2,lgpl-2.1", "agpl-3,gpl-3")
 
 
 def test_new_shard_takes_rows_only_into_itself(spark):
