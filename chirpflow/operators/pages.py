@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpflow.operators.common import running_before
+
 # Elements that never have children or an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -176,3 +178,30 @@ def element_values(pages: DataFrame, tag: str = "span", attr: str = "data-field"
     candidates = (pages.where(F.lower("html").contains(attr.lower()))
                   .select("page_id", "url", "fetched_at", "html"))
     return candidates.mapInPandas(values, "page_id long, url string, fetched_at timestamp, value string")
+
+
+def with_mood(priced: DataFrame, messages: DataFrame) -> DataFrame:
+    """Priced pages (page_id, url, fetched_at, price) with ``change``, the
+    difference to the URL's page before, and ``neg`` and ``pos``, the messages
+    (at, prediction) of each class since then.
+
+    Messages are counted by time once and added up along one time line with
+    the times of the pages; a page's counts are the difference between its
+    running totals and those of the page before.
+    """
+    sent = messages.groupBy("at").agg(F.count_if(F.col("prediction") == 0).alias("n_neg"),
+                                      F.count_if(F.col("prediction") == 1).alias("n_pos"))
+    polls = priced.select(F.col("fetched_at").alias("at")).distinct().withColumn("poll", F.lit(1))
+    line = sent.withColumn("poll", F.lit(0)).unionByName(polls, allowMissingColumns=True).withColumn("all", F.lit(0))
+    order = [F.col("at"), F.col("poll")]  # messages sent at the time of a poll count for it
+    neg = running_before(line, ["all"], order, "n_neg", "sum_neg")
+    totals = (running_before(neg, ["all"], order, "n_pos", "sum_pos").where("poll = 1")
+              .select(F.col("at").alias("fetched_at"), F.coalesce("sum_neg", F.lit(0)).alias("sum_neg"),
+                      F.coalesce("sum_pos", F.lit(0)).alias("sum_pos")))
+    # the page before is the latest of the earlier ones
+    page = F.struct("fetched_at", "page_id", "price", "sum_neg", "sum_pos")
+    before = running_before(priced.join(totals, "fetched_at").withColumn("page", page), ["url"],
+                            [F.col("fetched_at"), F.col("page_id")], "page", "last", "max")
+    return before.select("page_id", "url", "fetched_at", "price", (F.col("price") - F.col("last.price")).alias("change"),
+                         (F.col("sum_neg") - F.coalesce("last.sum_neg", F.lit(0))).alias("neg"),
+                         (F.col("sum_pos") - F.coalesce("last.sum_pos", F.lit(0))).alias("pos"))

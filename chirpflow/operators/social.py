@@ -186,6 +186,35 @@ def unseen_posts(members: DataFrame, followers: DataFrame, posts: DataFrame) ->
             .select("id", F.coalesce("unseen", F.lit(0)).alias("unseen"), F.coalesce("authors", F.lit(0)).alias("authors"), "newest"))
 
 
+def post_reach(posts: DataFrame, followers: DataFrame, actions: DataFrame, members: DataFrame) -> DataFrame:
+    """(id, user_id, reach): how many accounts followed a post's author when
+    it was posted, among members and without self-follows.
+
+    A pair's requests in time order give the moments at which it starts or
+    stops following; those that change nothing drop out. An author's reach is
+    the running sum of these changes, so posts are never joined to followers.
+    """
+    pair = ["follower_id", "followed_id"]
+    start = follow_edges(followers, self_edges=False).withColumns(
+        {"at": F.lit(None).cast("timestamp"), "follows": F.lit(1)})
+    asked = (actions.withColumn("action", F.lower(F.trim("action")))
+             .where(F.col("action").isin("follow", "unfollow") & (F.col("follower_id") != F.col("followed_id")))
+             .groupBy(*pair, F.col("acted_at").alias("at"))
+             .agg(F.max_by((F.col("action") == "follow").cast("int"), "action_id").alias("follows")))
+    ids = members.select("id").distinct()
+    states = start.unionByName(asked)
+    for side in pair:
+        states = states.join(ids.select(F.col("id").alias(side)), side, "left_semi")
+    before = F.lag("follows", 1, 0).over(Window.partitionBy(*pair).orderBy(F.col("at").asc_nulls_first()))
+    steps = (states.withColumn("step", F.col("follows") - before).where("step != 0")
+             .groupBy(F.col("followed_id").alias("user_id"), "at").agg(F.sum("step").alias("step")))
+    dated = _dated_posts(posts).select("id", "user_id", F.col("timestamp").alias("at"))
+    # at equal times a change comes first, as it holds from that time on
+    order = [F.col("at").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    line = running_before(steps.unionByName(dated, allowMissingColumns=True), ["user_id"], order, "step", "reach")
+    return line.where("id is not null").select("id", "user_id", F.coalesce("reach", F.lit(0)).alias("reach"))
+
+
 def _joined_visits(visits: DataFrame, within: list[str], gap_minutes: float) -> DataFrame:
     """Join visits of the same ``within`` that are no more than the gap apart."""
     line = Window.partitionBy(*within).orderBy("started_at", "ended_at")

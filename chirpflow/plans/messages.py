@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions import text as tx
-from chirpflow.functions.dates import message_day
+from chirpflow.functions.dates import message_day, message_time
 from chirpflow.operators import graph
 from chirpflow.operators.common import MAX_BROADCAST_ROWS, row_count_at_most
 from chirpflow.operators.sentiment import with_margin, with_message_tokens
@@ -170,6 +170,11 @@ def daily_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
                  F.count_if(F.col("prediction") == 1).alias("pos")))
 
 
+def scored_times(spark: SparkSession, base: str) -> DataFrame:
+    """(at, prediction) of every English message with a readable time."""
+    return _scored(spark, base, [message_time("created_at").alias("at")]).where("at is not null").select("at", "prediction")
+
+
 def mention_graph(spark: SparkSession, base: str) -> DataFrame:
     return graph.mention_adjacency(read_messages(spark, base))
 

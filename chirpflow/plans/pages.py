@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.dates import utc_date
 from chirpflow.operators import pages
+from chirpflow.plans.messages import scored_times
 from chirpflow.session import new_run_dir
 from chirpflow.sources.files import csv_line, write_lines
 from chirpflow.sources.tables import read_table
@@ -37,14 +38,25 @@ def quote_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return pages.element_values(read_table(spark, base, "web_pages"))
 
 
+def _priced(pages_table: DataFrame) -> DataFrame:
+    """Pages whose quote is a plain number (thousands commas allowed)."""
+    quotes = pages.element_values(pages_table)
+    digits = F.replace(F.regexp_replace("value", r"(?U)^\s+|\s+\z", ""), F.lit(","), F.lit(""))
+    return (quotes.withColumn("digits", digits).where(F.col("digits").rlike(r"^[0-9]+(\.[0-9]+)?\z"))
+            .select("page_id", "url", "fetched_at", F.col("digits").cast("double").alias("price")))
+
+
+def quote_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Each polled price with its change, and the negative and positive
+    messages sent since the previous poll of the same URL."""
+    return pages.with_mood(_priced(read_table(spark, base, "web_pages")), scored_times(spark, base))
+
+
 def daily_quote_bars(spark: SparkSession, base: str) -> DataFrame:
     """Opening, highest, lowest and closing price per URL and UTC day, from
     all stored pages whose quote is a plain number (thousands commas allowed)."""
-    quotes = pages.element_values(read_table(spark, base, "web_pages"))
-    digits = F.replace(F.regexp_replace("value", r"(?U)^\s+|\s+\z", ""), F.lit(","), F.lit(""))
-    priced = (quotes.withColumn("digits", digits).where(F.col("digits").rlike(r"^[0-9]+(\.[0-9]+)?\z"))
-              .select("url", utc_date("fetched_at").alias("day"), F.col("digits").cast("double").alias("price"),
-                      F.struct("fetched_at", "page_id").alias("at")))
+    priced = _priced(read_table(spark, base, "web_pages")).select(
+        "url", utc_date("fetched_at").alias("day"), "price", F.struct("fetched_at", "page_id").alias("at"))
     return priced.groupBy("url", "day").agg(
         F.min_by("price", "at").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", "at").alias("close"), F.count(F.lit(1)).alias("quotes"))

@@ -140,6 +140,12 @@ def unseen_feed_posts(spark: SparkSession, base: str) -> DataFrame:
     return social.unseen_posts(_t(spark, base, "members"), _t(spark, base, "followers"), _t(spark, base, "posts"))
 
 
+def post_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Each post with the number of accounts that followed its author then."""
+    return social.post_reach(_t(spark, base, "posts"), _t(spark, base, "followers"), _t(spark, base, "follow_actions"),
+                             _t(spark, base, "members"))
+
+
 def member_visits(spark: SparkSession, base: str) -> DataFrame:
     """Each member's visits, with their start, end and number of actions."""
     return social.member_visits(_t(spark, base, "members"), _t(spark, base, "posts"), _t(spark, base, "follow_actions"),
@@ -213,6 +219,18 @@ UNION ALL
 SELECT id, body, timestamp, user_id, language FROM c WHERE action = 'put'
 """
 
+POST_REACH_SQL = f"""
+WITH s AS (SELECT follower_id AS a, followed_id AS b, NULL::TIMESTAMPTZ AS at, -1 AS action_id, 'follow' AS action FROM ({_EDGES})
+           UNION ALL
+           SELECT follower_id, followed_id, acted_at, action_id, lower(trim(action)) FROM follow_actions
+           WHERE lower(trim(action)) IN ('follow', 'unfollow')),
+k AS (SELECT * FROM s WHERE a <> b AND a IN (SELECT id FROM members) AND b IN (SELECT id FROM members)),
+l AS (SELECT p.id, k.a, arg_max(k.action, (coalesce(k.at, '1900-01-01'::TIMESTAMPTZ), k.action_id)) AS action
+      FROM posts p JOIN k ON k.b = p.user_id AND (k.at IS NULL OR k.at <= p.timestamp) GROUP BY 1, 2)
+SELECT id, user_id, (SELECT count(*) FROM l WHERE l.id = p.id AND l.action = 'follow')::BIGINT AS reach
+FROM posts p WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+"""
+
 MUTUAL_FOLLOWS_SQL = f"""
 WITH e AS ({_EDGES} AND follower_id <> followed_id)
 SELECT a.follower_id AS user_a, a.followed_id AS user_b

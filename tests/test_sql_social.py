@@ -33,6 +33,7 @@ CASES = [
     (s.post_history, s.POST_HISTORY_SQL),
     (s.unseen_feed_posts, s.UNSEEN_FEED_POSTS_SQL),
     (s.member_visits, s.MEMBER_VISITS_SQL),
+    (s.post_reach, s.POST_REACH_SQL),
 ]
 
 
