@@ -97,7 +97,7 @@ KINDS = (
     Kind("address", r"(?<![\p{L}0-9])(?:[0-9]{1,5} (?:\p{Lu}\p{Ll}++ ){1,3}?(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square)"
          r"|\p{Lu}\p{Ll}*(?:straße|strasse|gasse|allee|platz) [0-9]{1,4}|(?:[Cc]alle|[Pp]laza) (?:\p{L}++ ){1,4}?[0-9]{1,4})(?![\p{L}0-9])"
          r"(?:,? [0-9]{5})?+(?:,? \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?)?+",
-         r"(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square|straße|strasse|gasse|allee|platz|[Cc]alle|[Pp]laza)(?!\p{L})", "true",
+         r" [0-9]|[0-9] \p{Lu}", "true",
          r"[0-9]{5}|^[0-9]+ ", rf"({TOWNS})$", r"(address|live[sd]? (at|in)|at|home|wohnhaft|adresse|dirección|domicilio)\W*$", base=False),
 )
 BASE_KINDS = tuple(k.name for k in KINDS if k.base)
