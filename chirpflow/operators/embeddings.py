@@ -133,8 +133,9 @@ def context_vectors(one_hot: DataFrame) -> DataFrame:
 
 
 # Training tokens per Word2Vec partition: shards train in parallel and are
-# averaged, so fewer, larger shards give better vectors.
-TOKENS_PER_PARTITION = 20_000_000
+# averaged after each pass. A shard has to be a fair sample of the language by
+# itself; beyond that a larger one only takes longer.
+TOKENS_PER_PARTITION = 500_000
 
 
 def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_count: int = 1,
