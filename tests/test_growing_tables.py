@@ -21,3 +21,22 @@ def test_word_vectors_of_a_large_corpus_are_trained_in_parallel(spark, monkeypat
     with pytest.raises(Asked) as asked:
         embeddings.train_word_vectors(sents)
     assert asked.value.args == (8, 25)
+
+
+def test_suggestions_by_way_of_popular_accounts(spark):
+    rng = random.Random(5)
+    edges = [(rng.randint(1, 120), rng.choice([1, 2, 3, 4, rng.randint(1, 130)])) for _ in range(900)]
+    edges += [(hub, rng.randint(1, 130)) for hub in (1, 2, 3, 4) for _ in range(40)]
+    followers = spark.createDataFrame(edges + edges[:50] + [(None, 1), (1, None), (5, 5)], "follower_id long, followed_id long")
+    members = spark.range(1, 121)
+    follows = {a: {c for b, c in edges if b == a and c != a} for a in range(1, 131)}
+    want = []
+    for a in follows:
+        scores = {}
+        for b in follows[a]:
+            for c in follows[b] - follows[a] - {a}:
+                if c <= 120:
+                    scores[c] = scores.get(c, 0) + 1
+        want += [(a, i + 1, c, n) for i, (c, n) in enumerate(sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5])]
+    for popular in (1, 20, 10_000):
+        assert sorted(map(tuple, social.follow_suggestions(members, followers, popular=popular).collect())) == want
