@@ -17,6 +17,8 @@ from chirpflow.sources.files import read_json_archive
 from chirpflow.sources.tables import read_messages, read_table
 
 ENGLISH = "en"
+# Messages whose terms one task counts.
+MESSAGES_PER_TASK = 20_000
 
 
 def _english(messages: DataFrame) -> DataFrame:
@@ -107,9 +109,14 @@ def _message_terms(spark: SparkSession, base: str, vocabulary: DataFrame) -> Dat
     ``vocabulary``. Rows equal in every column are one message; those that only
     share an id are not.
 
-    Counting reuses the partitioning that dropping repeated rows leaves."""
-    msgs = _english(read_messages(spark, base)).select("id", "text", _whole_row().alias("row"))
-    toks = with_message_tokens(msgs, "text", vocabulary, ["id", "row"]).select("id", "row", "tokens")
+    Terms take far more memory than the tokens they are counted from, so messages
+    are dealt by id over as many tasks as their number calls for. Dropping
+    repeated rows and all counting by message reuse that partitioning."""
+    english = _english(read_messages(spark, base))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-english.count() // MESSAGES_PER_TASK))
+    msgs = english.select("id", "text", _whole_row().alias("row"))
+    toks = (with_message_tokens(msgs, "text", vocabulary, ["id", "row"]).select("id", "row", "tokens")
+            .repartition(tasks, "id"))
     return (toks.dropDuplicates(["id", "row"]).select("id", "row", F.explode("tokens").alias("term"))
             .groupBy("id", "row", "term").agg(F.count(F.lit(1)).alias("tf")))
 

@@ -40,3 +40,10 @@ def test_suggestions_by_way_of_popular_accounts(spark):
         want += [(a, i + 1, c, n) for i, (c, n) in enumerate(sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5])]
     for popular in (1, 20, 10_000):
         assert sorted(map(tuple, social.follow_suggestions(members, followers, popular=popular).collect())) == want
+
+
+def test_terms_are_counted_in_tasks_of_few_messages(spark, tmp_path, monkeypatch):
+    spark.range(900).selectExpr("id", "'good day' as text", "'en' as lang").write.parquet(f"{tmp_path}/tweets.parquet")
+    monkeypatch.setattr(messages, "MESSAGES_PER_TASK", 30)
+    terms = messages._message_terms(spark, str(tmp_path), spark.createDataFrame([("good",), ("day",)], "term string"))
+    assert terms.rdd.getNumPartitions() == 30 and terms.count() == 1800
