@@ -22,6 +22,8 @@ from chirpflow.operators.vocabulary import stop_words
 
 HASH_BUCKETS = 1 << 16
 MIN_DOC_FREQ = 100
+# Bytes of binned features that one task of a forest's training holds.
+FOREST_TASK_BYTES = 1 << 28
 
 
 def binary_label(polarity: str = "polarity"):
@@ -47,6 +49,15 @@ def train_count_model(rows: DataFrame, vocabulary: DataFrame, tokens: str = "tok
     return table
 
 
+def spread_for_forest(rows: DataFrame, width: int, task_bytes: int = FOREST_TASK_BYTES) -> DataFrame:
+    """``rows`` in enough partitions for training a forest on ``width`` features.
+
+    Trees keep a 4-byte bin of every feature of every row, zeros included, so a
+    partition of short texts becomes many times larger there."""
+    parts = -(-rows.count() * width * 4 // task_bytes)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def fit_tfidf(rows: DataFrame, classifier: str = "logistic", min_doc_freq: int = MIN_DOC_FREQ,
               seed: int = 42) -> PipelineModel:
     """Fit on the train part of ``rows``: text -> lower-cased whitespace
@@ -73,6 +84,7 @@ def fit_tfidf(rows: DataFrame, classifier: str = "logistic", min_doc_freq: int =
     if classifier == "logistic":
         stages.append(LogisticRegression(featuresCol=chosen, labelCol="label", maxIter=100))
     elif classifier == "forest":
+        train = spread_for_forest(train, sum(n >= min_doc_freq for n in features.stages[-1].docFreq) or HASH_BUCKETS)
         stages.append(RandomForestClassifier(featuresCol=chosen, labelCol="label", numTrees=50, maxDepth=8, seed=seed))
     elif classifier == "bayes":
         stages.append(NaiveBayes(featuresCol=chosen, labelCol="label", modelType="multinomial"))

@@ -47,3 +47,10 @@ def test_terms_are_counted_in_tasks_of_few_messages(spark, tmp_path, monkeypatch
     monkeypatch.setattr(messages, "MESSAGES_PER_TASK", 30)
     terms = messages._message_terms(spark, str(tmp_path), spark.createDataFrame([("good",), ("day",)], "term string"))
     assert terms.rdd.getNumPartitions() == 30 and terms.count() == 1800
+
+
+def test_forest_rows_are_spread_by_their_binned_size(spark):
+    rows = spark.range(1000).coalesce(1)
+    spread = models.spread_for_forest(rows, width=1000, task_bytes=400_000)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 1000
+    assert models.spread_for_forest(rows, width=10).rdd.getNumPartitions() == 1
