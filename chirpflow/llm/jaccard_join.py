@@ -17,7 +17,8 @@ Groups are formed in two steps, so a large group of near copies never
 becomes all its pairs: first every text is compared with one leader among
 those it shares keys with, with other leaders again as long as that joins many
 more, then only texts of different groups that still share a key are compared
-with each other.
+with each other. Near texts share many keys, so of keys with the same texts
+only one is kept, and a pair arises at the lowest key of its texts.
 
 Texts with the same shingle set are one node, named by a 64-bit hash of the
 set, so exact copies cost one comparison at most.
@@ -44,6 +45,10 @@ BROADCAST_IDS = 1_000_000
 #: Bits of the smallest sketch, and the columns that hold one folded to that size.
 SKETCH_BITS = 512
 _FOLDED = [f"fold{i}" for i in range(SKETCH_BITS // 64)]
+#: How many of its keys a text brings along to tell whether it has met another already.
+LOWEST_KEYS = 16
+#: Comparing so many pairs of short sketches takes less than looking for another leader for one row.
+PAIRS_PER_ROW = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Counters that all tokens share; how common a token is only orders slices, so collisions do no harm.
 COUNTERS = 1 << 18
@@ -216,14 +221,43 @@ def _few_enough(hamming: Column, percent: int) -> Column:
     return (100 + percent) * hamming <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
-def _close(percent: int) -> Column:
-    """Whether sizes and sketches of ``a`` and ``b`` allow a similar pair."""
-    # the longer of two sketches is folded onto the shorter
-    hamming = F.expr("""
+def _hamming() -> Column:
+    """In how many bits the sketches of ``a`` and ``b`` differ, the longer folded onto the shorter."""
+    return F.expr("""
       aggregate(sequence(0, least(size(a.sketch), size(b.sketch)) - 1), 0, (sum, i) -> sum + bit_count(
         a.sketch[i] ^ if(size(a.sketch) > size(b.sketch), a.sketch[i + size(b.sketch)], 0L)
         ^ b.sketch[i] ^ if(size(b.sketch) > size(a.sketch), b.sketch[i + size(a.sketch)], 0L)))""")
-    return _sizes_fit(percent) & _few_enough(hamming, percent)
+
+
+def _close(percent: int) -> Column:
+    """Whether sizes and sketches of ``a`` and ``b`` allow a similar pair."""
+    return _sizes_fit(percent) & _few_enough(_hamming(), percent)
+
+
+def _meetings(rest: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) of the nodes in ``rest`` that share a key, are in different
+    groups and may be similar.
+
+    Near texts share many keys. Their pair arises at the lowest one, and at
+    others only if that is not among the ``lowest`` of both.
+    """
+    met = F.array_min(F.array_intersect("a.lowest", "b.lowest"))
+    return (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.grp") < F.col("b.grp"))
+                                 & _may_be_close(percent) & F.coalesce(met >= F.col("a.key"), F.lit(True)))
+            .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")))
+
+
+def _one_key_per_list(members: DataFrame) -> DataFrame:
+    """``members`` (key, node, leader) of one key for each list of nodes.
+
+    Keys with the very same nodes bring together the same pairs. Lists are
+    told apart by their length and 128 bits of hashes.
+    """
+    lists = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                                       F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    kept = lists.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    return members.withColumn("h", F.shiftright("key", 60)).join(
+        kept.withColumn("h", F.shiftright("key", 60)), ["key", "h"]).select(*members.columns)
 
 
 def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -293,8 +327,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                .join(shared.withColumn("h", F.shiftright("key", 60)), ["key", "h"])
                .select("key", "node", "leader").distinct())
     members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    sketched = (members.select("node").distinct().join(nodes, "node").withColumnRenamed("first_id", "doc_id")
+    members = _one_key_per_list(spark.read.parquet(f"{folder}/members")).checkpoint()
+    lowest = members.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("key")), 1, LOWEST_KEYS).alias("lowest"))
+    sketched = (lowest.join(nodes, "node").withColumnRenamed("first_id", "doc_id")
                 .join(filled.select("node", "doc_id", "n_shingles", "sketch"), ["node", "doc_id"]).drop("doc_id")
                 .withColumns({f: F.expr(f"aggregate(filter(sketch, (x, i) -> i % {len(_FOLDED)} = {n}), 0L, (a, x) -> a ^ x)")
                               for n, f in enumerate(_FOLDED)}))
@@ -302,36 +337,36 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sketched = spark.read.parquet(f"{folder}/sketched")
 
     def near_leaders(candidates: DataFrame) -> DataFrame:
-        """Links of nodes to one similar leader each, of those in (member, leader)."""
+        """Links of nodes to one similar leader each, of those in (member, leader): the nearest by its sketch."""
+        apart = _hamming() / (F.col("a.n_shingles") + F.col("b.n_shingles"))
         near = (candidates.distinct().join(sketched.alias("a"), F.col("member") == F.col("a.node"))
                 .join(sketched.alias("b"), F.col("leader") == F.col("b.node")).where(_close(percent))
-                .groupBy(F.col("a.node").alias("src")).agg(F.min("b.node").alias("dst")).checkpoint())
+                .groupBy(F.col("a.node").alias("src")).agg(F.min(F.struct(apart.alias("apart"), "b.node")).alias("nearest"))
+                .select("src", F.col("nearest.node").alias("dst")).checkpoint())
         return _similar(docs, nodes, near, width, percent)
 
     links = near_leaders(members.where("node != leader").select(F.col("node").alias("member"), "leader")).checkpoint()
-    pairs_before, turn = math.inf, 0
+    rest, pairs_before, turn = members.select("key", "node"), math.inf, 0
     while True:
-        grouped = (members.select("key", "node").join(component_labels(links).withColumnRenamed("node_id", "node"), "node", "left")
+        grouped = (rest.select("key", "node").join(component_labels(links).withColumnRenamed("node_id", "node"), "node", "left")
                    .select("key", "node", F.coalesce("component_id", "node").alias("grp")).checkpoint())
         in_key = (grouped.groupBy("key", "grp").agg(F.count(F.lit(1)).cast("double").alias("n"))
                   .groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.count(F.lit(1)).alias("groups"))
                   .where("groups > 1").checkpoint())
         size = in_key.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("squares")) / 2, F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0.0))).first()
-        # other leaders join more of a large group while its pairs outnumber its rows and still become fewer
-        if size[0] <= 4 * size[1] or size[0] > 0.8 * pairs_before:
+        # keys whose nodes are all in one group are done
+        rest = grouped.join(in_key.select("key"), "key").checkpoint()
+        # other leaders join more of a large group while its pairs far outnumber its rows and still become fewer
+        if size[0] <= PAIRS_PER_ROW * size[1] or size[0] > 0.8 * pairs_before:
             break
         pairs_before, turn = size[0], turn + 1
-        mixed = grouped.join(in_key.select("key"), "key")
-        leaders = mixed.groupBy("key").agg(F.min_by(F.struct("node", "grp"), F.xxhash64("node", F.lit(turn))).alias("first"))
-        others = (mixed.withColumn("h", F.shiftright("key", 60)).join(leaders.withColumn("h", F.shiftright("key", 60)), ["key", "h"])
+        leaders = rest.groupBy("key").agg(F.min_by(F.struct("node", "grp"), F.xxhash64("node", F.lit(turn))).alias("first"))
+        others = (rest.withColumn("h", F.shiftright("key", 60)).join(leaders.withColumn("h", F.shiftright("key", 60)), ["key", "h"])
                   .where("grp != first.grp").select(F.col("node").alias("member"), F.col("first.node").alias("leader")))
         links = links.unionByName(near_leaders(others)).checkpoint()
 
-    rest = grouped.join(in_key.select("key"), "key").join(sketched.drop("sketch"), "node").checkpoint()
-    maybe = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key"))
-                                  & (F.col("a.grp") < F.col("b.grp")) & _may_be_close(percent))
-             .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct())
-    across = (maybe.join(sketched.alias("a"), F.col("src") == F.col("a.node"))
+    rest = rest.join(sketched.drop("sketch"), "node").checkpoint()
+    across = (_meetings(rest, percent).distinct().join(sketched.alias("a"), F.col("src") == F.col("a.node"))
               .join(sketched.alias("b"), F.col("dst") == F.col("b.node")).where(_close(percent))
               .select("src", "dst").checkpoint())
     more = _similar(docs, nodes, across, width, percent)

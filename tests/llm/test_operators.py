@@ -196,6 +196,24 @@ def test_jaccard_groups_match_all_pairs(spark, width, percent):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_texts_meet_about_once_whatever_the_number_of_their_keys(spark):
+    rng = random.Random(8)
+    held = {node: {k for k in range(100) if rng.random() < 0.7} | {100 + node // 2} for node in range(40)}
+    rows = [(k, node, node // 4, 100, sorted(keys)[:jaccard_join.LOWEST_KEYS], *[0] * 8) for node, keys in held.items() for k in keys]
+    folds = ", ".join(f"fold{i} long" for i in range(8))
+    rest = spark.createDataFrame(rows, f"key long, node long, grp long, n_shingles long, lowest array<long>, {folds}")
+    found = [tuple(r) for r in jaccard_join._meetings(rest, 85).collect()]
+    assert set(found) == {(a, b) for a in held for b in held if a // 4 < b // 4}
+    assert len(found) < 1.1 * len(set(found))
+
+
+def test_keys_with_the_same_texts_count_once(spark):
+    lists = {1: (5, 6), 2: (5, 6, 7), 3: (5, 6), 4: (8, 9), 5: (5, 6, 7), 6: (5, 7)}
+    members = spark.createDataFrame([(k, n, nodes[0]) for k, nodes in lists.items() for n in nodes], "key long, node long, leader long")
+    kept = jaccard_join._one_key_per_list(members).collect()
+    assert sorted(map(tuple, kept)) == [(k, n, lists[k][0]) for k in (1, 2, 4, 6) for n in lists[k]]
+
+
 @pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
 def test_very_long_texts_are_joined(spark, width, percent):
     words = [f"w{i}" for i in range(300_000)]
