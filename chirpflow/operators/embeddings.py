@@ -21,10 +21,15 @@ from chirpflow.functions.text import long_words, sentence_pieces, words
 from chirpflow.operators.common import MAX_BROADCAST_ROWS, dense_index
 
 
-def sentences(files: DataFrame, id_col: str = "file_id", text_col: str = "value") -> DataFrame:
-    """(file_id, sentence_no, tokens): every piece between full stops."""
-    return (files.select(id_col, F.posexplode(sentence_pieces(text_col)).alias("sentence_no", "piece"))
-            .select(id_col, F.col("sentence_no").cast("int"),
+def sentences(files: DataFrame, id_col: str = "file_id", text_col: str = "value", tasks: int = 1) -> DataFrame:
+    """(file_id, sentence_no, tokens): every piece between full stops.
+
+    Pieces are split into words where their file was read or, with more than
+    one of ``tasks``, spread over so many."""
+    pieces = files.select(id_col, F.posexplode(sentence_pieces(text_col)).alias("sentence_no", "piece"))
+    if tasks > 1:
+        pieces = pieces.repartition(tasks, id_col, "sentence_no")
+    return (pieces.select(id_col, F.col("sentence_no").cast("int"),
                     F.coalesce(words("piece"), F.array().cast("array<string>")).alias("tokens")))
 
 
@@ -137,6 +142,16 @@ def context_vectors(one_hot: DataFrame) -> DataFrame:
 # itself; beyond that a larger one only takes longer.
 TOKENS_PER_PARTITION = 500_000
 
+# Characters per task that splits text into words for training. Compressed text
+# is small, so a table of much text can still be read by a single task.
+CHARS_PER_TASK = 4_000_000
+
+
+def training_sentences(files: DataFrame) -> DataFrame:
+    """``sentences`` of (file_id, value), split by more tasks the more text there is."""
+    chars = files.agg(F.sum(F.length("value"))).first()[0] or 0
+    return sentences(files, tasks=-(-chars // CHARS_PER_TASK))
+
 
 def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_count: int = 1,
                        max_iter: int = 25, partitions: int | None = None, seed: int = 42) -> DataFrame:
@@ -146,10 +161,9 @@ def train_word_vectors(sents: DataFrame, dim: int = 10, window: int = 2, min_cou
     (one per ``TOKENS_PER_PARTITION`` tokens), so a large corpus trains in
     parallel shards while a small one keeps a single, exact pass.
     """
+    tokens, longest = (n or 0 for n in sents.agg(F.sum(F.size("tokens")), F.max(F.size("tokens"))).first())
     if partitions is None:
-        tokens = sents.agg(F.sum(F.size("tokens"))).first()[0] or 0
         partitions = max(1, -(-tokens // TOKENS_PER_PARTITION))
-    longest = sents.agg(F.max(F.size("tokens"))).first()[0] or 0
     model = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=max_iter,
                      numPartitions=partitions, seed=seed, inputCol="tokens",
                      maxSentenceLength=max(1, longest), outputCol="_v").fit(sents.select("tokens"))
@@ -202,4 +216,4 @@ def nearest_words(vectors: DataFrame, most: int = 10, block_words: int = 4096) -
 def similar_words(texts: DataFrame, most: int = 10) -> DataFrame:
     """The most similar words of every word of ``texts`` (file_id, value), by
     skip-gram vectors learned from them."""
-    return nearest_words(train_word_vectors(sentences(texts)).checkpoint(), most)
+    return nearest_words(train_word_vectors(training_sentences(texts)).checkpoint(), most)

@@ -36,7 +36,7 @@ def one_hot_context(spark: SparkSession, base: str) -> DataFrame:
 
 def word_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Skip-gram vectors of every corpus word, saved as a table."""
-    vectors = emb.train_word_vectors(emb.sentences(_files(spark, base)))
+    vectors = emb.train_word_vectors(emb.training_sentences(_files(spark, base)))
     path = new_run_dir(spark, "word_vectors")
     vectors.write.parquet(path)
     return spark.read.parquet(path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chirpflow.operators import embeddings, models, social
-from chirpflow.plans import messages
+from chirpflow.plans import corpus, messages
 
 
 def test_word_vectors_of_a_large_corpus_are_trained_in_parallel(spark, monkeypatch):
@@ -23,6 +23,26 @@ def test_word_vectors_of_a_large_corpus_are_trained_in_parallel(spark, monkeypat
     assert asked.value.args == (8, 25)
 
 
+def test_much_text_in_one_input_split_is_split_into_words_by_many_tasks(spark, monkeypatch, tmp_path):
+    class Asked(Exception):
+        pass
+
+    class Word2Vec:
+        def __init__(self, **params):
+            pass
+
+        def fit(self, sents):
+            raise Asked(sents.rdd.getNumPartitions(), sents.count(), sents.agg(F.sum(F.size("tokens"))).first()[0])
+
+    monkeypatch.setattr(embeddings, "Word2Vec", Word2Vec)
+    files = spark.range(9).selectExpr("id as file_id", "repeat('Some words. ', 100000) as value").coalesce(1)
+    files.write.parquet(f"{tmp_path}/corpus_files.parquet")
+    for train in (lambda: corpus.word_embeddings(spark, str(tmp_path)), lambda: embeddings.similar_words(files)):
+        with pytest.raises(Asked) as asked:
+            train()
+        assert asked.value.args == (3, 900_009, 1_800_000)
+
+
 def test_suggestions_by_way_of_popular_accounts(spark):
     rng = random.Random(5)
     edges = [(rng.randint(1, 120), rng.choice([1, 2, 3, 4, rng.randint(1, 130)])) for _ in range(900)]
